@@ -576,3 +576,13 @@ DELAY_IMPROVEMENT_PRIORITIES_SQL = (
     f"CAST(sum({_surcharge()}) AS DECIMAL(20,2)) AS total_delay_surcharge FROM economics GROUP BY ALL) "
     "SELECT *, CAST(rank() OVER (ORDER BY total_delay_surcharge DESC) AS INTEGER) AS priority_rank FROM g"
 )
+REFRESH_FLIGHT_ANALYTICS_SQL = (
+    f"WITH {ECONOMICS_CTE} SELECT (SELECT count(*) FROM staged) AS staging_rows, (SELECT count(*) FROM flights) AS flight_rows, "
+    "(SELECT count(*) FROM commercial) AS commercial_flights, (SELECT count(*) FROM sales) AS fare_sales_rows, "
+    "(SELECT count(*) FROM economics) AS economics_rows, CAST(8 AS INTEGER) AS published_views"
+)
+PUBLISH_DASHBOARD_VIEWS_SQL = (
+    "SELECT view_name FROM (VALUES ('vw_carrier_performance'), ('vw_day_of_week_performance'), ('vw_delay_impact'), "
+    "('vw_distance_band_performance'), ('vw_executive_summary'), ('vw_fare_class_performance'), ('vw_monthly_performance'), "
+    "('vw_route_performance')) v(view_name) ORDER BY view_name"
+)
