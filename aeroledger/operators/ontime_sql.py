@@ -586,3 +586,9 @@ PUBLISH_DASHBOARD_VIEWS_SQL = (
     "('vw_distance_band_performance'), ('vw_executive_summary'), ('vw_fare_class_performance'), ('vw_monthly_performance'), "
     "('vw_route_performance')) v(view_name) ORDER BY view_name"
 )
+STREAM_CLEAN_ONTIME_SQL = CLEAN_ONTIME_STAGING_SQL
+STREAM_DAILY_AIRPORT_DELAYS_SQL = (
+    f"WITH {STAGING_CTE} SELECT origin_airport, flight_date, count(*) AS flights, count_if(cancelled) AS cancelled_flights, "
+    f"count_if(is_arrival_delayed_15) AS late_arrivals, {_mean('arrival_delay')} AS average_arrival_delay FROM staged "
+    "WHERE origin_airport IS NOT NULL AND flight_date IS NOT NULL GROUP BY origin_airport, flight_date"
+)
