@@ -9,24 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, tabs and line breaks included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a field: space, tab, line feed,
+# carriage return and form feed.
+EDGE_SPACE = " \t\n\r\f"
 
 # Text the monthly feeds use for a missing value besides an empty field.
 MISSING_MARKERS = ("NA",)
 
 
 def strip_text(c: Column) -> Column:
-    """Remove leading and trailing white space (``trim`` alone keeps tabs)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space (plain ``trim`` keeps tabs)."""
+    return F.btrim(c, F.lit(EDGE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:
-    """Trimmed text, with empty text and missing-value markers turned into NULL."""
+    """Trimmed text, with empty text and missing-value markers turned into NULL.
+
+    Callers that convert the result further should project it into its own
+    column first, so the trim runs once per field.
+    """
     s = strip_text(c)
     return F.when((s == "") | s.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(s)
 
 
+def nullify_blank(s: Column) -> Column:
+    """Already-trimmed text with empty text and missing-value markers as NULL."""
+    return F.when((s == "") | s.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(s)
+
+
 def to_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
     """Numeric text as ``decimal(precision, scale)``; anything else is NULL."""
     return blank_to_null(c).try_cast(f"decimal({precision},{scale})")
@@ -67,3 +77,33 @@ def parse_date(c: Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
     """First pattern that parses; impossible or unknown dates are NULL."""
     s = blank_to_null(c)
     return F.coalesce(*[F.try_to_date(s, p) for p in patterns])
+
+
+# Conversions of text that is already trimmed and blank-free (see
+# ``nullify_blank``), used by the cleaning projection.
+
+
+def whole_int_prepared(s: Column, kind: str = "int") -> Column:
+    d = s.try_cast("decimal(38,6)")
+    return F.coalesce(s.try_cast(kind), F.when(d == F.floor(d), d.try_cast(kind)))
+
+
+def nonzero_flag_prepared(s: Column) -> Column:
+    return F.coalesce(F.abs(s.try_cast("decimal(38,6)")) >= 1, F.lit(False))
+
+
+def parse_date_prepared(s: Column) -> Column:
+    """The four accepted layouts, trying only the one the text's shape allows.
+
+    A US date has slashes, a clock time follows a space; no other layout can
+    match such text, so one parse per row gives the same result as trying
+    every layout in turn, without the cost of failed parses.
+    """
+    us = s.contains("/")
+    timed = s.contains(" ")
+    return (
+        F.when(us & timed, F.try_to_date(s, "M/d/yyyy h:mm:ss a"))
+        .when(us, F.try_to_date(s, "M/d/yyyy"))
+        .when(timed, F.try_to_date(s, "yyyy-MM-dd h:mm:ss a"))
+        .otherwise(F.try_to_date(s, "yyyy-MM-dd"))
+    )

@@ -19,55 +19,104 @@ def count_violations(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()])
 
 
+def one_pass(df: DataFrame, reports: dict[str, dict[str, Column]]) -> DataFrame:
+    """Several one-row reports over the same table in a single scan.
+
+    ``reports`` maps a report name to its named aggregate expressions. The
+    result is one row whose columns are ``<report>__<column>``; see
+    ``from_pass`` to get one report back.
+    """
+    return df.agg(*[c.alias(f"{r}__{n}") for r, measures in reports.items() for n, c in measures.items()])
+
+
+def from_pass(row: DataFrame, report: str) -> DataFrame:
+    """One report's columns, under their own names, from a ``one_pass`` row."""
+    prefix = f"{report}__"
+    return row.select(*[F.col(c).alias(c[len(prefix):]) for c in row.columns if c.startswith(prefix)])
+
+
 def count_nulls(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return count_violations(df, {out: F.col(c).isNull() for out, c in columns.items()})
 
 
-def staging_profile(staging: DataFrame) -> DataFrame:
-    return staging.agg(
-        M.count_rows().alias("total_rows"),
-        F.min("flight_date").alias("first_flight_date"),
-        F.max("flight_date").alias("last_flight_date"),
-        F.count_distinct("carrier_code").alias("total_carriers"),
-        F.count_distinct("route").alias("total_routes"),
-    )
+def _nulls(columns: dict[str, str]) -> dict[str, Column]:
+    return {out: F.count_if(F.col(c).isNull()) for out, c in columns.items()}
 
 
-def staging_null_counts(staging: DataFrame) -> DataFrame:
-    return count_nulls(
-        staging,
+def _rules(rules: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.count_if(rule) for name, rule in rules.items()}
+
+
+def staging_profile_measures() -> dict[str, Column]:
+    return {
+        "total_rows": M.count_rows(),
+        "first_flight_date": F.min("flight_date"),
+        "last_flight_date": F.max("flight_date"),
+        "total_carriers": F.count_distinct("carrier_code"),
+        "total_routes": F.count_distinct("route"),
+    }
+
+
+def staging_null_measures() -> dict[str, Column]:
+    return _nulls(
         {
             "missing_flight_dates": "flight_date",
             "missing_carriers": "carrier_code",
             "missing_origins": "origin_airport",
             "missing_destinations": "destination_airport",
             "missing_flight_numbers": "flight_number",
-        },
+        }
     )
 
 
-def staging_range_checks(staging: DataFrame) -> DataFrame:
-    return count_violations(
-        staging,
+def staging_range_measures() -> dict[str, Column]:
+    return _rules(
         {
             "negative_distance_records": F.col("distance") < 0,
             "negative_scheduled_elapsed_records": F.col("scheduled_elapsed_time") < 0,
             "negative_actual_elapsed_records": F.col("actual_elapsed_time") < 0,
             "negative_air_time_records": F.col("air_time") < 0,
             "invalid_departure_hours": (F.col("departure_hour") < 0) | (F.col("departure_hour") > 23),
-        },
+        }
     )
 
 
-def staging_delay_consistency(staging: DataFrame) -> DataFrame:
-    return count_violations(
-        staging,
+def staging_delay_measures() -> dict[str, Column]:
+    return _rules(
         {
             "invalid_nonnegative_departure_delays": F.col("departure_delay_nonnegative") < 0,
             "invalid_nonnegative_arrival_delays": F.col("arrival_delay_nonnegative") < 0,
             "inconsistent_departure_delay_flags": F.col("is_departure_delayed_15") & (F.col("departure_delay") < 15),
             "inconsistent_arrival_delay_flags": F.col("is_arrival_delayed_15") & (F.col("arrival_delay") < 15),
-        },
+        }
+    )
+
+
+def column_limit_measures(limits: list[tuple[str, int]] = S.STAGING_TEXT_LIMITS) -> dict[str, Column]:
+    return _rules({f"__{c}": F.char_length(F.col(c)) > F.lit(n) for c, n in limits})
+
+
+def staging_profile(staging: DataFrame) -> DataFrame:
+    return from_pass(one_pass(staging, {"r": staging_profile_measures()}), "r")
+
+
+def staging_null_counts(staging: DataFrame) -> DataFrame:
+    return from_pass(one_pass(staging, {"r": staging_null_measures()}), "r")
+
+
+def staging_range_checks(staging: DataFrame) -> DataFrame:
+    return from_pass(one_pass(staging, {"r": staging_range_measures()}), "r")
+
+
+def staging_delay_consistency(staging: DataFrame) -> DataFrame:
+    return from_pass(one_pass(staging, {"r": staging_delay_measures()}), "r")
+
+
+def column_limits_from_counts(counts: DataFrame, limits: list[tuple[str, int]] = S.STAGING_TEXT_LIMITS) -> DataFrame:
+    """One row per limited column from the one-row ``column_limit_measures`` counts."""
+    pairs = ", ".join(f"'{c}', {n}, `__{c}`" for c, n in limits)
+    return counts.selectExpr(f"stack({len(limits)}, {pairs}) as (column_name, max_length, violations)").select(
+        "column_name", F.col("max_length").cast("int"), F.col("violations").cast("bigint")
     )
 
 
@@ -77,22 +126,31 @@ def column_contract_check(staging: DataFrame, limits: list[tuple[str, int]] = S.
     One aggregate pass computes every count; ``stack`` turns the single row
     into one row per column.
     """
-    counts = count_violations(staging, {f"__{c}": F.char_length(F.col(c)) > F.lit(n) for c, n in limits})
-    pairs = ", ".join(f"'{c}', {n}, `__{c}`" for c, n in limits)
-    return counts.selectExpr(f"stack({len(limits)}, {pairs}) as (column_name, max_length, violations)").select(
-        "column_name", F.col("max_length").cast("int"), F.col("violations").cast("bigint")
-    )
+    return column_limits_from_counts(from_pass(one_pass(staging, {"r": column_limit_measures(limits)}), "r"), limits)
+
+
+STAGING_CHECKS = {
+    "staging_profile": staging_profile_measures,
+    "staging_null_counts": staging_null_measures,
+    "staging_range_checks": staging_range_measures,
+    "staging_delay_consistency": staging_delay_measures,
+    "column_contract_check": column_limit_measures,
+}
+
+
+def flights_profile_measures() -> dict[str, Column]:
+    return {
+        "total_flights": M.count_rows(),
+        "distinct_flight_ids": F.count_distinct("flight_id"),
+        "minimum_flight_id": F.min("flight_id"),
+        "maximum_flight_id": F.max("flight_id"),
+        "first_flight_date": F.min("flight_date"),
+        "last_flight_date": F.max("flight_date"),
+    }
 
 
 def flights_profile(flights: DataFrame) -> DataFrame:
-    return flights.agg(
-        M.count_rows().alias("total_flights"),
-        F.count_distinct("flight_id").alias("distinct_flight_ids"),
-        F.min("flight_id").alias("minimum_flight_id"),
-        F.max("flight_id").alias("maximum_flight_id"),
-        F.min("flight_date").alias("first_flight_date"),
-        F.max("flight_date").alias("last_flight_date"),
-    )
+    return from_pass(one_pass(flights, {"r": flights_profile_measures()}), "r")
 
 
 def staging_final_reconciliation(staging: DataFrame, final: DataFrame) -> DataFrame:
@@ -104,9 +162,8 @@ def staging_final_reconciliation(staging: DataFrame, final: DataFrame) -> DataFr
     )
 
 
-def flights_null_counts(flights: DataFrame) -> DataFrame:
-    return count_nulls(
-        flights,
+def flights_null_measures() -> dict[str, Column]:
+    return _nulls(
         {
             "missing_flight_ids": "flight_id",
             "missing_flight_dates": "flight_date",
@@ -114,27 +171,46 @@ def flights_null_counts(flights: DataFrame) -> DataFrame:
             "missing_origins": "origin_airport",
             "missing_destinations": "destination_airport",
             "missing_routes": "route",
-        },
+        }
     )
 
 
-def calendar_consistency(flights: DataFrame) -> DataFrame:
+def calendar_measures() -> dict[str, Column]:
     d = F.col("flight_date")
-    return count_violations(
-        flights,
+    return _rules(
         {
             "invalid_flight_years": F.col("flight_year") != F.year(d),
             "invalid_flight_months": F.col("flight_month") != F.month(d),
             "invalid_day_of_week_numbers": F.col("day_of_week_number") != (F.dayofweek(d) - 1),
             "out_of_range_day_numbers": (F.col("day_of_week_number") < 0) | (F.col("day_of_week_number") > 6),
             "out_of_range_months": (F.col("flight_month") < 1) | (F.col("flight_month") > 12),
-        },
+        }
     )
 
 
-def route_consistency(flights: DataFrame) -> DataFrame:
+def route_measures() -> dict[str, Column]:
     expected = F.concat(F.col("origin_airport"), F.lit("-"), F.col("destination_airport"))
-    return count_violations(flights, {"inconsistent_routes": ~F.col("route").eqNullSafe(expected)})
+    return _rules({"inconsistent_routes": ~F.col("route").eqNullSafe(expected)})
+
+
+def flights_null_counts(flights: DataFrame) -> DataFrame:
+    return from_pass(one_pass(flights, {"r": flights_null_measures()}), "r")
+
+
+def calendar_consistency(flights: DataFrame) -> DataFrame:
+    return from_pass(one_pass(flights, {"r": calendar_measures()}), "r")
+
+
+def route_consistency(flights: DataFrame) -> DataFrame:
+    return from_pass(one_pass(flights, {"r": route_measures()}), "r")
+
+
+FLIGHTS_CHECKS = {
+    "flights_profile": flights_profile_measures,
+    "flights_null_counts": flights_null_measures,
+    "calendar_consistency": calendar_measures,
+    "route_consistency": route_measures,
+}
 
 
 def subset_profile(commercial: DataFrame) -> DataFrame:

@@ -37,18 +37,30 @@ def delayed(delay: Column, minutes: int = DELAY_THRESHOLD_MINUTES) -> Column:
 
 
 def clean_ontime_rows(raw: DataFrame) -> DataFrame:
-    """Typed, cleaned staging rows (27 columns) from raw on-time text rows."""
+    """Typed, cleaned staging rows (27 columns) from raw on-time text rows.
+
+    Text and date fields are trimmed once in their own projection. Numeric
+    and flag fields go straight to ``try_cast``, which already ignores
+    surrounding white space and returns NULL for blanks, ``NA`` and junk;
+    whole numbers take the fast integer cast and fall back to a decimal
+    parse only for text such as ``830.0``.
+    """
+    names = [name for _, name in S.ONTIME_COLUMNS]
+    trim_first = set(S.TEXT_COLUMNS) | {"flight_date"}
     r = rename_raw_columns(raw)
-    typed: dict[str, Column] = {"flight_date": text.parse_date(F.col("flight_date"))}
+    prepared = r.select(
+        *[(text.nullify_blank(text.strip_text(F.col(n))) if n in trim_first else F.col(n)).alias(n) for n in names]
+    )
+    typed: dict[str, Column] = {"flight_date": text.parse_date_prepared(F.col("flight_date"))}
     for c in S.TEXT_COLUMNS:
-        typed[c] = text.blank_to_null(F.col(c))
+        typed[c] = F.col(c)
     for c in S.INT_COLUMNS:
-        typed[c] = text.to_whole_int(F.col(c))
+        typed[c] = text.whole_int_prepared(F.col(c))
     for c in S.DECIMAL_COLUMNS:
-        typed[c] = text.to_decimal(F.col(c), 10, 2)
+        typed[c] = F.col(c).try_cast("decimal(10,2)")
     for c in S.FLAG_COLUMNS:
-        typed[c] = text.nonzero_flag(F.col(c))
-    base = r.select(*[typed[name].alias(name) for _, name in S.ONTIME_COLUMNS])
+        typed[c] = text.nonzero_flag_prepared(F.col(c))
+    base = prepared.select(*[typed[name].alias(name) for name in names])
     return base.select(
         *[F.col(name) for _, name in S.ONTIME_COLUMNS],
         route_of(F.col("origin_airport"), F.col("destination_airport")).alias("route"),

@@ -61,15 +61,18 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    # Tables written as part of a bigger folder.
+    LOCATIONS = {"star_flights": "star_load/rows", "star_quarantine": "star_load/quarantine"}
+
     def read(self, table: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(table))
+        df = self.spark.read.parquet(self.path(self.LOCATIONS.get(table, table)))
         if table in ("flights", "commercial_flights"):
             return df.select(*S.FLIGHTS_COLUMNS)
         return df
 
     def marker(self, stage: str) -> str | None:
         try:
-            rows = self.spark.read.json(f"{self.root}/_stages/{stage}").collect()
+            rows = self.spark.read.schema("fingerprint string").json(f"{self.root}/_stages/{stage}").collect()
         except AnalysisException:
             return None
         return rows[0]["fingerprint"] if rows else None
@@ -122,29 +125,23 @@ def _stage_builders(spark: SparkSession, raw: DataFrame, wh: Warehouse, settings
 
 
 def _validate(stage: str, wh: Warehouse) -> None:
-    """Write the stage's validation reports and stop on broken invariants."""
+    """Write the stage's validation reports and stop on broken invariants.
+
+    The one-row checks of a stage are evaluated together in one scan of its
+    table and stored as one row (``_reports/<stage>_checks``).
+    """
+    spark = wh.spark
     if stage == "flights_staging":
         st = wh.read("flights_staging")
-        for name, build in (
-            ("staging_profile", Q.staging_profile),
-            ("staging_null_counts", Q.staging_null_counts),
-            ("staging_range_checks", Q.staging_range_checks),
-            ("staging_delay_consistency", Q.staging_delay_consistency),
-            ("column_contract_check", Q.column_contract_check),
-        ):
-            wh.save_report(name, build(st))
+        row = Q.one_pass(st, {name: build() for name, build in Q.STAGING_CHECKS.items()})
+        wh.save_report("staging_checks", row)
     elif stage == "flights":
         fl = wh.read("flights")
-        prof = Q.flights_profile(fl)
-        wh.save_report("flights_profile", prof)
-        wh.save_report("flights_null_counts", Q.flights_null_counts(fl))
-        wh.save_report("calendar_consistency", Q.calendar_consistency(fl))
-        wh.save_report("route_consistency", Q.route_consistency(fl))
-        rec = Q.staging_final_reconciliation(wh.read("flights_staging"), fl)
-        wh.save_report("staging_final_reconciliation", rec)
-        p = wh.spark.read.parquet(f"{wh.root}/_reports/flights_profile").first()
-        r = wh.spark.read.parquet(f"{wh.root}/_reports/staging_final_reconciliation").first()
-        _require(r["row_count_difference"] == 0, "flights lost or gained rows against staging")
+        wh.save_report("flights_checks", Q.one_pass(fl, {name: build() for name, build in Q.FLIGHTS_CHECKS.items()}))
+        checks = spark.read.parquet(f"{wh.root}/_reports/flights_checks")
+        p = Q.from_pass(checks, "flights_profile").first()
+        staged = Q.from_pass(spark.read.parquet(f"{wh.root}/_reports/staging_checks"), "staging_profile").first()
+        _require(staged["total_rows"] == p["total_flights"], "flights lost or gained rows against staging")
         if p["total_flights"]:
             _require(
                 p["distinct_flight_ids"] == p["total_flights"] and p["minimum_flight_id"] == 1

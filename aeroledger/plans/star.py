@@ -26,19 +26,22 @@ from aeroledger.sources.tables import input_fingerprint, table_path
 STAR_STAGES = ("star_flights", "airports", "aircraft", "fleet_seats", "customers", "bookings")
 
 
-def build_star_flights(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(star flights with dense ids, quarantined lines) from raw reporting lines."""
-    parsed = parse_reporting_lines(lines)
+def write_star_flights(lines: DataFrame, folder: str) -> None:
+    """Parse ``lines`` once into ``folder/parsed``, then write the star flights
+    (``folder/rows``, dense ids) and the quarantine (``folder/quarantine``)
+    from that parsed table. Parsing is the expensive step; writing it once
+    means the quarantine and the id sort never repeat it."""
+    spark = lines.sparkSession
+    parse_reporting_lines(lines).write.mode("overwrite").parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
     flights = assign_dense_ids(usable_rows(parsed), star_id_order(), "flight_id").select(*STAR_FLIGHT_COLUMNS)
-    return flights, quarantined_lines(parsed)
+    flights.write.mode("overwrite").parquet(f"{folder}/rows")
 
 
 def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
     def star_flights():
-        lines = spark.read.parquet(table_path(folder, "reporting_lines"))
-        flights, bad = build_star_flights(lines)
-        flights.write.mode("overwrite").parquet(wh.path("star_flights"))
-        bad.write.mode("overwrite").parquet(wh.path("star_quarantine"))
+        write_star_flights(spark.read.parquet(table_path(folder, "reporting_lines")), wh.path("star_load"))
 
     def airports():
         codes = spark.read.parquet(table_path(folder, "airport_codes"))
@@ -118,15 +121,13 @@ def load_star_flights_incremental(
             continue
         if max_files is not None and batches >= max_files:
             break
-        one = lines.filter(F.col("file_name") == name)
-        parsed = parse_reporting_lines(one)
-        rows = assign_dense_ids(usable_rows(parsed), star_id_order(), "__local").withColumn(
-            "flight_id", (F.col("__local") + F.lit(next_id - 1)).cast("bigint")
-        )
         part = f"{target.rstrip('/')}/batches/{hashlib.sha256(name.encode()).hexdigest()[:16]}"
-        rows.select(*STAR_FLIGHT_COLUMNS).write.mode("overwrite").parquet(part + "/rows")
-        quarantined_lines(parsed).write.mode("overwrite").parquet(part + "/quarantine")
-        n = spark.read.parquet(part + "/rows").count()
+        write_star_flights(lines.filter(F.col("file_name") == name), part)
+        local = spark.read.parquet(part + "/rows")
+        local.withColumn("flight_id", (F.col("flight_id") + F.lit(next_id - 1)).cast("bigint")).write.mode(
+            "overwrite"
+        ).parquet(part + "/numbered")
+        n = spark.read.parquet(part + "/numbered").count()
         spark.createDataFrame([(name, part, next_id, n)], "file_name string, path string, first_id long, rows long").write.mode(
             "append"
         ).parquet(ledger_path)
@@ -138,7 +139,7 @@ def load_star_flights_incremental(
 def read_incremental(spark: SparkSession, target: str) -> DataFrame:
     """Rows of every file recorded in the ledger (partial batches are ignored)."""
     ledger = spark.read.parquet(f"{target.rstrip('/')}/_ledger").collect()
-    paths = [r["path"] + "/rows" for r in ledger]
+    paths = [r["path"] + "/numbered" for r in ledger]
     if not paths:
         schema = ", ".join(["flight_id bigint"] + [f"{d} {'boolean' if k == 'flag' else k}" for _, d, k in STAR_FIELDS])
         return spark.createDataFrame([], schema)

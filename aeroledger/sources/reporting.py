@@ -108,14 +108,21 @@ def parse_reporting_lines(lines: DataFrame) -> DataFrame:
     """
     data = lines.filter(F.col("line_number") > 1)
     # One header row per file; Spark broadcasts it when small and shuffles otherwise.
-    joined = data.join(header_positions(lines), "file_name")
-    fields = split_csv_line(F.col("line"))
+    pos_cols = [f"__p_{d}" for _, d, _ in S.STAR_FIELDS]
+    joined = data.join(header_positions(lines), "file_name").select(
+        "file_name", "line_number", split_csv_line(F.col("line")).alias("__fields"), *pos_cols
+    )
+    fields = F.col("__fields")
     raws = {}
     for _, dst, _ in S.STAR_FIELDS:
         pos = F.col(f"__p_{dst}")
-        v = F.when(pos > 0, F.try_element_at(fields, pos))
-        raws[dst] = F.when(F.trim(v) != "", v)
-    staged = joined.select("file_name", "line_number", *[raws[d].alias(f"__raw_{d}") for _, d, _ in S.STAR_FIELDS])
+        raws[dst] = F.when(pos > 0, F.try_element_at(fields, pos))
+    picked = joined.select("file_name", "line_number", *[raws[d].alias(f"__v_{d}") for _, d, _ in S.STAR_FIELDS])
+    staged = picked.select(
+        "file_name",
+        "line_number",
+        *[F.when(F.trim(F.col(f"__v_{d}")) != "", F.col(f"__v_{d}")).alias(f"__raw_{d}") for _, d, _ in S.STAR_FIELDS],
+    )
     problem = None
     for _, dst, kind in S.STAR_FIELDS:
         raw = F.col(f"__raw_{dst}")
