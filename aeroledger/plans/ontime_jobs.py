@@ -14,7 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroledger.operators import network as N
 from aeroledger.operators import quality as Q
+from aeroledger.operators import risk
 from aeroledger.operators import reports as R
 from aeroledger.operators.commercial import top_routes as _top_routes
 from aeroledger.operators.fares import sales_run_summary as _sales_run_summary
@@ -204,3 +206,22 @@ cost_per_seat_by_carrier = _over_economics(R.cost_per_seat_by_carrier)
 capacity_expansion_candidates = _over_economics(R.capacity_expansion_candidates)
 delay_improvement_priorities = _over_economics(R.delay_improvement_priorities)
 
+
+
+# Delay distributions, fleet spread, the route network and delay risk.
+def approx_delay_percentiles(spark, folder):
+    return N.approx_delay_percentiles(staging(spark, folder))
+
+
+def approx_distinct_tails_by_airport(spark, folder):
+    return N.approx_distinct_tails_by_airport(staging(spark, folder))
+
+
+def airport_reachability(spark, folder):
+    return N.airport_reachability(staging(spark, folder))
+
+
+def delay_risk_model(spark, folder):
+    """Scores for November-December 2024; the model is saved in the warehouse."""
+    path = f"{warehouse_for(spark, folder)}/models/delay_risk"
+    return risk.delay_risk_model(flights(spark, folder), path)
