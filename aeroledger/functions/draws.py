@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SLICE_HEX = 13  # 13 hex digits = 52 bits, exact in a double
@@ -45,6 +45,43 @@ def uniforms(seed: int, purpose: str, keys: list[Column], n: int) -> list[Column
     return out
 
 
+_DIGEST_HEX = 32
+
+
+def packed_layout(widths: list[int]) -> list[tuple[int, int, int]]:
+    """(digest number, first hex digit (1-based), width) of each slice.
+
+    Slices are laid out in order; a new digest starts whenever the next
+    slice no longer fits in the current one.
+    """
+    out, digest_no, used = [], 0, 0
+    for w in widths:
+        if used + w > _DIGEST_HEX:
+            digest_no, used = digest_no + 1, 0
+        out.append((digest_no, used + 1, w))
+        used += w
+    return out
+
+
+def with_packed_uniforms(
+    df: DataFrame, seed: int, purpose: str, keys: list[Column], widths: list[int], prefix: str
+) -> tuple[DataFrame, list[Column]]:
+    """Add the few digests the draws need as columns and return the draws.
+
+    Digest ``d`` is the MD5 of ``"seed|purpose#d|key..."``; a slice of ``w``
+    hex digits gives ``(x + 0.5) / 16**w``. Packing several draws into one
+    digest keeps the hashing cost at a couple of MD5s per row.
+    """
+    layout = packed_layout(widths)
+    digests = sorted({d for d, _, _ in layout})
+    out = df.withColumns({f"{prefix}{d}": _digest(seed, f"{purpose}#{d}", keys) for d in digests})
+    draws = [
+        (F.conv(F.substring(F.col(f"{prefix}{d}"), start, w), 16, 10).cast("double") + F.lit(0.5)) / F.lit(float(16**w))
+        for d, start, w in layout
+    ]
+    return out, draws
+
+
 def uniform(seed: int, purpose: str, keys: list[Column]) -> Column:
     return uniforms(seed, purpose, keys, 1)[0]
 

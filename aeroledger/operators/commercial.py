@@ -24,8 +24,13 @@ DEFAULT_RULES = SubsetRules()
 def completed_flights(flights: DataFrame, rules: SubsetRules = DEFAULT_RULES) -> DataFrame:
     """Flights of the chosen carriers in the date window, neither cancelled nor diverted.
 
-    A NULL flag does not count as false, exactly like ``IS FALSE``.
+    A NULL flag does not count as false, exactly like ``IS FALSE``. On the
+    flights table, which is laid out by year and month, the same window is
+    also stated on ``flight_year`` so the reader skips other years' folders.
     """
+    if "flight_year" in flights.columns:
+        last = rules.end - dt.timedelta(days=1)
+        flights = flights.filter(F.col("flight_year").between(rules.start.year, last.year))
     return flights.filter(
         F.col("carrier_code").isin(*rules.carriers)
         & (F.col("flight_date") >= F.lit(rules.start))

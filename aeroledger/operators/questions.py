@@ -21,33 +21,42 @@ def _late(c: str = "arr_delay_minutes") -> Column:
 
 
 def booked_flights(bookings: DataFrame, flights: DataFrame) -> DataFrame:
-    return bookings.join(flights.drop("cancelled", "diverted"), "flight_id")
+    """Per flight with bookings: booked revenue and booking count, with the flight's columns.
+
+    Bookings are aggregated to one row per flight before the join, so the
+    join and every later grouping move flight-sized data, not booking-sized.
+    Booking ids are unique, so the booking count is also the distinct count.
+    """
+    per_flight = bookings.groupBy("flight_id").agg(
+        F.sum("ticket_price").alias("__revenue"), F.count(F.lit(1)).alias("__bookings")
+    )
+    return per_flight.join(flights.drop("cancelled", "diverted"), "flight_id")
+
+
+def _booked_totals() -> list[Column]:
+    return [M.money_sum(F.col("__revenue")).alias("total_revenue"), F.sum("__bookings").cast("bigint").alias("bookings")]
 
 
 def revenue_by_route(bookings: DataFrame, flights: DataFrame) -> DataFrame:
-    return booked_flights(bookings, flights).groupBy("origin", "dest").agg(
-        M.money_sum(F.col("ticket_price")).alias("total_revenue"), F.count_distinct("booking_id").alias("bookings")
-    )
+    return booked_flights(bookings, flights).groupBy("origin", "dest").agg(*_booked_totals())
 
 
 def ticket_price_by_route(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     return booked_flights(bookings, flights).groupBy("origin", "dest").agg(
-        M.count_rows().alias("bookings"),
-        M.ratio(F.sum("ticket_price"), F.count(F.lit(1)), out=M.MEAN).alias("average_ticket_price"),
+        F.sum("__bookings").cast("bigint").alias("bookings"),
+        M.ratio(F.sum("__revenue"), F.sum("__bookings"), out=M.MEAN).alias("average_ticket_price"),
     )
 
 
 def revenue_by_month(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     b = booked_flights(bookings, flights)
     return b.groupBy(F.year("flight_date").alias("flight_year"), F.month("flight_date").alias("flight_month")).agg(
-        M.money_sum(F.col("ticket_price")).alias("total_revenue"), M.count_rows().alias("bookings")
+        *_booked_totals()
     )
 
 
 def revenue_by_airport(bookings: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
-    per_origin = booked_flights(bookings, flights).groupBy("origin").agg(
-        M.money_sum(F.col("ticket_price")).alias("total_revenue"), M.count_rows().alias("bookings")
-    )
+    per_origin = booked_flights(bookings, flights).groupBy("origin").agg(*_booked_totals())
     names = airports.select(F.col("airport_code").alias("origin"), "airport_name")
     return per_origin.join(names, "origin", "left").select("origin", "airport_name", "total_revenue", "bookings")
 

@@ -47,6 +47,10 @@ CLASS_ODDS_BY_TIER = {
 AIRCRAFT_SEAT_BANDS = [(500.0, (50, 70, 76)), (1500.0, (140, 150, 160, 176)), (None, (180, 220, 250))]
 
 DEFAULT_SEATS = 150
+
+# Hex digits per booking draw: tier, position in tier, class, price noise,
+# then the six uniforms whose second smallest is the Beta(2, 5) lead time.
+BOOKING_DRAW_WIDTHS = [8, 8, 4, 6] + [5] * 6
 EMAIL_DOMAIN = "example.com"
 SIGNUP_START = dt.date(2015, 1, 1)
 SIGNUP_END = dt.date(2024, 12, 31)
@@ -253,11 +257,13 @@ def generate_bookings(
         "flight_id", "flight_date", "distance", F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__seat")
     )
     key = [F.col("flight_id"), F.col("__seat")]
-    u_tier, u_pos = draws.uniforms(model.seed, "booking_customer", key, 2)
-    (u_class,) = draws.uniforms(model.seed, "booking_class", key, 1)
-    (u_price,) = draws.uniforms(model.seed, "booking_price", key, 1)
     la, lb = model.lead_beta
-    lead = draws.beta_integer(draws.uniforms(model.seed, "booking_lead", key, la + lb - 1), la)
+    # Ten draws per booking from two digests: tier and position in tier get
+    # 32 bits each, class 16, price noise 24, and each lead-time uniform 20.
+    seats, (u_tier, u_pos, u_class, u_price, *lead_us) = draws.with_packed_uniforms(
+        seats, model.seed, "booking", key, BOOKING_DRAW_WIDTHS, "__digest"
+    )
+    lead = draws.beta_integer(lead_us, la)
 
     r = F.floor(u_tier * F.lit(float(total_weight)))
     tier = None

@@ -169,7 +169,22 @@ def _class_pick() -> str:
 
 
 _OCC = "list_sort([" + ", ".join(_u("occupancy", i, ["s.flight_id"]) for i in range(9)) + "])[8]"
-_LEAD = "list_sort([" + ", ".join(_u("booking_lead", i, ["flight_id", "seat"]) for i in range(6)) + "])[2]"
+# Booking draws: slices of two digests, laid out as in the Spark job.
+_BOOKING_WIDTHS = [8, 8, 4, 6] + [5] * 6
+
+
+def _booking_slices() -> list[str]:
+    out, d, used = [], 0, 0
+    for w in _BOOKING_WIDTHS:
+        if used + w > 32:
+            d, used = d + 1, 0
+        out.append(f"((CAST(('0x' || substr(dg{d}, {used + 1}, {w})) AS BIGINT)::DOUBLE + 0.5) / {float(16**w)!r})")
+        used += w
+    return out
+
+
+_BS = _booking_slices()
+_LEAD = "list_sort([" + ", ".join(_BS[4:]) + "])[2]"
 _TIER_IDX = "CASE " + " ".join(f"WHEN loyalty_tier = '{t}' THEN {i}" for i, (t, _) in enumerate(_TIERS)) + " END"
 
 BOOKINGS_CTE = (
@@ -185,12 +200,14 @@ BOOKINGS_CTE = (
     "per_flight AS (SELECT s.flight_id, s.flight_date, s.distance, "
     f"CAST(floor(f.seat_capacity * {_OCC}) AS INTEGER) AS n "
     "FROM star s JOIN fleet f ON s.flight_id = f.flight_id WHERE NOT s.cancelled), "
-    "seats AS (SELECT flight_id, flight_date, distance, unnest(range(1, n + 1)) AS seat FROM per_flight WHERE n > 0), "
+    "seats0 AS (SELECT flight_id, flight_date, distance, unnest(range(1, n + 1)) AS seat FROM per_flight WHERE n > 0), "
+    "seats AS (SELECT *, md5('42|booking#0|' || CAST(flight_id AS VARCHAR) || '|' || CAST(seat AS VARCHAR)) AS dg0, "
+    "md5('42|booking#1|' || CAST(flight_id AS VARCHAR) || '|' || CAST(seat AS VARCHAR)) AS dg1 FROM seats0), "
     "drawn0 AS (SELECT s.*, "
-    f"floor({_u('booking_customer', 0, ['flight_id', 'seat'])} * CAST(b3 AS DOUBLE)) AS r, "
-    f"{_u('booking_customer', 1, ['flight_id', 'seat'])} AS u_pos, "
-    f"{_u('booking_class', 0, ['flight_id', 'seat'])} AS u_class, "
-    f"{_u('booking_price', 0, ['flight_id', 'seat'])} AS u_price, {_LEAD} AS lead, tier_w.* FROM seats s, tier_w), "
+    f"floor({_BS[0]} * CAST(b3 AS DOUBLE)) AS r, "
+    f"{_BS[1]} AS u_pos, "
+    f"{_BS[2]} AS u_class, "
+    f"{_BS[3]} AS u_price, {_LEAD} AS lead, tier_w.* FROM seats s, tier_w), "
     "drawn AS (SELECT *, CASE WHEN r < b0 THEN 0 WHEN r < b1 THEN 1 WHEN r < b2 THEN 2 ELSE 3 END AS tier FROM drawn0), "
     "drawn2 AS (SELECT *, CAST(floor(u_pos * [n0, n1, n2, n3][tier + 1]) AS BIGINT) AS pos FROM drawn), "
     f"ranked AS (SELECT customer_id, loyalty_tier, {_TIER_IDX} AS tier, "

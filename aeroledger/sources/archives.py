@@ -1,0 +1,106 @@
+"""Monthly ZIP archives of CSV files, read into line tables.
+
+A ZIP archive cannot be split, so each archive is one task: Spark's
+binary-file source hands the archive bytes to a Python worker, which streams
+every CSV member line by line and yields them in bounded Arrow batches. The
+result has the same shape as the reporting-line table (file name, line
+number, line text) and feeds the same parsers; repartition it afterwards to
+spread the lines of large archives over the cluster.
+
+Archives that cannot be opened or hold no CSV member are not an error for the
+whole run: ``inspect_archives`` reports them with a status, and
+``read_archive_lines`` skips them.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LINE_SCHEMA = "archive string, file_name string, line_number int, line string"
+INVENTORY_SCHEMA = "archive string, member string, status string, header string, data_lines bigint"
+CHUNK_LINES = 50_000
+
+
+def _members(z: zipfile.ZipFile, every: bool) -> list[str]:
+    names = [n for n in z.namelist() if not n.endswith("/")]
+    if every:
+        return [n for n in names if n.lower().endswith(".csv")]
+    first = [n for n in names if n.endswith(".csv")]
+    return first[:1]
+
+
+def _archives(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
+
+
+def _lines_of(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for archive, content in zip(pdf["path"], pdf["content"]):
+            try:
+                z = zipfile.ZipFile(io.BytesIO(content))
+            except zipfile.BadZipFile:
+                continue
+            with z:
+                for member in _members(z, every):
+                    chunk: list[tuple[str, str, int, str]] = []
+                    with z.open(member) as fh:
+                        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
+                        for i, line in enumerate(text, start=1):
+                            chunk.append((archive, member.rsplit("/", 1)[-1], i, line.rstrip("\r\n")))
+                            if len(chunk) >= CHUNK_LINES:
+                                yield pd.DataFrame(chunk, columns=["archive", "file_name", "line_number", "line"])
+                                chunk = []
+                    if chunk:
+                        yield pd.DataFrame(chunk, columns=["archive", "file_name", "line_number", "line"])
+
+
+def read_archive_lines(spark: SparkSession, path: str, members: str = "first") -> DataFrame:
+    """Lines of the CSV members of every ``*.zip`` under ``path``.
+
+    ``members="first"`` takes the first member whose name ends in ``.csv``
+    (case-sensitive); ``"all"`` takes every member ending in ``.csv`` in any
+    case. Line 1 of each member is its header.
+    """
+    every = members == "all"
+    return _archives(spark, path).mapInPandas(lambda it: _lines_of(it, every), LINE_SCHEMA)
+
+
+def _inventory_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for archive, content in zip(pdf["path"], pdf["content"]):
+            try:
+                z = zipfile.ZipFile(io.BytesIO(content))
+            except zipfile.BadZipFile:
+                rows.append((archive, None, "unreadable archive", None, None))
+                continue
+            with z:
+                names = _members(z, every=True)
+                if not names:
+                    rows.append((archive, None, "no csv member", None, None))
+                for member in names:
+                    try:
+                        with z.open(member) as fh:
+                            text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
+                            header = next(text, None)
+                            count = sum(1 for _ in text)
+                        status = "ok" if header is not None else "empty member"
+                        rows.append((archive, member, status, header.rstrip("\r\n") if header else None, count))
+                    except (zipfile.BadZipFile, OSError, EOFError):
+                        rows.append((archive, member, "unreadable member", None, None))
+        yield pd.DataFrame(rows, columns=["archive", "member", "status", "header", "data_lines"])
+
+
+def inspect_archives(spark: SparkSession, path: str) -> DataFrame:
+    """One row per CSV member (or per archive that cannot be read), with its
+    header line, data line count and a status."""
+    inv = _archives(spark, path).mapInPandas(_inventory_of, INVENTORY_SCHEMA)
+    return inv.withColumn(
+        "columns", F.when(F.col("header").isNotNull(), F.split(F.col("header"), ","))
+    ).withColumn("column_count", F.size("columns"))

@@ -1,0 +1,41 @@
+"""Monthly archives: an exact round trip through made-up ZIP files."""
+
+from __future__ import annotations
+
+import os
+import zipfile
+
+from aeroledger.sources.archives import inspect_archives, read_archive_lines
+from aeroledger.sources.reporting import parse_reporting_lines, usable_rows
+
+
+def _zip(path, members):
+    with zipfile.ZipFile(path, "w") as z:
+        for name, text in members.items():
+            z.writestr(name, text)
+
+
+def test_archive_lines_round_trip_and_inventory(spark, scratch):
+    # Made-up monthly files: a good archive, one with an upper-case member,
+    # one without a CSV member and one that is not a ZIP at all.
+    header = "FlightDate,Reporting_Airline,Flight_Number_Reporting_Airline,Origin,Dest"
+    lines = [header, "2024-01-02,DL,1,ATL,BOS", '2024-01-03,DL,2,ATL,"BOS"']
+    _zip(os.path.join(scratch, "m01.zip"), {"m01.csv": "\r\n".join(lines) + "\r\n", "readme.txt": "x"})
+    _zip(os.path.join(scratch, "m02.zip"), {"M02.CSV": "\n".join(lines[:2]) + "\n"})
+    _zip(os.path.join(scratch, "m03.zip"), {"notes.txt": "nothing"})
+    with open(os.path.join(scratch, "m04.zip"), "wb") as fh:
+        fh.write(b"not a zip")
+
+    got = read_archive_lines(spark, scratch).select("file_name", "line_number", "line").collect()
+    assert sorted(tuple(r) for r in got) == [("m01.csv", i + 1, text) for i, text in enumerate(lines)]
+    every = read_archive_lines(spark, scratch, members="all").select("file_name").distinct().collect()
+    assert sorted(r.file_name for r in every) == ["M02.CSV", "m01.csv"]
+
+    rows = usable_rows(parse_reporting_lines(read_archive_lines(spark, scratch).drop("archive"))).collect()
+    assert sorted((r.flight_number, r.dest) for r in rows) == [("1", "BOS"), ("2", "BOS")]
+
+    inv = {(os.path.basename(r.archive), r.member): (r.status, r.data_lines, r.column_count) for r in inspect_archives(spark, scratch).collect()}
+    assert inv[("m01.zip", "m01.csv")] == ("ok", 2, 5)
+    assert inv[("m02.zip", "M02.CSV")] == ("ok", 1, 5)
+    assert inv[("m03.zip", None)][0] == "no csv member"
+    assert inv[("m04.zip", None)][0] == "unreadable archive"
