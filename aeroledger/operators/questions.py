@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.functions import measures as M
 from aeroledger.operators.economics import DEFAULT_COST_MODEL, delay_surcharge
-from aeroledger.operators.star import LOYALTY_TIERS
+from aeroledger.operators.star import LOYALTY_TIERS, left_join_nonnull_key
 
 
 def _late(c: str = "arr_delay_minutes") -> Column:
@@ -169,8 +169,7 @@ def profit_by_aircraft_type(bookings: DataFrame, flights: DataFrame, aircraft: D
         + delay_surcharge(F.col("arr_delay_minutes"))
     ).cast("decimal(16,2)")
     typed = (
-        per_flight.join(f, "flight_id")
-        .join(aircraft.select("tail_number", "model", "seat_capacity"), "tail_number", "left")
+        left_join_nonnull_key(per_flight.join(f, "flight_id"), aircraft.select("tail_number", "model", "seat_capacity"), "tail_number")
         .withColumn("__cost", cost)
         .withColumn("__profit", F.col("__rev") - F.col("__cost"))
     )

@@ -94,6 +94,19 @@ def insert_if_absent(target: DataFrame | None, rows: DataFrame, keys: list[str],
     return target.unionByName(new.select(*target.columns))
 
 
+def left_join_nonnull_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` where rows with a NULL key skip the join.
+
+    A NULL key never matches, but in a shuffled join all NULL-key rows would
+    hash to one partition; a feed where a third of the rows lack the key
+    would then put that third on a single task. Those rows are passed
+    around the join instead, with the right side's columns NULL.
+    """
+    matched = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    missing = left.filter(F.col(key).isNull())
+    return matched.unionByName(missing, allowMissingColumns=True)
+
+
 def airports_from_codes(codes: DataFrame, country: str = "US") -> DataFrame:
     """Airports of one country (exact match) in the airports table layout."""
     return (
@@ -152,8 +165,8 @@ def fleet_seat_capacity(flights: DataFrame, registry: DataFrame, default: int =
     The registry is dimension-sized; adaptive execution broadcasts it when
     it is small and keeps a shuffled join when it is not.
     """
-    reg = registry.select(F.col("tail_number").alias("__tail"), F.col("seat_capacity").alias("__seats"), F.lit(True).alias("__hit"))
-    joined = flights.select("flight_id", "tail_number").join(reg, F.col("tail_number") == F.col("__tail"), "left")
+    reg = registry.select(F.col("tail_number").alias("tail_number"), F.col("seat_capacity").alias("__seats"), F.lit(True).alias("__hit"))
+    joined = left_join_nonnull_key(flights.select("flight_id", "tail_number"), reg, "tail_number")
     return joined.select(
         "flight_id",
         "tail_number",
