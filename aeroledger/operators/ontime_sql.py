@@ -592,3 +592,9 @@ STREAM_DAILY_AIRPORT_DELAYS_SQL = (
     f"count_if(is_arrival_delayed_15) AS late_arrivals, {_mean('arrival_delay')} AS average_arrival_delay FROM staged "
     "WHERE origin_airport IS NOT NULL AND flight_date IS NOT NULL GROUP BY origin_airport, flight_date"
 )
+ROUTE_DELAY_COST_BY_MONTH_SQL = (
+    f"WITH {ECONOMICS_CTE} SELECT {_ROUTE}, flight_month, count(*) AS total_flights, "
+    f"count_if({_surcharge()} <> 0) AS delayed_flights, CAST(sum({_surcharge()}) AS DECIMAL(20,2)) AS total_delay_surcharge, "
+    f"{_pct(f'sum({_surcharge()})', 'sum(estimated_operating_cost)', 0, 2)} AS delay_cost_share_pct "
+    f"FROM economics GROUP BY {_ROUTE}, flight_month"
+)

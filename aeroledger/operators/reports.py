@@ -362,3 +362,20 @@ def delay_improvement_priorities(e: DataFrame) -> DataFrame:
     return out.withColumn(
         "priority_rank", F.rank().over(Window.orderBy(F.col("total_delay_surcharge").desc())).cast("int")
     )
+
+
+def route_delay_cost_by_month(e: DataFrame) -> DataFrame:
+    """Per commercial route and month: flights, delayed flights (non-zero
+    surcharge), total delay surcharge and its share of the route's operating
+    cost, to show in which months delay costs concentrate."""
+    s = delay_surcharge(F.col("arrival_delay"), DEFAULT_COST_MODEL)
+    return summarize(
+        e,
+        [*ROUTE, "flight_month"],
+        {
+            "total_flights": M.count_rows(),
+            "delayed_flights": F.count_if(s != 0),
+            "total_delay_surcharge": F.sum(s).cast(M.MONEY),
+            "delay_cost_share_pct": M.ratio(F.sum(s), F.sum("estimated_operating_cost"), times=100, out=M.PCT),
+        },
+    )

@@ -205,6 +205,7 @@ highest_margin_routes = _over_economics(R.highest_margin_routes)
 cost_per_seat_by_carrier = _over_economics(R.cost_per_seat_by_carrier)
 capacity_expansion_candidates = _over_economics(R.capacity_expansion_candidates)
 delay_improvement_priorities = _over_economics(R.delay_improvement_priorities)
+route_delay_cost_by_month = _over_economics(R.route_delay_cost_by_month)
 
 
 
