@@ -30,19 +30,54 @@ def read_ontime_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ontime_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly on-time CSV files with a header, read as text under the fixed schema.
+    """Monthly on-time CSV files under ``path``, every field as text.
 
-    Columns bind by header name per file (``enforceSchema`` off), so files
-    whose columns come in another order are still read correctly.
+    Each file is read with its own header, so a file whose columns come in
+    another order, or with headers in another case or with spaces around
+    them, binds every value to the right column; a column a file lacks is
+    NULL. ``source_file`` is the file's name. One small header read per file
+    (the file list is the monthly files, not the rows).
     """
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .schema(S.ONTIME_RAW_SCHEMA)
-        .csv(path)
-        .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    )
+    files = [
+        r["path"]
+        for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select("path").collect()
+    ]
+    frames = []
+    for f in sorted(files):
+        df = spark.read.option("header", True).option("inferSchema", False).csv(f)
+        by_name = {c.strip().upper(): c for c in df.columns}
+        frames.append(
+            df.select(
+                *[
+                    (F.col(f"`{by_name[raw]}`") if raw in by_name else F.lit(None).cast("string")).alias(raw)
+                    for raw, _ in S.ONTIME_COLUMNS
+                ],
+                F.lit(f.rstrip("/").rsplit("/", 1)[-1]).alias("source_file"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], S.ONTIME_RAW_SCHEMA)
+    return merge_months(frames)
+
+
+def merge_months(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of monthly frames aligned by column name.
+
+    Columns missing from a month are NULL there; repeated rows stay.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def preview(df: DataFrame, order_by: list[str], n: int | None = 25) -> DataFrame:
+    """An ordered look at a table: the first ``n`` rows, or a full sort with ``n=None``.
+
+    With ``n`` set, Spark plans a top-k (each task keeps only ``n`` rows).
+    """
+    ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    return ordered if n is None else ordered.limit(n)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -60,3 +60,17 @@ def test_no_row_is_dropped_or_merged(spark):
     row = {"FL_DATE": "2024-03-01", "OP_UNIQUE_CARRIER": "DL", "ORIGIN": "ATL", "DEST": "BOS"}
     df = raw_rows(spark, [row, row, {"FL_DATE": "garbage"}])
     assert clean_ontime_rows(df).count() == 3
+
+
+def test_months_merge_by_name_and_csv_round_trip(spark, scratch):
+    from aeroledger.sources.tables import merge_months, preview, read_ontime_csv, write_csv
+
+    jan = raw_rows(spark, [{"FL_DATE": "2024-01-07", "ORIGIN": "BOS", "DEST": "JFK"}]).drop("source_file")
+    feb = raw_rows(spark, [{"FL_DATE": "2024-02-07", "ORIGIN": "SEA", "DEST": "LAX"}]).drop("source_file", "AIR_TIME")
+    merged = merge_months([jan, feb, jan])
+    assert merged.count() == 3 and merged.filter("AIR_TIME IS NULL").count() == 3
+    # Columns written in another order are read back by header name.
+    write_csv(merged.select(*reversed(merged.columns)), f"{scratch}/csv")
+    back = read_ontime_csv(spark, f"{scratch}/csv")
+    assert sorted(r.ORIGIN for r in back.collect()) == ["BOS", "BOS", "SEA"]
+    assert [r.ORIGIN for r in preview(back, ["FL_DATE", "ORIGIN"], n=2).collect()] == ["BOS", "BOS"]
