@@ -45,41 +45,39 @@ def uniforms(seed: int, purpose: str, keys: list[Column], n: int) -> list[Column
     return out
 
 
-_DIGEST_HEX = 32
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` so that each is evaluated exactly once per row.
 
+    The columns are produced by a one-element ``inline`` generator; the
+    optimizer never copies a generator's output expressions into the places
+    that use them, as it may do with a plain projection.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
-def packed_layout(widths: list[int]) -> list[tuple[int, int, int]]:
-    """(digest number, first hex digit (1-based), width) of each slice.
 
-    Slices are laid out in order; a new digest starts whenever the next
-    slice no longer fits in the current one.
-    """
-    out, digest_no, used = [], 0, 0
-    for w in widths:
-        if used + w > _DIGEST_HEX:
-            digest_no, used = digest_no + 1, 0
-        out.append((digest_no, used + 1, w))
-        used += w
-    return out
+def hex_chunk(digest: Column, start: int, width: int) -> Column:
+    """``width`` hex digits of a digest, from 1-based ``start``, as a whole number."""
+    return F.conv(F.substring(digest, start, width), 16, 10).cast("bigint")
 
 
-def with_packed_uniforms(
-    df: DataFrame, seed: int, purpose: str, keys: list[Column], widths: list[int], prefix: str
-) -> tuple[DataFrame, list[Column]]:
-    """Add the few digests the draws need as columns and return the draws.
+def unit_from_bits(x: Column, bits: int) -> Column:
+    """A ``bits``-bit whole number as a uniform in (0, 1)."""
+    return (x.cast("double") + F.lit(0.5)) / F.lit(float(2**bits))
 
-    Digest ``d`` is the MD5 of ``"seed|purpose#d|key..."``; a slice of ``w``
-    hex digits gives ``(x + 0.5) / 16**w``. Packing several draws into one
-    digest keeps the hashing cost at a couple of MD5s per row.
+
+def split_bits(chunk: Column, chunk_bits: int, widths: list[int]) -> list[Column]:
+    """Consecutive bit fields of ``chunk``, most significant first, as uniforms.
+
+    Splitting one parsed chunk with shifts and masks is far cheaper than
+    parsing one hex slice per draw.
     """
-    layout = packed_layout(widths)
-    digests = sorted({d for d, _, _ in layout})
-    out = df.withColumns({f"{prefix}{d}": _digest(seed, f"{purpose}#{d}", keys) for d in digests})
-    draws = [
-        (F.conv(F.substring(F.col(f"{prefix}{d}"), start, w), 16, 10).cast("double") + F.lit(0.5)) / F.lit(float(16**w))
-        for d, start, w in layout
-    ]
-    return out, draws
+    out, used = [], 0
+    for w in widths:
+        shift = chunk_bits - used - w
+        field = F.shiftright(chunk, shift).bitwiseAND(F.lit((1 << w) - 1))
+        out.append(unit_from_bits(field, w))
+        used += w
+    return out
 
 
 def uniform(seed: int, purpose: str, keys: list[Column]) -> Column:
@@ -105,7 +103,7 @@ def beta_integer(us: list[Column], a: int) -> Column:
 
     The a-th smallest of ``a + b - 1`` uniforms follows Beta(a, b).
     """
-    return F.element_at(F.array_sort(F.array(*us)), a)
+    return F.element_at(F.sort_array(F.array(*us)), a)
 
 
 def pick_weighted(u: Column, choices: list[tuple[object, float]]) -> Column:

@@ -48,9 +48,12 @@ AIRCRAFT_SEAT_BANDS = [(500.0, (50, 70, 76)), (1500.0, (140, 150, 160, 176)), (N
 
 DEFAULT_SEATS = 150
 
-# Hex digits per booking draw: tier, position in tier, class, price noise,
-# then the six uniforms whose second smallest is the Beta(2, 5) lead time.
-BOOKING_DRAW_WIDTHS = [8, 8, 4, 6] + [5] * 6
+# Booking draws come from two digests per booking. Digest 0: 13 hex digits
+# (52 bits) for the tier pick, 13 for the position in the tier, the last 6
+# (24 bits) for the price noise. Digest 1: two 52-bit chunks split into
+# 13-bit fields, the class pick and the six uniforms whose second smallest is
+# the Beta(2, 5) lead time.
+BOOKING_DIGESTS = 2
 EMAIL_DOMAIN = "example.com"
 SIGNUP_START = dt.date(2015, 1, 1)
 SIGNUP_END = dt.date(2024, 12, 31)
@@ -271,10 +274,25 @@ def generate_bookings(
     )
     key = [F.col("flight_id"), F.col("__seat")]
     la, lb = model.lead_beta
-    # Ten draws per booking from two digests: tier and position in tier get
-    # 32 bits each, class 16, price noise 24, and each lead-time uniform 20.
-    seats, (u_tier, u_pos, u_class, u_price, *lead_us) = draws.with_packed_uniforms(
-        seats, model.seed, "booking", key, BOOKING_DRAW_WIDTHS, "__digest"
+    seats = draws.computed_once(
+        seats, {f"__digest{d}": draws._digest(model.seed, f"booking#{d}", key) for d in range(BOOKING_DIGESTS)}
+    )
+    d0, d1 = F.col("__digest0"), F.col("__digest1")
+    seats = draws.computed_once(
+        seats,
+        {
+            "__c0": draws.hex_chunk(d0, 1, 13),
+            "__c1": draws.hex_chunk(d0, 14, 13),
+            "__c2": draws.hex_chunk(d0, 27, 6),
+            "__c3": draws.hex_chunk(d1, 1, 13),
+            "__c4": draws.hex_chunk(d1, 14, 13),
+        },
+    )
+    u_tier = draws.unit_from_bits(F.col("__c0"), 52)
+    u_pos = draws.unit_from_bits(F.col("__c1"), 52)
+    u_price = draws.unit_from_bits(F.col("__c2"), 24)
+    u_class, *lead_us = draws.split_bits(F.col("__c3"), 52, [13, 13, 13, 13]) + draws.split_bits(
+        F.col("__c4"), 52, [13, 13, 13]
     )
     lead = draws.beta_integer(lead_us, la)
 

@@ -169,21 +169,29 @@ def _class_pick() -> str:
 
 
 _OCC = "list_sort([" + ", ".join(_u("occupancy", i, ["s.flight_id"]) for i in range(9)) + "])[8]"
-# Booking draws: slices of two digests, laid out as in the Spark job.
-_BOOKING_WIDTHS = [8, 8, 4, 6] + [5] * 6
+# Booking draws: two digests per booking, cut as in the Spark job.
+def _chunk(d: int, start: int, width: int) -> str:
+    return f"CAST(('0x' || substr(dg{d}, {start}, {width})) AS BIGINT)"
 
 
-def _booking_slices() -> list[str]:
-    out, d, used = [], 0, 0
-    for w in _BOOKING_WIDTHS:
-        if used + w > 32:
-            d, used = d + 1, 0
-        out.append(f"((CAST(('0x' || substr(dg{d}, {used + 1}, {w})) AS BIGINT)::DOUBLE + 0.5) / {float(16**w)!r})")
+def _unit(x: str, bits: int) -> str:
+    return f"((({x})::DOUBLE + 0.5) / {float(2**bits)!r})"
+
+
+def _fields(x: str, widths: list[int]) -> list[str]:
+    out, used = [], 0
+    for w in widths:
+        out.append(_unit(f"(({x} >> {52 - used - w}) & {(1 << w) - 1})", w))
         used += w
     return out
 
 
-_BS = _booking_slices()
+_BS = [
+    _unit(_chunk(0, 1, 13), 52),
+    _unit(_chunk(0, 14, 13), 52),
+    _unit(_chunk(0, 27, 6), 24),
+] + _fields(_chunk(1, 1, 13), [13, 13, 13, 13]) + _fields(_chunk(1, 14, 13), [13, 13, 13])
+# Order: tier, position, price, class, then six lead-time uniforms.
 _LEAD = "list_sort([" + ", ".join(_BS[4:]) + "])[2]"
 _TIER_IDX = "CASE " + " ".join(f"WHEN loyalty_tier = '{t}' THEN {i}" for i, (t, _) in enumerate(_TIERS)) + " END"
 
@@ -206,8 +214,8 @@ BOOKINGS_CTE = (
     "drawn0 AS (SELECT s.*, "
     f"floor({_BS[0]} * CAST(b3 AS DOUBLE)) AS r, "
     f"{_BS[1]} AS u_pos, "
-    f"{_BS[2]} AS u_class, "
-    f"{_BS[3]} AS u_price, {_LEAD} AS lead, tier_w.* FROM seats s, tier_w), "
+    f"{_BS[3]} AS u_class, "
+    f"{_BS[2]} AS u_price, {_LEAD} AS lead, tier_w.* FROM seats s, tier_w), "
     "drawn AS (SELECT *, CASE WHEN r < b0 THEN 0 WHEN r < b1 THEN 1 WHEN r < b2 THEN 2 ELSE 3 END AS tier FROM drawn0), "
     "drawn2 AS (SELECT *, CAST(floor(u_pos * [n0, n1, n2, n3][tier + 1]) AS BIGINT) AS pos FROM drawn), "
     f"ranked AS (SELECT customer_id, loyalty_tier, {_TIER_IDX} AS tier, "
