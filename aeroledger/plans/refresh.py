@@ -71,11 +71,20 @@ class Warehouse:
         return df
 
     def marker(self, stage: str) -> str | None:
+        return self.markers().get(stage)
+
+    def markers(self) -> dict[str, str]:
+        """Every stage's completion fingerprint, read in one small job."""
         try:
-            rows = self.spark.read.schema("fingerprint string").json(f"{self.root}/_stages/{stage}").collect()
+            rows = (
+                self.spark.read.schema("fingerprint string")
+                .json(f"{self.root}/_stages/*")
+                .select("fingerprint", F.input_file_name().alias("f"))
+                .collect()
+            )
         except AnalysisException:
-            return None
-        return rows[0]["fingerprint"] if rows else None
+            return {}
+        return {r["f"].rstrip("/").rsplit("/", 2)[-2]: r["fingerprint"] for r in rows}
 
     def mark(self, stage: str, fingerprint: str) -> None:
         self.spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").json(
@@ -189,8 +198,9 @@ def refresh_flight_analytics(
     fingerprint = hashlib.sha256((input_fingerprint(spark, raw_path) + settings.digest()).encode()).hexdigest()
     builders = _stage_builders(spark, raw, wh, settings)
     upstream_rebuilt = False
+    done = wh.markers()
     for stage in STAGES:
-        if upstream_rebuilt or wh.marker(stage) != fingerprint:
+        if upstream_rebuilt or done.get(stage) != fingerprint:
             builders[stage]()
             if settings.validate:
                 _validate(stage, wh)
@@ -199,11 +209,28 @@ def refresh_flight_analytics(
         if stage == stop_after:
             return None
     views = publish_dashboard_views(wh.read("flight_economics"), wh.read("flight_fare_sales"))
-    return stage_sizes(wh, published_views=views.filter(F.col("view_name").isin(*DASHBOARD_VIEWS)).count())
-
-
-def stage_sizes(wh: Warehouse, published_views: int) -> DataFrame:
-    counts = {t: wh.read(t).count() for t in STAGES}
+    published = views.filter(F.col("view_name").isin(*DASHBOARD_VIEWS)).count()
+    return stage_sizes(wh, published_views=published, from_reports=settings.validate)
+
+
+def _counts_from_reports(wh: Warehouse) -> dict[str, int] | None:
+    """Stage row counts taken from the stored validation rows, when present."""
+    try:
+        read = wh.spark.read.parquet
+        st = Q.from_pass(read(f"{wh.root}/_reports/staging_checks"), "staging_profile").first()["total_rows"]
+        fl = Q.from_pass(read(f"{wh.root}/_reports/flights_checks"), "flights_profile").first()["total_flights"]
+        sub = read(f"{wh.root}/_reports/subset_profile").first()["total_flights"]
+        sales = read(f"{wh.root}/_reports/fare_sales_profile").first()["total_sales_records"]
+        econ = read(f"{wh.root}/_reports/economics_checks").first()["total_flights"]
+    except AnalysisException:
+        return None
+    return dict(zip(STAGES, (st, fl, sub, sales, econ)))
+
+
+def stage_sizes(wh: Warehouse, published_views: int, from_reports: bool = True) -> DataFrame:
+    """One row of stage sizes. With ``from_reports`` the validation rows of
+    this run supply the counts; otherwise each table is counted."""
+    counts = (_counts_from_reports(wh) if from_reports else None) or {t: wh.read(t).count() for t in STAGES}
     return wh.spark.createDataFrame(
         [
             (
