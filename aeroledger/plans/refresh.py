@@ -47,7 +47,9 @@ class RefreshSettings:
     extra: dict = field(default_factory=dict)
 
     def digest(self) -> str:
-        parts = repr((self.fare_model, self.subset_rules, self.cost_model)) + code_digest()
+        # Validation is part of the fingerprint: a stage finished without its
+        # reports never stands in for one that has them.
+        parts = repr((self.fare_model, self.subset_rules, self.cost_model, self.validate)) + code_digest()
         return hashlib.sha256(parts.encode()).hexdigest()
 
 
