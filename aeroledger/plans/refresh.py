@@ -63,10 +63,15 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    # Tables written as part of a bigger folder.
+    # Tables written as part of a bigger folder, and tables kept in versions.
     LOCATIONS = {"star_flights": "star_load/rows", "star_quarantine": "star_load/quarantine"}
+    VERSIONED = ("airports", "aircraft")
 
     def read(self, table: str) -> DataFrame:
+        if table in self.VERSIONED:
+            from aeroledger.sources.tables import VersionedTable
+
+            return VersionedTable(self.spark, self.path(table)).read()
         df = self.spark.read.parquet(self.path(self.LOCATIONS.get(table, table)))
         if table in ("flights", "commercial_flights"):
             return df.select(*S.FLIGHTS_COLUMNS)

@@ -21,7 +21,7 @@ from aeroledger.plans.refresh import Warehouse
 from aeroledger.schemas import STAR_FIELDS, STAR_FLIGHT_COLUMNS
 from aeroledger.session import shared_work_dir
 from aeroledger.sources.reporting import parse_reporting_lines, quarantined_lines, star_id_order, usable_rows
-from aeroledger.sources.tables import input_fingerprint, table_path
+from aeroledger.sources.tables import VersionedTable, input_fingerprint, table_path
 
 STAR_STAGES = ("star_flights", "airports", "aircraft", "fleet_seats", "customers", "bookings")
 
@@ -44,11 +44,15 @@ def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
         write_star_flights(spark.read.parquet(table_path(folder, "reporting_lines")), wh.path("star_load"))
 
     def airports():
+        # Insert-if-absent into the previous version: existing codes keep their rows.
         codes = spark.read.parquet(table_path(folder, "airport_codes"))
-        ST.load_airports(codes).write.mode("overwrite").parquet(wh.path("airports"))
+        table = VersionedTable(spark, wh.path("airports"))
+        table.commit((table.latest_version() or 0) + 1, ST.load_airports(codes, existing=table.read()))
 
     def aircraft():
-        ST.derive_aircraft(wh.read("star_flights")).write.mode("overwrite").parquet(wh.path("aircraft"))
+        # Only tails not in the previous version are added.
+        table = VersionedTable(spark, wh.path("aircraft"))
+        table.commit((table.latest_version() or 0) + 1, ST.derive_aircraft(wh.read("star_flights"), existing=table.read()))
 
     def fleet_seats():
         registry = spark.read.parquet(table_path(folder, "tail_registry"))

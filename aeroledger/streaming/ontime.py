@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from aeroledger.functions.measures import MEAN, ratio
 from aeroledger.operators.staging import clean_ontime_rows
 from aeroledger.schemas import ONTIME_RAW_SCHEMA
+from aeroledger.sources.tables import VersionedTable
 
 
 def read_ontime_stream(spark: SparkSession, source: str, files: str = "*", files_per_batch: int = 1) -> DataFrame:
@@ -82,36 +82,6 @@ def daily_airport_delays(counts: DataFrame) -> DataFrame:
     )
 
 
-class VersionedTable:
-    """A table rewritten once per micro-batch into a new version folder.
-
-    A batch writes version ``n`` from version ``n - 1`` plus its changes, then
-    records ``n`` in a small ledger. A batch that is replayed after a failure
-    simply rewrites the same version, so every batch lands exactly once.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        try:
-            versions = self.spark.read.parquet(f"{self.root}/_ledger")
-        except AnalysisException:
-            return None
-        if before is not None:
-            versions = versions.filter(F.col("version") < before)
-        return versions.agg(F.max("version")).first()[0]
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v{v}")
-
-    def commit(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v{version}")
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_ledger")
-
-
 def upsert_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``current`` with the rows of ``updates`` replacing those of equal key."""
     if current is None:

@@ -127,3 +127,26 @@ def test_incremental_load_resumes_without_repeats(spark, scratch):
     for a, b in zip(months, months[1:]):
         assert max(by_month[a]) < min(by_month[b])
     assert load_star_flights_incremental(spark, lines, target).count() == 20
+
+
+def test_reloading_keeps_existing_airports_and_aircraft(spark, small, scratch):
+    from aeroledger.plans.star import load_star_schema
+
+    folder = f"{scratch}/in"
+    for t in ("reporting_lines", "tail_registry", "travelers"):
+        spark.read.parquet(f"{small}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    codes = spark.read.parquet(f"{small}/airport_codes.parquet").filter(F.col("country") == "US")
+    first_code = codes.orderBy("code").first()["code"]
+    codes.write.parquet(f"{folder}/airport_codes.parquet")
+    wh = load_star_schema(spark, folder, warehouse=f"{scratch}/wh")
+    before = {r.airport_code: r.airport_name for r in wh.read("airports").collect()}
+    tails_before = {r.tail_number: r.seat_capacity for r in wh.read("aircraft").collect()}
+    # A later airport list renames an existing airport and adds a new one.
+    renamed = codes.withColumn("name", F.when(F.col("code") == first_code, F.lit("Renamed")).otherwise(F.col("name")))
+    extra = spark.createDataFrame([("ZZZ", "New Field", "Nowhere", "XX", "US", 1.0, 2.0)], renamed.schema)
+    renamed.unionByName(extra).write.mode("overwrite").parquet(f"{folder}/airport_codes.parquet")
+    wh = load_star_schema(spark, folder, warehouse=f"{scratch}/wh")
+    after = {r.airport_code: r.airport_name for r in wh.read("airports").collect()}
+    assert after[first_code] == before[first_code] != "Renamed"
+    assert after["ZZZ"] == "New Field" and len(after) == len(before) + 1
+    assert {r.tail_number: r.seat_capacity for r in wh.read("aircraft").collect()} == tails_before
