@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from aeroledger import code_digest
 from aeroledger.operators import star as ST
 from aeroledger.operators.keys import assign_dense_ids
-from aeroledger.plans.refresh import Warehouse
+from aeroledger.plans.refresh import ValidationError, Warehouse
 from aeroledger.schemas import STAR_FIELDS, STAR_FLIGHT_COLUMNS
 from aeroledger.session import shared_work_dir
 from aeroledger.sources.reporting import parse_reporting_lines, quarantined_lines, star_id_order, usable_rows
@@ -66,10 +66,24 @@ def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
         ST.generate_bookings(wh.read("star_flights"), wh.read("fleet_seats"), wh.read("customers")).write.mode(
             "overwrite"
         ).parquet(wh.path("bookings"))
+        check_bookings(wh)
 
     return dict(zip(STAR_STAGES, (star_flights, airports, aircraft, fleet_seats, customers, bookings)))
 
 
+def check_bookings(wh: Warehouse) -> None:
+    """Every booking's flight and customer must exist; stop the load otherwise.
+
+    The keys are reduced to their distinct values (partially aggregated per
+    task) before the anti-joins, so the check moves key-sized data only.
+    """
+    b = wh.read("bookings")
+    lost_flights = b.select("flight_id").distinct().join(wh.read("star_flights").select("flight_id"), "flight_id", "left_anti")
+    lost_customers = b.select("customer_id").distinct().join(wh.read("customers").select("customer_id"), "customer_id", "left_anti")
+    if not (lost_flights.isEmpty() and lost_customers.isEmpty()):
+        raise ValidationError("bookings reference flights or customers that do not exist")
+
+
 def star_warehouse(spark: SparkSession, folder: str) -> str:
     import os
 

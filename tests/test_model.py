@@ -184,3 +184,37 @@ def test_late_share_threshold_is_unrounded(spark):
         }
     )
     assert [r.route for r in unreliable_high_revenue_routes(e).collect()] == ["A-B"]
+
+
+def _clipped_normal_mean(mu, sd, lo, hi):
+    from math import erf, exp, pi, sqrt
+
+    def cdf(x):
+        return 0.5 * (1 + erf(x / sqrt(2)))
+
+    def pdf(x):
+        return exp(-x * x / 2) / sqrt(2 * pi)
+
+    a, b = (lo - mu) / sd, (hi - mu) / sd
+    return lo * cdf(a) + hi * (1 - cdf(b)) + mu * (cdf(b) - cdf(a)) + sd * (pdf(a) - pdf(b))
+
+
+def test_load_draw_mean_matches_its_expectation(spark):
+    from aeroledger.functions import draws
+    from aeroledger.operators.fares import DEFAULT_MODEL as m
+    from aeroledger.operators.fares import load_factor
+
+    n = 20000
+    flights = spark.range(1, n + 1).select(
+        F.col("id").alias("flight_id"), F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 366).cast("int")).alias("flight_date")
+    )
+    l1, l2 = draws.uniforms(m.seed, "load", [F.col("flight_id")], 2)
+    got = flights.select(load_factor(F.col("flight_date"), draws.standard_normal(l1, l2)).alias("l")).agg(F.avg("l")).first()[0]
+    mix = flights.select(
+        F.month("flight_date").isin(*m.peak_months).cast("int").alias("p"), F.weekday("flight_date").isin(*m.weekend_days).cast("int").alias("w")
+    ).groupBy("p", "w").count().collect()
+    expected = sum(
+        r["count"] * _clipped_normal_mean(m.base_load + m.peak_uplift * r.p + m.weekend_uplift * r.w, m.load_sd, m.load_min, m.load_max)
+        for r in mix
+    ) / n
+    assert abs(got - expected) < 0.01

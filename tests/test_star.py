@@ -150,3 +150,37 @@ def test_reloading_keeps_existing_airports_and_aircraft(spark, small, scratch):
     assert after[first_code] == before[first_code] != "Renamed"
     assert after["ZZZ"] == "New Field" and len(after) == len(before) + 1
     assert {r.tail_number: r.seat_capacity for r in wh.read("aircraft").collect()} == tails_before
+
+
+def test_aircraft_seat_choices_are_uniform_per_band(spark):
+    rows = [(f"T{i}", Decimal(d)) for i, d in enumerate(["100.0"] * 900 + ["1000.0"] * 1200 + ["2000.0"] * 900)]
+    flights = spark.createDataFrame(rows, "tail_number string, distance decimal(8,1)")
+    got = ST.derive_aircraft(flights).groupBy("seat_capacity").count().collect()
+    counts = {r.seat_capacity: r["count"] for r in got}
+    for band_tails, choices in [(900, (50, 70, 76)), (1200, (140, 150, 160, 176)), (900, (180, 220, 250))]:
+        for c in choices:
+            assert abs(counts[c] / band_tails - 1 / len(choices)) < 0.08
+
+
+def test_booking_tier_and_class_mix(spark):
+    flights = spark.range(1, 2001).select(
+        F.col("id").alias("flight_id"),
+        F.lit(dt.date(2024, 6, 1)).alias("flight_date"),
+        F.lit(Decimal("800.0")).cast("decimal(8,1)").alias("distance"),
+        F.lit(False).alias("cancelled"),
+    )
+    fleet = flights.select("flight_id", F.lit(150).alias("seat_capacity"))
+    people = spark.range(1, 5001).select(F.col("id").alias("customer_id"), F.lit("A").alias("first_name"), F.lit("B").alias("last_name"))
+    customers = ST.enrich_customers(people).cache()
+    b = ST.generate_bookings(flights, fleet, customers).join(customers.select("customer_id", "loyalty_tier"), "customer_id").cache()
+    n = b.count()
+    tiers = {r.loyalty_tier: r["count"] for r in customers.groupBy("loyalty_tier").count().collect()}
+    weight = {t: tiers.get(t, 0) * ST.TIER_BOOKING_WEIGHT_TENTHS[t] for t, _ in ST.LOYALTY_TIERS}
+    total = sum(weight.values())
+    got_tier = {r.loyalty_tier: r["count"] / n for r in b.groupBy("loyalty_tier").count().collect()}
+    for t, w in weight.items():
+        assert abs(got_tier.get(t, 0) - w / total) < 0.01
+    expected_class = [sum(weight[t] / total * ST.CLASS_ODDS_BY_TIER[t][k] for t in weight) for k in range(3)]
+    got_class = {r.class_id: r["count"] / n for r in b.groupBy("class_id").count().collect()}
+    for k in range(3):
+        assert abs(got_class[k + 1] - expected_class[k]) < 0.01
