@@ -598,3 +598,15 @@ ROUTE_DELAY_COST_BY_MONTH_SQL = (
     f"{_pct(f'sum({_surcharge()})', 'sum(estimated_operating_cost)', 0, 2)} AS delay_cost_share_pct "
     f"FROM economics GROUP BY {_ROUTE}, flight_month"
 )
+# Breadth-first search: each round extends only the newest pairs and skips
+# pairs reached in an earlier round.
+AIRPORT_REACHABILITY_SQL = (
+    f"WITH RECURSIVE {STAGING_CTE}, e AS (SELECT DISTINCT origin_airport AS src, destination_airport AS dst FROM staged "
+    "WHERE NOT cancelled AND origin_airport IS NOT NULL AND destination_airport IS NOT NULL AND origin_airport <> destination_airport), "
+    "r(from_airport, to_airport, min_legs) USING KEY (from_airport, to_airport) AS ("
+    "SELECT src, dst, 1 FROM e UNION "
+    "SELECT r.from_airport, e.dst, min(r.min_legs + 1) FROM r JOIN e ON r.to_airport = e.src "
+    "WHERE r.from_airport <> e.dst AND NOT EXISTS (SELECT 1 FROM recurring.r k WHERE k.from_airport = r.from_airport "
+    "AND k.to_airport = e.dst) GROUP BY r.from_airport, e.dst) "
+    "SELECT from_airport, to_airport, CAST(min_legs AS INTEGER) AS min_legs FROM r"
+)
