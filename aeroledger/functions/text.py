@@ -22,61 +22,17 @@ def strip_text(c: Column) -> Column:
     return F.btrim(c, F.lit(EDGE_SPACE))
 
 
-def blank_to_null(c: Column) -> Column:
-    """Trimmed text, with empty text and missing-value markers turned into NULL.
-
-    Callers that convert the result further should project it into its own
-    column first, so the trim runs once per field.
-    """
-    s = strip_text(c)
-    return F.when((s == "") | s.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(s)
-
-
 def nullify_blank(s: Column) -> Column:
     """Already-trimmed text with empty text and missing-value markers as NULL."""
     return F.when((s == "") | s.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(s)
 
 
-def to_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
-    """Numeric text as ``decimal(precision, scale)``; anything else is NULL."""
-    return blank_to_null(c).try_cast(f"decimal({precision},{scale})")
-
-
-def to_whole_int(c: Column, kind: str = "int") -> Column:
-    """Numeric text with an integral value ('0830', '830.0') as an integer.
-
-    A fractional value, junk text or a value out of range gives NULL.
-    """
-    d = blank_to_null(c).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.try_cast(kind))
-
-
-def nonzero_flag(c: Column) -> Column:
-    """True when the number, truncated toward zero, is non-zero; NULL or junk is false."""
-    d = blank_to_null(c).try_cast("decimal(38,6)")
-    return F.coalesce(F.abs(d) >= 1, F.lit(False))
-
-
-def equals_one_flag(c: Column) -> Column:
-    """True when the number equals 1; NULL is false."""
-    d = blank_to_null(c).try_cast("decimal(38,6)")
-    return F.coalesce(d == 1, F.lit(False))
-
-
-# Date layouts the monthly feeds use: ISO dates, and US dates with or
-# without a 12-hour clock time after them.
-DATE_PATTERNS = (
-    "yyyy-MM-dd",
-    "yyyy-MM-dd h:mm:ss a",
-    "M/d/yyyy",
-    "M/d/yyyy h:mm:ss a",
-)
-
-
-def parse_date(c: Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
-    """First pattern that parses; impossible or unknown dates are NULL."""
-    s = blank_to_null(c)
-    return F.coalesce(*[F.try_to_date(s, p) for p in patterns])
+# Date layouts the monthly feeds use: ISO dates and US dates, each optionally
+# followed by a 12-hour clock time.
+ISO_DATE = "yyyy-MM-dd"
+ISO_DATE_TIME = "yyyy-MM-dd h:mm:ss a"
+US_DATE = "M/d/yyyy"
+US_DATE_TIME = "M/d/yyyy h:mm:ss a"
 
 
 # Conversions of text that is already trimmed and blank-free (see
@@ -102,8 +58,8 @@ def parse_date_prepared(s: Column) -> Column:
     us = s.contains("/")
     timed = s.contains(" ")
     return (
-        F.when(us & timed, F.try_to_date(s, "M/d/yyyy h:mm:ss a"))
-        .when(us, F.try_to_date(s, "M/d/yyyy"))
-        .when(timed, F.try_to_date(s, "yyyy-MM-dd h:mm:ss a"))
-        .otherwise(F.try_to_date(s, "yyyy-MM-dd"))
+        F.when(us & timed, F.try_to_date(s, US_DATE_TIME))
+        .when(us, F.try_to_date(s, US_DATE))
+        .when(timed, F.try_to_date(s, ISO_DATE_TIME))
+        .otherwise(F.try_to_date(s, ISO_DATE))
     )

@@ -35,10 +35,6 @@ def from_pass(row: DataFrame, report: str) -> DataFrame:
     return row.select(*[F.col(c).alias(c[len(prefix):]) for c in row.columns if c.startswith(prefix)])
 
 
-def count_nulls(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    return count_violations(df, {out: F.col(c).isNull() for out, c in columns.items()})
-
-
 def _nulls(columns: dict[str, str]) -> dict[str, Column]:
     return {out: F.count_if(F.col(c).isNull()) for out, c in columns.items()}
 
