@@ -95,8 +95,8 @@ def load_star_schema(spark: SparkSession, folder: str, warehouse: str | None = N
     """Build (or resume) the star tables from the raw tables in ``folder``."""
     shared_work_dir(spark)
     wh = Warehouse(spark, warehouse or star_warehouse(spark, folder))
-    inputs = "".join(
-        input_fingerprint(spark, table_path(folder, t)) for t in ("reporting_lines", "airport_codes", "tail_registry", "travelers")
+    inputs = input_fingerprint(
+        spark, [table_path(folder, t) for t in ("reporting_lines", "airport_codes", "tail_registry", "travelers")]
     )
     fingerprint = hashlib.sha256((inputs + code_digest()).encode()).hexdigest()
     fns = _stage_fns(spark, folder, wh)

@@ -105,15 +105,17 @@ def materialize(
     writer.parquet(path)
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of the file listing (name, size, modification time) under ``path``.
+def input_fingerprint(spark: SparkSession, path: str | list[str]) -> str:
+    """Digest of the file listing (name, size, modification time) under ``path``
+    (one path or several, listed in one job).
 
     Only file metadata is read: the ``content`` column of the binary-file
     source is never selected, so no data is loaded.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     listing = (
         spark.read.format("binaryFile")
-        .load(path)
+        .load(paths)
         .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
         .orderBy("path")
         .collect()
