@@ -218,3 +218,27 @@ def test_load_draw_mean_matches_its_expectation(spark):
         for r in mix
     ) / n
     assert abs(got - expected) < 0.01
+
+
+def test_dense_ids_spread_a_hot_date_over_partitions(spark):
+    # A third of the rows share one date; the range sort must still balance tasks.
+    n = 30000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(dt.date(2024, 7, 4)))
+        .otherwise(F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 365).cast("int")))
+        .alias("d"),
+        (F.col("id") * 7919 % 100003).alias("k"),
+    )
+    # Small test data would be merged into one partition by adaptive
+    # execution; switch that off so the range split itself is measured.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = assign_dense_ids(df, sort_order(["d", "k"]), "id")
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        spark.conf.set(key, before)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(sizes) == n
+    assert len(sizes) > 1 and max(sizes) < 2.0 * n / parts
