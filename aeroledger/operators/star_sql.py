@@ -386,3 +386,14 @@ STAR_REFERENTIAL_CHECKS_SQL = (
     "SELECT 'origin' AS relation, count(*) AS orphan_rows, count(DISTINCT k) AS orphan_values FROM o UNION ALL "
     "SELECT 'dest', count(*), count(DISTINCT k) FROM d UNION ALL SELECT 'tail_number', count(*), count(DISTINCT k) FROM t"
 )
+# Files load one at a time in name order; a file's ids follow all ids of the
+# files before it, ranked inside the file like the full load.
+LOAD_STAR_FLIGHTS_INCREMENTAL_SQL = (
+    f"WITH {PARSED_CTE}, good AS (SELECT * FROM parsed WHERE problem IS NULL), "
+    "per_file AS (SELECT file_name, count(*) AS n FROM good GROUP BY file_name), "
+    "offsets AS (SELECT file_name, coalesce(sum(n) OVER (ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) "
+    "AS off FROM per_file) "
+    f"SELECT CAST(o.off + row_number() OVER (PARTITION BY g.file_name ORDER BY {_ORDER}) AS BIGINT) AS flight_id, "
+    + ", ".join(f"g.{c}" for c in _NAMES)
+    + " FROM good g JOIN offsets o ON g.file_name = o.file_name"
+)
