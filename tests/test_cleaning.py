@@ -10,7 +10,7 @@ from aeroledger.schemas import ONTIME_COLUMNS, ONTIME_RAW_SCHEMA
 
 
 def raw_rows(spark, rows):
-    """Raw text rows; unspecified fields are NULL."""
+    """Raw text rows, made up for the tests; unspecified fields are NULL."""
     names = [r for r, _ in ONTIME_COLUMNS] + ["source_file"]
     data = [tuple(r.get(n) for n in names) for r in rows]
     return spark.createDataFrame(data, ONTIME_RAW_SCHEMA)

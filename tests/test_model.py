@@ -42,6 +42,7 @@ def test_key_violations_compare_nulls_as_equal(spark):
 
 
 def _flight_rows(spark, rows):
+    """Flight rows made up for the tests."""
     schema = (
         "flight_id bigint, flight_date date, carrier_code string, origin_airport string, destination_airport string, "
         "cancelled boolean, diverted boolean"

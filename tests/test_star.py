@@ -20,6 +20,7 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "file_name string, line_number int, line string")
 
 
+# Feed lines below are made up for the tests.
 HEADER_A = "FlightDate,Reporting_Airline,Flight_Number_Reporting_Airline,Origin,OriginCityName,Dest,Distance,Cancelled,ArrDelayMinutes"
 HEADER_B = " dest,ARRDELAYMINUTES,distance,ORIGIN,cancelled,flightdate,reporting_airline,flight_number_reporting_airline"
 
