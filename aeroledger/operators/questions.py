@@ -38,10 +38,12 @@ def _booked_totals() -> list[Column]:
 
 
 def revenue_by_route(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Booked revenue and bookings per directional route."""
     return booked_flights(bookings, flights).groupBy("origin", "dest").agg(*_booked_totals())
 
 
 def ticket_price_by_route(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Bookings and mean booked ticket price per directional route."""
     return booked_flights(bookings, flights).groupBy("origin", "dest").agg(
         F.sum("__bookings").cast("bigint").alias("bookings"),
         M.ratio(F.sum("__revenue"), F.sum("__bookings"), out=M.MEAN).alias("average_ticket_price"),
@@ -49,6 +51,7 @@ def ticket_price_by_route(bookings: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def revenue_by_month(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Booked revenue and bookings per flight year and month (the flight's date, not the booking's)."""
     b = booked_flights(bookings, flights)
     return b.groupBy(F.year("flight_date").alias("flight_year"), F.month("flight_date").alias("flight_month")).agg(
         *_booked_totals()
@@ -56,12 +59,14 @@ def revenue_by_month(bookings: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def revenue_by_airport(bookings: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Booked revenue and bookings per origin airport, with the airport's name when it is known."""
     per_origin = booked_flights(bookings, flights).groupBy("origin").agg(*_booked_totals())
     names = airports.select(F.col("airport_code").alias("origin"), "airport_name")
     return per_origin.join(names, "origin", "left").select("origin", "airport_name", "total_revenue", "bookings")
 
 
 def delay_by_airport(flights: DataFrame) -> DataFrame:
+    """Per origin: flights, flights reporting a departure delay and their mean (clamped) delay."""
     return flights.groupBy("origin").agg(
         M.count_rows().alias("flights"),
         F.count("dep_delay_minutes").alias("delay_reports"),
@@ -70,6 +75,7 @@ def delay_by_airport(flights: DataFrame) -> DataFrame:
 
 
 def delay_by_airline(flights: DataFrame) -> DataFrame:
+    """Per reporting airline: flights, flights reporting an arrival delay and their mean delay."""
     return flights.groupBy("reporting_airline").agg(
         M.count_rows().alias("flights"),
         F.count("arr_delay_minutes").alias("delay_reports"),
@@ -117,6 +123,7 @@ def monthly_ops_trend(flights: DataFrame) -> DataFrame:
 
 
 def cancellation_hotspots(flights: DataFrame) -> DataFrame:
+    """Per origin: flights, cancellations, cancellation rate and cancellations per reason code A-D."""
     c = F.col("cancelled")
     code = F.col("cancellation_code")
     return flights.groupBy("origin").agg(
@@ -128,6 +135,7 @@ def cancellation_hotspots(flights: DataFrame) -> DataFrame:
 
 
 def aircraft_utilization(flights: DataFrame) -> DataFrame:
+    """Per tail: flights, active days, air hours and air hours per active day."""
     t = flights.filter(F.col("tail_number").isNotNull())
     return (
         t.groupBy("tail_number")
@@ -149,6 +157,7 @@ def aircraft_utilization(flights: DataFrame) -> DataFrame:
 
 
 def flights_per_aircraft(flights: DataFrame) -> DataFrame:
+    """Per tail: flights and completed (neither cancelled nor diverted) flights."""
     return (
         flights.filter(F.col("tail_number").isNotNull())
         .groupBy("tail_number")
@@ -183,6 +192,7 @@ def profit_by_aircraft_type(bookings: DataFrame, flights: DataFrame, aircraft: D
 
 
 def customer_lifetime_value(customers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Every customer, booked or not: bookings, spend and first and last booking date."""
     per_customer = bookings.groupBy("customer_id").agg(
         M.count_rows().alias("__n"),
         F.sum("ticket_price").alias("__spend"),
@@ -200,6 +210,7 @@ def customer_lifetime_value(customers: DataFrame, bookings: DataFrame) -> DataFr
 
 
 def repeat_customers(bookings: DataFrame) -> DataFrame:
+    """Customers whose bookings cover at least two distinct flights, with their bookings and spend."""
     return (
         bookings.groupBy("customer_id")
         .agg(
@@ -212,6 +223,7 @@ def repeat_customers(bookings: DataFrame) -> DataFrame:
 
 
 def loyalty_tier_spending(customers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per loyalty tier, all four listed: customers, their total spend and spend per customer."""
     spend = bookings.groupBy("customer_id").agg(F.sum("ticket_price").alias("__s"))
     per_tier = (
         customers.select("customer_id", "loyalty_tier")
@@ -237,6 +249,7 @@ def loyalty_tier_spending(customers: DataFrame, bookings: DataFrame) -> DataFram
 
 
 def revenue_by_ticket_class(bookings: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per ticket class: bookings, revenue and share of all booked revenue."""
     g = bookings.groupBy("class_id").agg(M.count_rows().alias("bookings"), M.money_sum(F.col("ticket_price")).alias("total_revenue"))
     total = F.sum("total_revenue").over(Window.partitionBy())
     # At most three classes: the ticket class table is a fixed three-row seed.

@@ -52,6 +52,7 @@ def route_performance_summary(e: DataFrame, min_flights: int = 0) -> DataFrame:
 
 
 def most_profitable_routes(e: DataFrame, min_flights: int = 1000, k: int = 20) -> DataFrame:
+    """The ``k`` routes with the highest total profit among routes with at least ``min_flights`` flights."""
     return (
         route_performance_summary(e, min_flights)
         .orderBy(F.col("total_profit").desc_nulls_first(), F.col("route").asc_nulls_last())
@@ -60,6 +61,7 @@ def most_profitable_routes(e: DataFrame, min_flights: int = 1000, k: int = 20) -
 
 
 def least_profitable_routes(e: DataFrame, min_flights: int = 1000, k: int = 20) -> DataFrame:
+    """The ``k`` routes with the lowest total profit among routes with at least ``min_flights`` flights."""
     return (
         route_performance_summary(e, min_flights)
         .orderBy(F.col("total_profit").asc_nulls_last(), F.col("route").asc_nulls_last())
@@ -68,6 +70,7 @@ def least_profitable_routes(e: DataFrame, min_flights: int = 1000, k: int = 20)
 
 
 def carrier_performance(e: DataFrame) -> DataFrame:
+    """Per carrier: totals, margin, load factor, mean per-flight revenue per passenger and arrival delay, most profitable first."""
     m = {
         **M.core_measures(),
         "average_revenue_per_passenger": M.mean(F.col("revenue_per_passenger")),
@@ -89,6 +92,7 @@ def monthly_performance(e: DataFrame) -> DataFrame:
 
 
 def delay_financial_effect(e: DataFrame) -> DataFrame:
+    """Per arrival-delay band: flights, mean delay, mean cost and profit, revenue, profit and margin, in band order."""
     m = {
         "total_flights": M.count_rows(),
         "average_arrival_delay": M.mean(F.col("arrival_delay")),
@@ -103,6 +107,7 @@ def delay_financial_effect(e: DataFrame) -> DataFrame:
 
 
 def day_of_week_performance(e: DataFrame) -> DataFrame:
+    """Per weekday (Sunday = 0): totals, margin, load factor and arrival delay."""
     names = [n for n in CORE if n != "total_operating_cost"] + DELAY
     out = summarize(e, ["day_of_week_number", "day_of_week_name"], _pick(_route_measures(), names))
     return out.orderBy(F.col("day_of_week_number").asc_nulls_last())
@@ -148,6 +153,7 @@ def share_of_total(df: DataFrame, value: str, out_name: str) -> DataFrame:
 
 
 def fare_class_performance(s: DataFrame) -> DataFrame:
+    """Per fare class: passengers, revenue, weighted fare, load factor against whole-aircraft seats and revenue share."""
     out = share_of_total(summarize(s, ["fare_class"], _class_measures()), "total_revenue", "revenue_share_pct")
     return out.select(
         "fare_class",
@@ -166,6 +172,7 @@ def _rasm() -> Column:
 
 
 def route_revenue_efficiency(e: DataFrame, min_flights: int = 1000, k: int = 20) -> DataFrame:
+    """Busy routes ranked by revenue per available seat mile (rounded to 4 places), with load factor and margin."""
     m = {
         "total_flights": M.count_rows(),
         "total_revenue": M.money_sum(F.col("ticket_revenue")),
@@ -185,10 +192,12 @@ def route_revenue_efficiency(e: DataFrame, min_flights: int = 1000, k: int = 20)
 
 
 def vw_executive_summary(e: DataFrame) -> DataFrame:
+    """Dashboard view: network headline totals (one row)."""
     return executive_kpis(e)
 
 
 def vw_carrier_performance(e: DataFrame) -> DataFrame:
+    """Dashboard view: per-carrier totals with the passenger-weighted revenue per passenger."""
     m = {
         **M.core_measures(),
         "weighted_revenue_per_passenger": M.ratio(F.sum("ticket_revenue"), F.sum("passengers"), out=M.MEAN),
@@ -198,11 +207,13 @@ def vw_carrier_performance(e: DataFrame) -> DataFrame:
 
 
 def vw_monthly_performance(e: DataFrame) -> DataFrame:
+    """Dashboard view: per-month totals with the plain month name."""
     out = summarize(e, ["flight_month"], _route_measures())
     return out.select("flight_month", _month_name(F.col("flight_month")).alias("month_name"), *CORE, *DELAY)
 
 
 def vw_route_performance(e: DataFrame) -> DataFrame:
+    """Dashboard view: every commercial route with volumes, money, margin, load factor, RASM, distance and delays."""
     core = M.core_measures()
     m = {
         **_pick(core, ["total_flights", "total_passengers"]),
@@ -220,6 +231,7 @@ def vw_route_performance(e: DataFrame) -> DataFrame:
 
 
 def vw_delay_impact(e: DataFrame) -> DataFrame:
+    """Dashboard view: volumes, means and totals per arrival-delay band, with the band order."""
     core = M.core_measures()
     m = {
         "total_flights": M.count_rows(),
@@ -234,6 +246,7 @@ def vw_delay_impact(e: DataFrame) -> DataFrame:
 
 
 def vw_fare_class_performance(s: DataFrame) -> DataFrame:
+    """Dashboard view: per fare class passengers, seats, revenue, weighted fare, load factor and shares."""
     out = summarize(s, ["fare_class"], _class_measures())
     out = share_of_total(out, "total_passengers", "passenger_share_pct")
     out = share_of_total(out, "total_revenue", "revenue_share_pct")
@@ -250,10 +263,12 @@ def vw_fare_class_performance(s: DataFrame) -> DataFrame:
 
 
 def vw_day_of_week_performance(e: DataFrame) -> DataFrame:
+    """Dashboard view: per-weekday totals, margin, load factor and arrival delay."""
     return summarize(e, ["day_of_week_number", "day_of_week_name"], _route_measures())
 
 
 def vw_distance_band_performance(e: DataFrame) -> DataFrame:
+    """Dashboard view: volumes, money, margin and load factor per distance band."""
     core = M.core_measures()
     m = {
         "total_flights": M.count_rows(),
@@ -293,6 +308,7 @@ def publish_dashboard_views(economics: DataFrame, sales: DataFrame) -> DataFrame
 
 
 def highest_margin_routes(e: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` routes with the highest profit margin (no minimum volume; NULL margins last)."""
     return (
         vw_route_performance(e)
         .select(*ROUTE, "total_flights", "total_revenue", "total_profit", "profit_margin_pct")
@@ -302,6 +318,7 @@ def highest_margin_routes(e: DataFrame, k: int = 20) -> DataFrame:
 
 
 def cost_per_seat_by_carrier(e: DataFrame) -> DataFrame:
+    """Per carrier: modelled operating cost, seats offered and cost per seat."""
     return summarize(
         e,
         ["carrier_code"],
