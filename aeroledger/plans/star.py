@@ -23,20 +23,27 @@ from aeroledger.session import shared_work_dir
 from aeroledger.sources.reporting import parse_reporting_lines, quarantined_lines, star_id_order, usable_rows
 from aeroledger.sources.tables import VersionedTable, input_fingerprint, table_path
 
+# Ledger of the files an incremental target holds; each entry's folder holds
+# that file's rows with their final ids.
+LEDGER = "_loaded_files"
+
 STAR_STAGES = ("star_flights", "airports", "aircraft", "fleet_seats", "customers", "bookings")
 
 
-def write_star_flights(lines: DataFrame, folder: str) -> None:
+def write_star_flights(lines: DataFrame, folder: str, id_offset: int = 0) -> None:
     """Parse ``lines`` once into ``folder/parsed``, then write the star flights
-    (``folder/rows``, dense ids) and the quarantine (``folder/quarantine``)
-    from that parsed table. Parsing is the expensive step; writing it once
-    means the quarantine and the id sort never repeat it."""
+    (``folder/rows``, dense ids starting after ``id_offset``) and the
+    quarantine (``folder/quarantine``) from that parsed table. Parsing is the
+    expensive step; writing it once means the quarantine and the id sort
+    never repeat it."""
     spark = lines.sparkSession
     parse_reporting_lines(lines).write.mode("overwrite").parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
     quarantined_lines(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    flights = assign_dense_ids(usable_rows(parsed), star_id_order(), "flight_id").select(*STAR_FLIGHT_COLUMNS)
-    flights.write.mode("overwrite").parquet(f"{folder}/rows")
+    flights = assign_dense_ids(usable_rows(parsed), star_id_order(), "flight_id")
+    if id_offset:
+        flights = flights.withColumn("flight_id", (F.col("flight_id") + F.lit(id_offset)).cast("bigint"))
+    flights.select(*STAR_FLIGHT_COLUMNS).write.mode("overwrite").parquet(f"{folder}/rows")
 
 
 def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
@@ -124,7 +131,7 @@ def load_star_flights_incremental(
     file is below every id of a later one. ``max_files`` stops after that many
     batches, as an interrupted run would. Returns the loaded table.
     """
-    ledger_path = f"{target.rstrip('/')}/_ledger"
+    ledger_path = f"{target.rstrip('/')}/{LEDGER}"
     try:
         ledger = spark.read.parquet(ledger_path).collect()
     except AnalysisException:
@@ -140,12 +147,8 @@ def load_star_flights_incremental(
         if max_files is not None and batches >= max_files:
             break
         part = f"{target.rstrip('/')}/batches/{hashlib.sha256(name.encode()).hexdigest()[:16]}"
-        write_star_flights(lines.filter(F.col("file_name") == name), part)
-        local = spark.read.parquet(part + "/rows")
-        local.withColumn("flight_id", (F.col("flight_id") + F.lit(next_id - 1)).cast("bigint")).write.mode(
-            "overwrite"
-        ).parquet(part + "/numbered")
-        n = spark.read.parquet(part + "/numbered").count()
+        write_star_flights(lines.filter(F.col("file_name") == name), part, id_offset=next_id - 1)
+        n = spark.read.parquet(part + "/rows").count()
         spark.createDataFrame([(name, part, next_id, n)], "file_name string, path string, first_id long, rows long").write.mode(
             "append"
         ).parquet(ledger_path)
@@ -156,8 +159,8 @@ def load_star_flights_incremental(
 
 def read_incremental(spark: SparkSession, target: str) -> DataFrame:
     """Rows of every file recorded in the ledger (partial batches are ignored)."""
-    ledger = spark.read.parquet(f"{target.rstrip('/')}/_ledger").collect()
-    paths = [r["path"] + "/numbered" for r in ledger]
+    ledger = spark.read.parquet(f"{target.rstrip('/')}/{LEDGER}").collect()
+    paths = [r["path"] + "/rows" for r in ledger]
     if not paths:
         schema = ", ".join(["flight_id bigint"] + [f"{d} {'boolean' if k == 'flag' else k}" for _, d, k in STAR_FIELDS])
         return spark.createDataFrame([], schema)
