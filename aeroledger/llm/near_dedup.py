@@ -7,8 +7,9 @@ band of coordinates become candidates, and only full sets decide on a link.
 
 Copies with equal sets are one class from the start, so they are never paired.
 In a bucket each class is first compared with the bucket's smallest id, which
-joins most of them. Only pairs in one bucket whose components still differ after
-that are compared as well, so no link that could join two components is missed.
+joins most of them. Candidates that hang together through buckets but are still
+in different components after that are compared in blocks, so no link that could
+join two components is missed.
 
 Rows without an id are left out. Where an id repeats, each row has a result of
 its own, and a link of one of them counts for the id. A null or empty text has no
@@ -32,6 +33,7 @@ from aeroledger.llm.storage import broadcast_if_small, stored
 from aeroledger.llm.words import hash_words, lower_ascii
 
 CIRCLE = 1 << 17
+BLOCK = 1000  # documents of a cluster that one task compares with as many others
 
 
 @dataclass(frozen=True)
@@ -129,6 +131,46 @@ def linked(pairs: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
+def links_across(placed: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Links (a, b) between different components of one cluster, from rows (id, cluster, component).
+
+    Documents outside a cluster's largest component seek links among all of its
+    documents. Both sides are dealt into blocks, and one task compares two blocks.
+    """
+    clusters = placed.groupBy("cluster").agg(
+        F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    )
+    clusters = clusters.where("low < high").drop("low", "high")
+    open_ones = stored(placed.join(clusters, "cluster"))
+    wanted = stored(open_ones.select(F.col("id").alias("doc_id")))
+    sets = shingle_sets(docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"), rule.words)
+    rows = stored(open_ones.join(sets, "id").withColumn("own", F.pmod(F.hash("id"), "blocks")))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    kept = ["cluster", "id", "component", "shingles"]
+    seekers = rows.where("component != main").select(*kept, F.lit(True).alias("seeks"), F.col("own").alias("row"), every.alias("column"))
+    others = rows.select(*kept, F.lit(False).alias("seeks"), F.col("own").alias("column"), every.alias("row"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        seeks = block.column("seeks").to_numpy()
+        sought = block.filter(pa.array(~seeks))
+        ids, component = sought.column("id").to_numpy(), sought.column("component").to_numpy()
+        sizes = np.array([len(x) for x in sought.column("shingles")], np.int64)
+        found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        if len(ids):
+            known, which = np.unique(np.concatenate([x.values.to_numpy() for x in sought.column("shingles")]), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            for row in block.filter(pa.array(seeks)).select(["id", "component", "shingles"]).to_batches():
+                for i, own, hashes in zip(row.column("id").to_pylist(), row.column("component").to_pylist(), row.column("shingles")):
+                    held = np.isin(known, hashes.values.to_numpy())
+                    both = np.add.reduceat(held[which].astype(np.int32), starts)
+                    near = (100 * both >= rule.percent * (sizes + len(hashes) - both)) & (component != own)
+                    found.append((np.full(near.sum(), i), ids[near]))
+        return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+
+    return seekers.unionByName(others).groupBy("cluster", "row", "column").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links lead to) of every document."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
@@ -148,18 +190,11 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), do
     links = stored(linked(first, docs, rule))
     joined = components(links)
 
-    # Buckets that still hold several components: compare those outside the largest with all the others.
-    now = F.coalesce("component", "id").alias("component")
-    placed = stored(members.select("bucket", "id", "size").join(joined, "id", "left").select("bucket", "id", "size", now))
-    main = placed.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(main.where("low < high").select("bucket", "main"), "bucket")
-    apart = placed.where("component != main").select("bucket", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("from"))
-    others = placed.select("bucket", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("to"), "main")
-    new = (F.col("to") == F.col("main")) | (F.col("a") < F.col("b"))
-    rest = apart.join(others, "bucket").where((F.col("from") != F.col("to")) & new & close("size_a", "size_b"))
-    rest = stored(rest.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct().join(first, ["a", "b"], "left_anti"))
-    more = linked(rest.select("a", "b"), docs, rule)
-    joined = components(stored(links.select("a", "b").unionByName(more)))
+    # Candidates that hang together through buckets but not yet through links.
+    together = components(members.select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()).withColumnRenamed("component", "cluster")
+    placed = stored(together.join(joined, "id", "left").select("id", "cluster", F.coalesce("component", "id").alias("component")))
+    more = links_across(placed, docs, rule)
+    joined = components(stored(links.unionByName(more)))
 
     group = F.coalesce("component", "id")
     classes = classes.join(joined, "id", "left").withColumn("component_id", group)
