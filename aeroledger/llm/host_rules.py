@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.llm.storage import broadcast_if_small, stored
-from aeroledger.llm.text_columns import BLANKS, let
+from aeroledger.llm.text_columns import BLANK_CHARACTERS, blank_words, count_characters, let
 
 HOST_LIMIT = 0.8
 
@@ -40,13 +40,13 @@ def repeated_words(words: Column) -> Column:
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (columns of these names are replaced)."""
     body = F.coalesce(text, F.lit(""))
-    words = F.array_remove(F.split(body, BLANKS + "+"), "")
-    lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, " \t\n\x0b\f\r", "")) > 0)
+    words = blank_words(body)
+    lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, BLANK_CHARACTERS, "")) > 0)
     return docs.withColumns(
         {
             "n_words": F.size(words).cast("long"),
-            "word_chars": (F.length(body) - F.regexp_count(body, F.lit(BLANKS))).cast("long"),
-            "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
+            "word_chars": F.length(F.translate(body, BLANK_CHARACTERS, "")).cast("long"),
+            "n_symbols": count_characters(body, "#*$%&|<>"),
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": repeated_words(words),
         }

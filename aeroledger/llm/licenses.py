@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.llm.storage import broadcast_if_small, stored
-from aeroledger.llm.text_columns import TERM_ANY_CASE, count_terms, terms
+from aeroledger.llm.text_columns import NO_TERM_ANY_CASE, TERM_ANY_CASE, count_terms, terms
 
 # Phrases that settle a label wherever they stand.
 PHRASES = {
@@ -44,8 +44,7 @@ CONTAINED = 0.95
 
 
 def phrase_pattern(phrase: str) -> str:
-    gap = TERM_ANY_CASE.replace("[^", "[") + "+"
-    return f"(?i)(?<!{TERM_ANY_CASE}){gap.join(phrase.split())}(?!{TERM_ANY_CASE})"
+    return f"(?i)(?<!{TERM_ANY_CASE}){NO_TERM_ANY_CASE.join(phrase.split())}(?!{TERM_ANY_CASE})"
 
 
 def with_phrases(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from aeroledger.llm.host_rules import judge_documents
 from aeroledger.llm.licenses import license_labels
 from aeroledger.llm.near_dedup import NearDuplicates, near_duplicates
 from aeroledger.llm.repeats import without_repeats
-from aeroledger.llm.text_columns import BLANKS
+from aeroledger.llm.text_columns import blank_words
 from aeroledger.llm.token_store import library_tokens, read_tokens, write_tokens
 from aeroledger.llm.url_filter import judge_urls
 from aeroledger.session import shared_work_dir
@@ -88,7 +88,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of 50 words and more that earlier ones hold."""
     found = without_repeats(table(spark, folder, "documents"))
-    words = F.array_join(F.array_remove(F.split("text", BLANKS + "+"), ""), " ")
+    words = F.array_join(blank_words(F.col("text")), " ")
     return found.select("doc_id", "n_words", "n_removed", text_digest(words).alias("kept_sha256"))
 
 

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 # Letters and digits once A to Z are in lower case, and everything beyond ASCII.
 NO_TERM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same in texts that may still have A to Z.
 TERM_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-BLANKS = r"[\x20\x09-\x0D]"
+NO_TERM_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BLANKS = r"[\x20\x09-\x0D]+"
+BLANK_CHARACTERS = " \t\n\x0b\f\r"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -25,7 +28,16 @@ def terms(text: Column) -> Column:
 
 
 def count_terms(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(TERM_ANY_CASE + "+")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), NO_TERM_ANY_CASE), "")).cast("long")
+
+
+def blank_words(text: Column) -> Column:
+    """The words between white space, unchanged."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
+
+
+def count_characters(text: Column, characters: str) -> Column:
+    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
 
 
 def let(value: Column, body) -> Column:
