@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger.llm.storage import broadcast_if_small, stored
@@ -69,10 +69,16 @@ def with_phrases(docs: DataFrame) -> DataFrame:
     )
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A small table from values in the plan itself."""
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def notice_matches(docs: DataFrame, notices: list[tuple[str, str]], contained: float) -> DataFrame:
     """doc_id, line, label and containment of every line that matches a notice."""
     spark = docs.sparkSession
-    notice = spark.createDataFrame(notices, "label string, notice string").select("label", F.array_distinct(terms(F.col("notice"))).alias("words"))
+    notice = literal_rows(spark, notices, ["label", "notice"]).select("label", F.array_distinct(terms(F.col("notice"))).alias("words"))
     rows = notice.collect()  # as many as there are notices
     vocabulary = sorted({w for r in rows for w in r["words"]})
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
@@ -84,11 +90,11 @@ def notice_matches(docs: DataFrame, notices: list[tuple[str, str]], contained: f
     place = {w: i for i, w in enumerate(order)}
 
     index = []
-    for k, r in enumerate(rows):
+    for r in rows:
         own = sorted(r["words"], key=place.__getitem__)
         need = math.ceil(contained * len(own) - 1e-9)
-        index += [(w, k, r["label"], own, i, need) for i, w in enumerate(own[: len(own) - need + 1])]
-    prefixes = spark.createDataFrame(index, "word string, notice int, label string, notice_words array<string>, notice_place int, need int")
+        index += [(w, r["label"], own, i, need) for i, w in enumerate(own[: len(own) - need + 1])]
+    prefixes = literal_rows(spark, index, ["word", "label", "notice_words", "notice_place", "need"])
 
     first_words = F.array(*map(F.lit, sorted({row[0] for row in index})))
     ordered = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))  # rarest first

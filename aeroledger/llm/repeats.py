@@ -91,12 +91,13 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     filed = stored(docs.mapInArrow(files, "file long, doc_id long, start int, length int"))
     shared = filed.groupBy("file").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    runs = filed.join(shared.select("file"), "file", "left_semi")
+    runs = filed.join(broadcast_if_small(stored(shared.select("file"))), "file", "left_semi")
     runs = stored(runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("runs")))
     hashed = docs.join(broadcast_if_small(runs, 200_000), "doc_id").select("doc_id", "text", "runs")
     hashed = stored(hashed.mapInArrow(windows, "window long, doc_id long, start int"))
     seen = hashed.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    later = hashed.join(seen.select("window", "low"), "window").where("doc_id > low")
+    # As a table of its own, the counts don't tie the join to their partitions, so Spark can split frequent windows.
+    later = hashed.join(broadcast_if_small(stored(seen.select("window", "low"))), "window").where("doc_id > low")
     return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
