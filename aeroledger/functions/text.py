@@ -40,12 +40,12 @@ US_DATE_TIME = "M/d/yyyy h:mm:ss a"
 
 
 def whole_int_prepared(s: Column, kind: str = "int") -> Column:
-    d = s.try_cast("decimal(38,6)")
+    d = s.try_cast("decimal(38,18)")
     return F.coalesce(s.try_cast(kind), F.when(d == F.floor(d), d.try_cast(kind)))
 
 
 def nonzero_flag_prepared(s: Column) -> Column:
-    return F.coalesce(F.abs(s.try_cast("decimal(38,6)")) >= 1, F.lit(False))
+    return F.coalesce(F.abs(s.try_cast("decimal(38,18)")) >= 1, F.lit(False))
 
 
 def parse_date_prepared(s: Column) -> Column:

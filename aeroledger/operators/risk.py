@@ -24,15 +24,10 @@ from pyspark.sql import functions as F
 
 from aeroledger.operators.fares import DEFAULT_MODEL
 
-FEATURES = [
-    "carrier_code",
-    "origin_airport",
-    "destination_airport",
-    "departure_hour",
-    "flight_month",
-    "day_of_week_number",
-    "distance",
-]
+CATEGORIES = ["carrier_code", "origin_airport", "destination_airport"]
+NUMBERS = ["peak_season", "distance_k", "distance_missing"]
+# What the model sees of a flight; hour and dow are the departure hour and the weekday.
+FEATURES = [*CATEGORIES, "hour", "dow", *NUMBERS]
 
 
 @dataclass(frozen=True)
@@ -71,7 +66,7 @@ def _prepared(df: DataFrame) -> DataFrame:
 
 
 def _pipeline(window: RiskWindow) -> Pipeline:
-    cats = ["carrier_code", "origin_airport", "destination_airport"]
+    cats = CATEGORIES
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in cats] + ["hour", "dow"],
@@ -79,22 +74,27 @@ def _pipeline(window: RiskWindow) -> Pipeline:
         handleInvalid="keep",
     )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in cats] + ["hour_oh", "dow_oh", "peak_season", "distance_k", "distance_missing"],
+        inputCols=[f"{c}_oh" for c in cats] + ["hour_oh", "dow_oh", *NUMBERS],
         outputCol="features",
     )
     lr = LogisticRegression(maxIter=window.max_iter, regParam=window.reg_param, elasticNetParam=0.0)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
+def _in_years(flights: DataFrame, start, end) -> DataFrame:
+    """Only the years of a window, which lets Spark skip the other years' folders."""
+    return flights.where(F.col("flight_year").between(F.year(F.lit(start).cast("date")), F.year(F.lit(end).cast("date"))))
+
+
 def train_delay_model(flights: DataFrame, window: RiskWindow = RiskWindow()) -> PipelineModel:
-    rows = _prepared(eligible_flights(flights)).filter(
+    rows = _prepared(eligible_flights(_in_years(flights, window.train_start, window.train_end))).filter(
         (F.col("flight_date") >= F.lit(window.train_start)) & (F.col("flight_date") <= F.lit(window.train_end))
     )
     return _pipeline(window).fit(rows)
 
 
 def score_delay_risk(model: PipelineModel, flights: DataFrame, window: RiskWindow = RiskWindow()) -> DataFrame:
-    rows = _prepared(eligible_flights(flights)).filter(
+    rows = _prepared(eligible_flights(_in_years(flights, window.score_start, window.score_end))).filter(
         (F.col("flight_date") >= F.lit(window.score_start)) & (F.col("flight_date") <= F.lit(window.score_end))
     )
     return model.transform(rows).select(

@@ -98,6 +98,10 @@ class Warehouse:
             f"{self.root}/_stages/{stage}"
         )
 
+    def unmark(self, stage: str) -> None:
+        """Take back a stage's marker before its table is replaced, so a stopped rebuild never passes for a finished one."""
+        self.mark(stage, "being built")
+
     def save_report(self, name: str, df: DataFrame) -> None:
         df.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_reports/{name}")
 
@@ -208,6 +212,8 @@ def refresh_flight_analytics(
     done = wh.markers()
     for stage in STAGES:
         if upstream_rebuilt or done.get(stage) != fingerprint:
+            if stage in done:
+                wh.unmark(stage)
             builders[stage]()
             if settings.validate:
                 _validate(stage, wh)

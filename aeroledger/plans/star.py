@@ -109,7 +109,10 @@ def load_star_schema(spark: SparkSession, folder: str, warehouse: str | None = N
     fns = _stage_fns(spark, folder, wh)
     rebuilt = False
     for stage in STAR_STAGES:
-        if rebuilt or wh.marker(stage) != fingerprint:
+        marker = wh.marker(stage)
+        if rebuilt or marker != fingerprint:
+            if marker is not None:
+                wh.unmark(stage)
             fns[stage]()
             wh.mark(stage, fingerprint)
             rebuilt = True

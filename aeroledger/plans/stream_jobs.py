@@ -19,15 +19,18 @@ def _root(spark: SparkSession, folder: str, job: str) -> str:
     return f"{shared_work_dir(spark)}/aeroledger/stream-{job}-{key}"
 
 
+def _feed(folder: str) -> str:
+    """The on-time files: single ones, or folders of part files."""
+    return f"{folder}/ontime_rows*.parquet"
+
+
 def stream_clean_ontime(spark: SparkSession, folder: str) -> DataFrame:
     root = _root(spark, folder, "staging")
-    ST.stream_clean_ontime(
-        spark, folder, f"{root}/flights_staging", f"{root}/_checkpoint", files="ontime_rows*.parquet"
-    )
+    ST.stream_clean_ontime(spark, _feed(folder), f"{root}/flights_staging", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/flights_staging")
 
 
 def stream_daily_airport_delays(spark: SparkSession, folder: str) -> DataFrame:
     root = _root(spark, folder, "daily")
-    ST.stream_daily_airport_delays(spark, folder, f"{root}/daily", f"{root}/_checkpoint", files="ontime_rows*.parquet")
+    ST.stream_daily_airport_delays(spark, _feed(folder), f"{root}/daily", f"{root}/_checkpoint")
     return ST.daily_airport_delays(ST.VersionedTable(spark, f"{root}/daily").read())

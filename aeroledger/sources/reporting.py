@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from aeroledger import schemas as S
 
-# One CSV field after its leading comma: a double-quoted run, or anything up
-# to the next comma. The line gets a comma in front, so every match is
-# non-empty and an empty first field is still found.
-CSV_FIELD = r',("[^"]*"|[^,]*)'
+# One CSV field after its leading comma: text and double-quoted runs up to the
+# next comma outside quotes. A quote that is never closed is plain text. The
+# line gets a comma in front, so an empty first field is still found.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 
 def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line in order, with surrounding double quotes removed."""
+    """Fields of one CSV line in order, without the quotes around them; doubled ones inside become one."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
-    return F.transform(fields, lambda f: F.regexp_replace(f, r'^"|"$', ""))
+    bare = F.transform(fields, lambda f: F.regexp_replace(f, r'^\s*"|"\s*$', ""))
+    return F.when(line.contains('""'), F.transform(bare, lambda f: F.replace(f, F.lit('""'), F.lit('"')))).otherwise(bare)
 
 
 def _header_fields(line: Column) -> Column:
@@ -73,7 +74,7 @@ def header_drift_report(lines: DataFrame) -> DataFrame:
 
 def header_positions(lines: DataFrame) -> DataFrame:
     """Per file, the 1-based position of each mapped field in its header (0 when absent)."""
-    names = F.transform(F.split(F.col("line"), ","), lambda h: F.lower(F.regexp_replace(h, r'^\s+|\s+$|"', "")))
+    names = F.transform(split_csv_line(F.col("line")), lambda h: F.lower(F.regexp_replace(h, r"^\s+|\s+$", "")))
     hdr = lines.filter(F.col("line_number") == 1).select("file_name", names.alias("__names"))
     return hdr.select(
         "file_name",
@@ -87,17 +88,18 @@ def _typed(raw: Column, kind: str) -> Column:
     if kind == "string":
         return raw
     if kind == "flag":
-        return F.coalesce(raw.try_cast("decimal(12,2)") == 1, F.lit(False))
+        return F.coalesce(raw.try_cast("decimal(38,18)") == 1, F.lit(False))
     return raw.try_cast(kind)
 
 
 def _convertible(raw: Column, kind: str) -> Column:
     if kind == "string":
         return F.lit(True)
-    probe = raw.try_cast("decimal(12,2)") if kind == "flag" else _typed(raw, kind)
+    probe = raw.try_cast("decimal(38,18)") if kind == "flag" else _typed(raw, kind)
     return raw.isNull() | probe.isNotNull()
 
 
+MAX_BROADCAST_FILES = 100_000
 REQUIRED = ("flight_date", "reporting_airline", "origin", "dest")
 
 
@@ -107,9 +109,13 @@ def parse_reporting_lines(lines: DataFrame) -> DataFrame:
     ``__problem`` is NULL for a usable row, else names the first failing field.
     """
     data = lines.filter(F.col("line_number") > 1)
-    # One header row per file; Spark broadcasts it when small and shuffles otherwise.
+    # One header row per file. A few files may hold all lines, so they aren't shuffled by name
+    # while the headers are few. Lines of a file without a header find no field and are quarantined.
+    headers = header_positions(lines)
+    if headers.count() <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     pos_cols = [f"__p_{d}" for _, d, _ in S.STAR_FIELDS]
-    joined = data.join(header_positions(lines), "file_name").select(
+    joined = data.join(headers, "file_name", "left").select(
         "file_name", "line_number", split_csv_line(F.col("line")).alias("__fields"), *pos_cols
     )
     fields = F.col("__fields")

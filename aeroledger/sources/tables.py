@@ -103,6 +103,11 @@ def materialize(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by:
+        try:
+            df.sparkSession.read.parquet(path)
+        except AnalysisException:  # no rows made no partition, so nothing holds the columns yet
+            df.limit(0).write.mode("overwrite").parquet(path)
 
 
 def input_fingerprint(spark: SparkSession, path: str | list[str]) -> str:

@@ -25,7 +25,7 @@ from aeroledger.sources.tables import VersionedTable
 
 
 def read_ontime_stream(spark: SparkSession, source: str, files: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """On-time rows arriving as Parquet files in the folder ``source``.
+    """On-time rows arriving as Parquet files in the folder ``source``, or in what a glob there matches.
 
     ``files`` is a glob on file names that selects the feed's files in a
     shared landing folder; one arriving file is one micro-batch by default.
@@ -34,6 +34,8 @@ def read_ontime_stream(spark: SparkSession, source: str, files: str = "*", files
         spark.readStream.schema(ONTIME_RAW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", files)
+        # A file may land long after its date; by default Spark skips those over a week older than the newest.
+        .option("maxFileAge", "36500d")
         .parquet(source)
     )
 
