@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroledger.operators import turnarounds as TA
 from aeroledger.operators import network as N
 from aeroledger.operators import quality as Q
 from aeroledger.operators import risk
@@ -226,3 +227,7 @@ def delay_risk_model(spark, folder):
     """Scores for November-December 2024; the model is saved in the warehouse."""
     path = f"{warehouse_for(spark, folder)}/models/delay_risk"
     return risk.delay_risk_model(flights(spark, folder), path)
+
+
+def inherited_aircraft_delay(spark, folder):
+    return TA.inherited_aircraft_delay(staging(spark, folder))
