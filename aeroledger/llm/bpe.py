@@ -168,7 +168,7 @@ class Vocabulary:
 class PieceCache:
     """Remembers the ids of up to ``limit`` pieces, as words come back again and again."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.encode_pieces, self.limit, self.known = encode_pieces, limit, {}
 
     def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
