@@ -231,7 +231,7 @@ class BytePairCodec:
         def encode(texts: pa.Array) -> pa.Array:
             words, out = shared.value, []
             if not hasattr(words, "cache"):
-                words.cache = PieceCache(words.encode_pieces)
+                words.cache = PieceCache(words.encode_pieces, 200_000)
             for first, last, _, _ in text_slices(texts):
                 rows = texts.slice(first, last - first).fill_null("").to_pylist()
                 ids, counts = encode_texts(rows, words.special, words.cache)

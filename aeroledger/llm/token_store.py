@@ -21,13 +21,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroledger.llm.arrays import binary_array, ragged, text_slices
 from aeroledger.llm.bpe import PieceCache, byte_letters, encode_texts
 
-LANES, STRIDE, BLOCK_TOKENS, FRAME_TOKENS = 256, 256, 1 << 18, 1 << 22
+LANES, STRIDE, BLOCK_TOKENS, FRAME_TOKENS = 256, 256, 1 << 18, 1 << 20
+Encoder = Callable[[pa.Array], Iterator[np.ndarray]]  # token ids of every text, one array each
 WORD, LOW = np.uint64(32), np.uint64(1 << 31)
 
 FRAME_SCHEMA = (
@@ -128,8 +129,8 @@ def decode_frame(symbols: np.ndarray, shares: np.ndarray, blocks: list[dict], co
     return symbols[out.reshape(-1)[:count]]
 
 
-def library_tokens(spark: SparkSession, path: str, end_id: int) -> Callable[[str], Column]:
-    """Column function: ids of a text by the tokenizers library, then end_id, as little-endian unsigned 32-bit integers.
+def library_tokens(spark: SparkSession, path: str, end_id: int) -> Encoder:
+    """An encoder that gives the tokenizers library's ids of each text, then end_id.
 
     The library's merging is called once for each distinct piece of text that a worker meets.
     """
@@ -140,8 +141,7 @@ def library_tokens(spark: SparkSession, path: str, end_id: int) -> Callable[[str
     shared = spark.sparkContext.broadcast((model.to_str(), special))
     state: dict = {}
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
         if not state:
             merges = Tokenizer.from_str(shared.value[0]).model
             letters = {byte: letter for letter, byte in byte_letters().items()}
@@ -153,28 +153,24 @@ def library_tokens(spark: SparkSession, path: str, end_id: int) -> Callable[[str
                 return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
 
             state["pieces"] = PieceCache(encode_pieces)
-        out = []
         for first, last, _, _ in text_slices(texts):
             rows = texts.slice(first, last - first).fill_null("").to_pylist()
             ids, counts = encode_texts(rows, shared.value[1], state["pieces"])
             ended = np.full(len(ids) + len(rows), end_id, "<u4")
             ended[ragged(np.cumsum(counts + 1) - counts - 1, counts)] = ids
-            data, ends = ended.tobytes(), 4 * np.cumsum(counts + 1)
-            out += [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-        return binary_array(out)
+            yield from np.split(ended, np.cumsum(counts + 1)[:-1])
 
     return encode
 
 
-def write_tokens(docs: DataFrame, encode: Callable[[str], Column], path: str) -> None:
-    """Write encode(text) of documents (doc_id, text) in ascending order of doc_id.
+def write_tokens(docs: DataFrame, encode: Encoder, path: str) -> None:
+    """Write the encoded texts of documents (doc_id, text) in ascending order of doc_id.
 
     Null ids come first, and rows of equal id in no set order. Texts are sorted
     before they are encoded, so only they are shuffled.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    tokens = ordered.select("doc_id", encode("text").alias("ids"))
     arrow = pa.schema(
         [("part", pa.int32()), ("frame", pa.int32()), ("tokens_before", pa.int64()), ("doc_ids", pa.list_(pa.int64()))]
         + [("lengths", pa.list_(pa.int64())), ("symbols", pa.list_(pa.int32())), ("shares", pa.list_(pa.int32()))]
@@ -198,9 +194,9 @@ def write_tokens(docs: DataFrame, encode: Callable[[str], Column], path: str) ->
 
         size = 0
         for batch in batches:
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 docs.append(doc)
-                held.append(np.frombuffer(ids.as_buffer(), "<u4") if ids.is_valid else np.zeros(0, np.uint32))
+                held.append(ids)
                 size += len(held[-1])
                 if size >= FRAME_TOKENS:
                     yield close()
@@ -208,7 +204,7 @@ def write_tokens(docs: DataFrame, encode: Callable[[str], Column], path: str) ->
         if docs:
             yield close()
 
-    tokens.mapInArrow(frames, FRAME_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(frames, FRAME_SCHEMA).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
