@@ -2,16 +2,4 @@
 
 from __future__ import annotations
 
-import hashlib
-from pathlib import Path
-
 __version__ = "0.1.0"
-
-
-def code_digest() -> str:
-    """Digest of the package's source, so stored stage outputs built by other
-    code are never mistaken for current ones."""
-    h = hashlib.sha256(__version__.encode())
-    for p in sorted(Path(__file__).parent.rglob("*.py")):
-        h.update(p.read_bytes())
-    return h.hexdigest()

@@ -105,8 +105,8 @@ def flight_economics(commercial: DataFrame, sales: DataFrame, model: CostModel =
     """One row per commercial flight that has sales rows.
 
     Sales are aggregated before the join, so the join sees one row per flight
-    on each side. When both inputs share a hash partitioning on
-    ``flight_id`` (as the refresh plan arranges), neither side is reshuffled.
+    on each side. Both are shuffled by ``flight_id``, unless they come
+    partitioned by it.
     """
     flights = commercial.select(*S.ECONOMICS_FLIGHT_COLUMNS)
     joined = flights.join(sales_summary(sales), "flight_id")

@@ -2,11 +2,12 @@
 fare sales -> economics -> dashboard views.
 
 Each stage writes its table under ``warehouse`` (replacing earlier output) and
-then records a small completion marker holding a fingerprint of the input
-files and of every model parameter. A later run skips each stage whose marker
-matches, so a run stopped at any point resumes at the first unfinished stage,
-and a rerun on unchanged input rebuilds nothing; new input or new parameters
-rebuild that stage and everything after it. Because draws depend only on
+then records a small completion marker holding a fingerprint of all that its
+rows depend on: the input files, and the version and the parameters of this
+stage and those before it. A later run skips each stage whose marker matches,
+so a run stopped at any point resumes at the first unfinished stage, and a
+rerun on unchanged input rebuilds nothing; a new parameter rebuilds the stage
+that uses it and everything after it. Because draws depend only on
 (seed, flight_id), a rebuilt stage reproduces the same rows.
 """
 
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from aeroledger import code_digest
 from aeroledger import schemas as S
 from aeroledger.operators import quality as Q
 from aeroledger.operators.commercial import DEFAULT_RULES, SubsetRules, commercial_subset
@@ -32,6 +32,8 @@ from aeroledger.session import shared_work_dir
 from aeroledger.sources.tables import input_fingerprint, materialize
 
 STAGES = ("flights_staging", "flights", "commercial_flights", "flight_fare_sales", "flight_economics")
+# Raise a stage's version when its code gives other rows, so that tables stored by older code are rebuilt.
+STAGE_VERSIONS = {"flights_staging": 1, "flights": 1, "commercial_flights": 1, "flight_fare_sales": 1, "flight_economics": 1}
 
 
 class ValidationError(RuntimeError):
@@ -46,11 +48,16 @@ class RefreshSettings:
     validate: bool = True
     extra: dict = field(default_factory=dict)
 
-    def digest(self) -> str:
-        # Validation is part of the fingerprint: a stage finished without its
-        # reports never stands in for one that has them.
-        parts = repr((self.fare_model, self.subset_rules, self.cost_model, self.validate)) + code_digest()
-        return hashlib.sha256(parts.encode()).hexdigest()
+    def fingerprints(self, inputs: str) -> dict[str, str]:
+        """What each stage's table must be marked with to count as current."""
+        own = {"commercial_flights": self.subset_rules, "flight_fare_sales": self.fare_model, "flight_economics": self.cost_model}
+        found, before = {}, inputs
+        for stage in STAGES:
+            # Validation is part of the fingerprint: a stage finished without its
+            # reports never stands in for one that has them.
+            parts = repr((before, stage, STAGE_VERSIONS[stage], own.get(stage), self.validate))
+            found[stage] = before = hashlib.sha256(parts.encode()).hexdigest()
+        return found
 
 
 class Warehouse:
@@ -64,7 +71,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # Tables written as part of a bigger folder, and tables kept in versions.
-    LOCATIONS = {"star_flights": "star_load/rows", "star_quarantine": "star_load/quarantine"}
+    LOCATIONS = {"star_lines": "star_load/parsed", "star_flights": "star_load/rows", "star_quarantine": "star_load/quarantine"}
     VERSIONED = ("airports", "aircraft")
 
     def read(self, table: str) -> DataFrame:
@@ -206,18 +213,18 @@ def refresh_flight_analytics(
     shared_work_dir(spark)  # the id assignment checkpoints there
     raw = spark.read.schema(ONTIME_RAW_SCHEMA).parquet(raw_path)
     wh = Warehouse(spark, warehouse)
-    fingerprint = hashlib.sha256((input_fingerprint(spark, raw_path) + settings.digest()).encode()).hexdigest()
+    fingerprints = settings.fingerprints(input_fingerprint(spark, raw_path))
     builders = _stage_builders(spark, raw, wh, settings)
     upstream_rebuilt = False
     done = wh.markers()
     for stage in STAGES:
-        if upstream_rebuilt or done.get(stage) != fingerprint:
+        if upstream_rebuilt or done.get(stage) != fingerprints[stage]:
             if stage in done:
                 wh.unmark(stage)
             builders[stage]()
             if settings.validate:
                 _validate(stage, wh)
-            wh.mark(stage, fingerprint)
+            wh.mark(stage, fingerprints[stage])
             upstream_rebuilt = True
         if stage == stop_after:
             return None

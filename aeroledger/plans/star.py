@@ -2,21 +2,23 @@
 unusable lines) -> airports, aircraft, customers -> bookings.
 
 Stages are written under one warehouse folder with the same resumable
-completion markers as the on-time refresh. ``load_star_flights_incremental``
+completion markers as the on-time refresh. Each depends only on the raw tables
+and stages that it reads, so a job builds no more than it needs. ``load_star_flights_incremental``
 appends one file per batch with exactly-once bookkeeping.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from aeroledger import code_digest
 from aeroledger.operators import star as ST
 from aeroledger.operators.keys import assign_dense_ids
+from aeroledger.operators.questions import star_referential_checks
 from aeroledger.plans.refresh import ValidationError, Warehouse
 from aeroledger.schemas import STAR_FIELDS, STAR_FLIGHT_COLUMNS
 from aeroledger.session import shared_work_dir
@@ -27,19 +29,32 @@ from aeroledger.sources.tables import VersionedTable, input_fingerprint, table_p
 # that file's rows with their final ids.
 LEDGER = "_loaded_files"
 
-STAR_STAGES = ("star_flights", "airports", "aircraft", "fleet_seats", "customers", "bookings")
+# Version of each stage, and the raw tables and stages that it reads. Raise the
+# version when its code gives other rows, so that tables stored by older code are rebuilt.
+STAR_STAGES = {
+    "star_lines": (1, ["reporting_lines"], []),
+    "airports": (1, ["airport_codes"], []),
+    "star_references": (1, ["tail_registry"], ["star_lines", "airports"]),
+    "star_flights": (1, [], ["star_lines"]),
+    "aircraft": (1, [], ["star_flights"]),
+    "fleet_seats": (1, ["tail_registry"], ["star_flights"]),
+    "customers": (1, ["travelers"], []),
+    "bookings": (1, [], ["star_flights", "fleet_seats", "customers"]),
+}
+
+
+def write_parsed_lines(lines: DataFrame, folder: str) -> None:
+    """Parse ``lines`` once into ``folder/parsed``, and write the quarantine
+    (``folder/quarantine``) from there. Parsing is the expensive step; no later
+    one repeats it."""
+    parse_reporting_lines(lines).write.mode("overwrite").parquet(f"{folder}/parsed")
+    parsed = lines.sparkSession.read.parquet(f"{folder}/parsed")
+    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
 
 
-def write_star_flights(lines: DataFrame, folder: str, id_offset: int = 0) -> None:
-    """Parse ``lines`` once into ``folder/parsed``, then write the star flights
-    (``folder/rows``, dense ids starting after ``id_offset``) and the
-    quarantine (``folder/quarantine``) from that parsed table. Parsing is the
-    expensive step; writing it once means the quarantine and the id sort
-    never repeat it."""
-    spark = lines.sparkSession
-    parse_reporting_lines(lines).write.mode("overwrite").parquet(f"{folder}/parsed")
+def write_star_flights(spark: SparkSession, folder: str, id_offset: int = 0) -> None:
+    """Write the usable ones of the parsed lines as ``folder/rows``, with dense ids starting after ``id_offset``."""
     parsed = spark.read.parquet(f"{folder}/parsed")
-    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
     flights = assign_dense_ids(usable_rows(parsed), star_id_order(), "flight_id")
     if id_offset:
         flights = flights.withColumn("flight_id", (F.col("flight_id") + F.lit(id_offset)).cast("bigint"))
@@ -47,8 +62,8 @@ def write_star_flights(lines: DataFrame, folder: str, id_offset: int = 0) -> Non
 
 
 def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
-    def star_flights():
-        write_star_flights(spark.read.parquet(table_path(folder, "reporting_lines")), wh.path("star_load"))
+    def star_lines():
+        write_parsed_lines(spark.read.parquet(table_path(folder, "reporting_lines")), wh.path("star_load"))
 
     def airports():
         # Insert-if-absent into the previous version: existing codes keep their rows.
@@ -56,6 +71,14 @@ def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
         table = VersionedTable(spark, wh.path("airports"))
         table.commit((table.latest_version() or 0) + 1, ST.load_airports(codes, existing=table.read()))
 
+    def star_references():
+        registry = spark.read.parquet(table_path(folder, "tail_registry"))
+        checks = star_referential_checks(usable_rows(wh.read("star_lines")), wh.read("airports"), registry)
+        checks.coalesce(1).write.mode("overwrite").parquet(wh.path("star_references"))
+
+    def star_flights():
+        write_star_flights(spark, wh.path("star_load"))
+
     def aircraft():
         # Only tails not in the previous version are added.
         table = VersionedTable(spark, wh.path("aircraft"))
@@ -75,7 +98,7 @@ def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
         ).parquet(wh.path("bookings"))
         check_bookings(wh)
 
-    return dict(zip(STAR_STAGES, (star_flights, airports, aircraft, fleet_seats, customers, bookings)))
+    return dict(zip(STAR_STAGES, (star_lines, airports, star_references, star_flights, aircraft, fleet_seats, customers, bookings)))
 
 
 def check_bookings(wh: Warehouse) -> None:
@@ -91,6 +114,13 @@ def check_bookings(wh: Warehouse) -> None:
         raise ValidationError("bookings reference flights or customers that do not exist")
 
 
+def check_references(wh: Warehouse, max_orphans: int) -> None:
+    """Stop the load if a foreign key of the parsed flights has more than ``max_orphans`` rows without a parent."""
+    lost = wh.read("star_references").where(F.col("orphan_rows") > max_orphans).collect()  # one row per foreign key at most
+    if lost:
+        raise ValidationError("flights without a parent row: " + ", ".join(f"{r['relation']} {r['orphan_rows']}" for r in lost))
+
+
 def star_warehouse(spark: SparkSession, folder: str) -> str:
     import os
 
@@ -98,26 +128,42 @@ def star_warehouse(spark: SparkSession, folder: str) -> str:
     return f"{shared_work_dir(spark)}/aeroledger/star-{key}"
 
 
-def load_star_schema(spark: SparkSession, folder: str, warehouse: str | None = None, stop_after: str | None = None) -> Warehouse:
-    """Build (or resume) the star tables from the raw tables in ``folder``."""
+def load_star_schema(
+    spark: SparkSession, folder: str, warehouse: str | None = None, only: str | None = None, max_orphans: int | None = None
+) -> Warehouse:
+    """Build, or resume, the star tables from the raw tables in ``folder``: all, or the stage ``only`` and what it reads.
+
+    The foreign keys of the parsed flights are reported before the flights are
+    loaded; with ``max_orphans`` a key with more orphan rows stops the load there.
+    """
     shared_work_dir(spark)
     wh = Warehouse(spark, warehouse or star_warehouse(spark, folder))
-    inputs = input_fingerprint(
-        spark, [table_path(folder, t) for t in ("reporting_lines", "airport_codes", "tail_registry", "travelers")]
-    )
-    fingerprint = hashlib.sha256((inputs + code_digest()).encode()).hexdigest()
     fns = _stage_fns(spark, folder, wh)
-    rebuilt = False
-    for stage in STAR_STAGES:
-        marker = wh.marker(stage)
-        if rebuilt or marker != fingerprint:
-            if marker is not None:
+    done = wh.markers()
+
+    @cache
+    def files_of(table: str) -> str:
+        return input_fingerprint(spark, table_path(folder, table))
+
+    @cache
+    def up_to_date(stage: str) -> str:
+        """Build the stage if its table is missing or old; returns its fingerprint."""
+        if stage == "star_flights":
+            up_to_date("star_references")
+            if max_orphans is not None:
+                check_references(wh, max_orphans)
+        version, tables, stages = STAR_STAGES[stage]
+        parts = repr((stage, version, [files_of(t) for t in tables], [up_to_date(s) for s in stages]))
+        fingerprint = hashlib.sha256(parts.encode()).hexdigest()
+        if done.get(stage) != fingerprint:
+            if stage in done:
                 wh.unmark(stage)
             fns[stage]()
             wh.mark(stage, fingerprint)
-            rebuilt = True
-        if stage == stop_after:
-            break
+        return fingerprint
+
+    for stage in [only] if only else STAR_STAGES:
+        up_to_date(stage)
     return wh
 
 
@@ -143,20 +189,20 @@ def load_star_flights_incremental(
     next_id = max((r["first_id"] + r["rows"] for r in ledger), default=1)
     # The list of file names is one row per monthly file.
     files = [r["file_name"] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    batches = 0
+    files = [name for name in files if name not in done][:max_files]
+    arrived = f"{target.rstrip('/')}/arrived"
+    if files:
+        # A folder for each new file, so that no batch scans the lines of the others.
+        lines.where(F.col("file_name").isin(files)).write.mode("overwrite").partitionBy("file_name").parquet(arrived)
     for name in files:
-        if name in done:
-            continue
-        if max_files is not None and batches >= max_files:
-            break
         part = f"{target.rstrip('/')}/batches/{hashlib.sha256(name.encode()).hexdigest()[:16]}"
-        write_star_flights(lines.filter(F.col("file_name") == name), part, id_offset=next_id - 1)
+        write_parsed_lines(spark.read.schema(lines.schema).parquet(arrived).where(F.col("file_name") == name), part)
+        write_star_flights(spark, part, id_offset=next_id - 1)
         n = spark.read.parquet(part + "/rows").count()
         spark.createDataFrame([(name, part, next_id, n)], "file_name string, path string, first_id long, rows long").write.mode(
             "append"
         ).parquet(ledger_path)
         next_id += n
-        batches += 1
     return read_incremental(spark, target)
 
 

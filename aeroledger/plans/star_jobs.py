@@ -18,7 +18,7 @@ from aeroledger.sources.tables import table_path
 
 
 def _table(spark: SparkSession, folder: str, stage: str, name: str | None = None) -> DataFrame:
-    return load_star_schema(spark, folder, stop_after=stage).read(name or stage)
+    return load_star_schema(spark, folder, only=stage).read(name or stage)
 
 
 def _lines(spark, folder):
@@ -156,5 +156,4 @@ def underperforming_airports(spark, folder):
 
 
 def star_referential_checks(spark, folder):
-    registry = spark.read.parquet(table_path(folder, "tail_registry"))
-    return D.star_referential_checks(star_flights(spark, folder), airports(spark, folder), registry)
+    return _table(spark, folder, "star_references")

@@ -7,8 +7,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew
-# splitting and broadcast conversion of small shuffled sides), UTC dates and
-# ANSI arithmetic.
+# splitting and broadcast conversion of small shuffled sides), UTC dates, ANSI
+# arithmetic, and checkpoints that Spark deletes once no result needs them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -101,7 +101,9 @@ def stream_daily_airport_delays(
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = table.latest_version(before=batch_id)
         current = table.read(previous) if previous is not None else None
+        batch.persist()  # the merge reads it twice, and each computation would update the state again
         table.commit(batch_id, upsert_by_key(current, batch, ["origin_airport", "flight_date"]))
+        batch.unpersist()
 
     writer = (
         counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
