@@ -343,3 +343,24 @@ def generate_bookings(
         (cents.cast("decimal(12,0)") / F.lit(100)).cast("decimal(8,2)").alias("ticket_price"),
         F.date_sub(F.col("flight_date"), lead_days).alias("booking_date"),
     )
+
+
+def orphan_flights(flights: DataFrame, airports: DataFrame, registry: DataFrame) -> DataFrame:
+    """Flights with an airport that is not in ``airports``, or a tail number that is not in ``registry``."""
+
+    def known(parent: DataFrame, key: str, name: str) -> DataFrame:
+        return parent.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct().withColumn(f"{name}_known", F.lit(True))
+
+    out = left_join_nonnull_key(flights, known(registry, "tail_number", "tail_number"), "tail_number")
+    for airport in ("origin", "dest"):
+        out = out.join(known(airports, "airport_code", airport), airport, "left")
+    lost = F.col("origin_known").isNull() | F.col("dest_known").isNull() | (F.col("tail_number").isNotNull() & F.col("tail_number_known").isNull())
+    return out.where(lost).select(flights.columns)
+
+
+def orphan_booking_count(bookings: DataFrame, flights: DataFrame, customers: DataFrame, classes: DataFrame) -> int:
+    """Bookings without their flight, customer or ticket class, each counted once."""
+    held = bookings.select("flight_id", "customer_id", "class_id")
+    for parent, key in ((classes, "class_id"), (flights, "flight_id"), (customers, "customer_id")):
+        held = held.join(parent.select(key), key, "left_semi")
+    return bookings.count() - held.count()

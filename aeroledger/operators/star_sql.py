@@ -397,3 +397,12 @@ LOAD_STAR_FLIGHTS_INCREMENTAL_SQL = (
     + ", ".join(f"g.{c}" for c in _NAMES)
     + " FROM good g JOIN offsets o ON g.file_name = o.file_name"
 )
+REFRESH_STAR_SCHEMA_SQL = (
+    f"WITH {PARSED_CTE}, fl AS ({LOAD_STAR_FLIGHTS_SQL}), ap AS ({LOAD_AIRPORTS_SQL}), cu AS ({ENRICH_CUSTOMERS_SQL}), bk AS ({GENERATE_BOOKINGS_SQL}) "
+    "SELECT (SELECT count(*) FROM ap) AS airport_rows, (SELECT count(*) FROM tail_registry) AS aircraft_rows, "
+    "(SELECT count(*) FROM fl) AS flight_rows, (SELECT count(*) FROM parsed WHERE problem IS NOT NULL) AS quarantined_lines, "
+    "CAST(3 AS BIGINT) AS ticket_class_rows, (SELECT count(*) FROM cu) AS customer_rows, (SELECT count(*) FROM bk) AS booking_rows, "
+    "(SELECT count(*) FROM fl WHERE NOT EXISTS (SELECT 1 FROM ap WHERE airport_code = fl.origin) OR NOT EXISTS (SELECT 1 FROM ap WHERE airport_code = fl.dest) "
+    "OR (fl.tail_number IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tail_registry r WHERE r.tail_number = fl.tail_number))) AS orphan_flights, "
+    "CAST(0 AS BIGINT) AS orphan_bookings"
+)

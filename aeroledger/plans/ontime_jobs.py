@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroledger.operators import connections as C
 from aeroledger.operators import turnarounds as TA
 from aeroledger.operators import network as N
 from aeroledger.operators import quality as Q
@@ -231,3 +232,7 @@ def delay_risk_model(spark, folder):
 
 def inherited_aircraft_delay(spark, folder):
     return TA.inherited_aircraft_delay(staging(spark, folder))
+
+
+def missed_connections(spark, folder):
+    return C.missed_connections(staging(spark, folder))

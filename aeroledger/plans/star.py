@@ -37,6 +37,8 @@ STAR_STAGES = {
     "star_references": (1, ["tail_registry"], ["star_lines", "airports"]),
     "star_flights": (1, [], ["star_lines"]),
     "aircraft": (1, [], ["star_flights"]),
+    "registered_aircraft": (1, ["tail_registry"], []),
+    "ticket_classes": (1, [], []),
     "fleet_seats": (1, ["tail_registry"], ["star_flights"]),
     "customers": (1, ["travelers"], []),
     "bookings": (1, [], ["star_flights", "fleet_seats", "customers"]),
@@ -84,6 +86,12 @@ def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
         table = VersionedTable(spark, wh.path("aircraft"))
         table.commit((table.latest_version() or 0) + 1, ST.derive_aircraft(wh.read("star_flights"), existing=table.read()))
 
+    def registered_aircraft():
+        spark.read.parquet(table_path(folder, "tail_registry")).write.mode("overwrite").parquet(wh.path("registered_aircraft"))
+
+    def ticket_classes():
+        ST.ticket_classes(spark).coalesce(1).write.mode("overwrite").parquet(wh.path("ticket_classes"))
+
     def fleet_seats():
         registry = spark.read.parquet(table_path(folder, "tail_registry"))
         ST.fleet_seat_capacity(wh.read("star_flights"), registry).write.mode("overwrite").parquet(wh.path("fleet_seats"))
@@ -98,7 +106,8 @@ def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
         ).parquet(wh.path("bookings"))
         check_bookings(wh)
 
-    return dict(zip(STAR_STAGES, (star_lines, airports, star_references, star_flights, aircraft, fleet_seats, customers, bookings)))
+    stages = (star_lines, airports, star_references, star_flights, aircraft, registered_aircraft, ticket_classes, fleet_seats, customers, bookings)
+    return dict(zip(STAR_STAGES, stages))
 
 
 def check_bookings(wh: Warehouse) -> None:

@@ -7,6 +7,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeroledger.operators import questions as D
 from aeroledger.operators import star as ST
@@ -157,3 +158,21 @@ def underperforming_airports(spark, folder):
 
 def star_referential_checks(spark, folder):
     return _table(spark, folder, "star_references")
+
+
+def refresh_star_schema(spark, folder):
+    """Build all star tables, or those still missing or outdated, and report in one row what they hold."""
+    wh = load_star_schema(spark, folder)
+    flights, booked, registry = wh.read("star_flights"), wh.read("bookings"), wh.read("registered_aircraft")
+    counts = {
+        "airport_rows": wh.read("airports").count(),
+        "aircraft_rows": registry.count(),
+        "flight_rows": flights.count(),
+        "quarantined_lines": wh.read("star_quarantine").count(),
+        "ticket_class_rows": wh.read("ticket_classes").count(),
+        "customer_rows": wh.read("customers").count(),
+        "booking_rows": booked.count(),
+        "orphan_flights": ST.orphan_flights(flights, wh.read("airports"), registry).count(),
+        "orphan_bookings": ST.orphan_booking_count(booked, flights, wh.read("customers"), wh.read("ticket_classes")),
+    }
+    return spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from aeroledger.operators import quality as Q
 from aeroledger.operators import reports as R
+from aeroledger.operators.connections import missed_connections
 from aeroledger.operators.questions import worst_delay_routes
+from aeroledger.operators.star import orphan_booking_count, orphan_flights
 
 # Route, flights, profit of each flight, and late flights. Each flight takes in 100
 # from 50 passengers on 100 seats; the first route is 10 miles long, the second 20, and so on.
@@ -97,3 +99,35 @@ def test_fare_sales_rules(spark):
         "duplicate_keys": 1,
     }
     assert Q.orphan_fare_sales(sales, spark.range(1, 4).withColumnRenamed("id", "flight_id")).first()[0] == 4
+
+
+def test_missed_connections(spark):
+    # Carrier, day, route, scheduled times, delays. The first flight lands in B at 10:00, 20 minutes late.
+    rows = [
+        ("X", 1, "A", "B", 800, 1000, 0, 20),
+        ("X", 1, "A", "B", 800, 1000, 0, 20),  # a repeated row counts once
+        ("X", 1, "B", "C", 1045, 1200, 0, 0),  # 25 minutes are left: missed
+        ("X", 1, "B", "D", 1400, 1500, 0, 0),  # 240 minutes: the longest connection
+        ("X", 1, "B", "E", 1044, 1200, 0, 0),  # too soon
+        ("X", 1, "B", "F", 1401, 1500, 0, 0),  # too late
+        ("X", 1, "B", "A", 1100, 1300, 0, 0),  # goes back
+        ("Y", 1, "B", "C", 1100, 1300, 0, 0),  # another carrier
+        ("X", 1, "G", "H", 2300, 30, 0, 0),  # lands on the next day
+        ("X", 1, "H", "I", 2400, 100, 90, 0),  # midnight that ends the day, before it lands
+        ("X", 2, "H", "J", 130, 300, -31, 0),  # leaves early: 29 minutes are left
+        ("X", 2, "H", "K", 170, 300, 0, 0),  # no such time
+    ]
+    names = "carrier_code string, day int, origin_airport string, destination_airport string, scheduled_departure_time int, scheduled_arrival_time int, departure_delay int, arrival_delay int"
+    staging = spark.createDataFrame(rows, names).selectExpr("*", "make_date(2024, 1, day) flight_date", "false cancelled", "false diverted")
+    found = sorted(tuple(r) for r in missed_connections(staging).collect())
+    assert found == [("B", "X", 2, 1, Decimal("50.00")), ("H", "X", 1, 1, Decimal("100.00"))]
+
+
+def test_orphans_count_once(spark):
+    flights = spark.createDataFrame([(1, "A", "B", "T"), (2, "A", "Z", "U"), (3, "A", "B", None), (4, "B", "A", "U")], "flight_id long, origin string, dest string, tail_number string")
+    airports = spark.createDataFrame([("A",), ("B",), (None,)], "airport_code string")
+    registry = spark.createDataFrame([("T",), ("T",), (None,)], "tail_number string")
+    assert sorted(r.flight_id for r in orphan_flights(flights, airports, registry).collect()) == [2, 4]
+    booked = spark.createDataFrame([(1, 1, 1), (9, 9, 9), (1, 2, 1), (2, 1, 4)], "flight_id long, customer_id long, class_id int")
+    ones = spark.createDataFrame([(1, 1)], "customer_id long, class_id int")
+    assert orphan_booking_count(booked, flights, ones, ones) == 3
