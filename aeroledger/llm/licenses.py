@@ -1,10 +1,12 @@
 """License labels of documents, by phrases and by similarity with license notices.
 
-A line of text matches a notice if it holds at least ``CONTAINED`` of the notice's
-distinct words. The join is exact and compares few pairs: words are ordered from
-the rarest in the corpus to the most frequent. A line that matches must share one of
-the notice's first words (prefix filter), have enough words (length filter), and
-have enough left after the first shared one (positional filter).
+A text is compared with a notice in runs of words about twice as long as the notice,
+each begun half a notice after the one before, so line breaks and comment marks don't
+matter. A run matches if it holds at least ``CONTAINED`` of the notice's distinct words
+and the phrases that name the license. The join is exact and compares few pairs: words
+are ordered from the rarest in the corpus to the most frequent. A run that matches must
+share one of the notice's first words (prefix filter), have enough words (length
+filter), and have enough left after the first shared one (positional filter).
 
 Only DataFrame functions are used. A null text has no words.
 """
@@ -27,20 +29,21 @@ PHRASES = {
 }
 
 # Usual one-line notices.
+# Phrases between asterisks name the license: without them similar words mean another one.
 NOTICES = [
-    ("mit", "Released under the MIT License"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-2", "This work is licensed under the GNU General Public License, version 2"),
-    ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("mpl-2", "This work is subject to the terms of the Mozilla Public License, version 2.0"),
-    ("bsd", "Use of this source code is governed by a BSD-style license"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("all-rights-reserved", "Copyright, all rights reserved"),
+    ("mit", "Released under the *MIT License*"),
+    ("apache-2", "Licensed under the *Apache License*, Version *2.0*"),
+    ("gpl-3", "This work is licensed under the *GNU General Public License*, version *3*"),
+    ("gpl-2", "This work is licensed under the *GNU General Public License*, version *2*"),
+    ("lgpl-3", "This work is licensed under the *GNU Lesser General Public License*, version *3*"),
+    ("mpl-2", "This work is subject to the terms of the *Mozilla Public License*, version *2.0*"),
+    ("bsd", "Use of this source code is governed by a *BSD*-style license"),
+    ("cc-by", "This work is licensed under a Creative Commons *Attribution 4.0* International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons *Attribution-ShareAlike 4.0* International License"),
+    ("cc-by-nc", "Licensed under *CC BY-NC* 4.0"),
+    ("all-rights-reserved", "All rights reserved"),
 ]
-CONTAINED = 0.95
+CONTAINED = 0.8
 
 
 def phrase_pattern(phrase: str) -> str:
@@ -76,34 +79,41 @@ def literal_rows(spark: SparkSession, rows: list[tuple], names: list[str]) -> Da
 
 
 def notice_matches(docs: DataFrame, notices: list[tuple[str, str]], contained: float) -> DataFrame:
-    """doc_id, line, label and containment of every line that matches a notice."""
+    """doc_id, label and containment of every run of words that matches a notice."""
     spark = docs.sparkSession
-    notice = literal_rows(spark, notices, ["label", "notice"]).select("label", F.array_distinct(terms(F.col("notice"))).alias("words"))
+    names = F.transform(F.regexp_extract_all("notice", F.lit(r"\*(.+?)\*")), lambda name: F.array_join(terms(name), " "))
+    notice = literal_rows(spark, notices, ["label", "notice"]).select("label", terms(F.col("notice")).alias("words"), names.alias("names"))
     rows = notice.collect()  # as many as there are notices
     vocabulary = sorted({w for r in rows for w in r["words"]})
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    lines = lines.select("doc_id", "line", F.array_distinct(terms(F.col("body"))).alias("words"))
-    known = F.array(*map(F.lit, vocabulary))
-    seen = lines.select(F.explode(F.array_intersect("words", known)).alias("word")).groupBy("word").count()
+    docs = docs.select("doc_id", terms(F.col("text")).alias("words"))
+    seen = docs.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word")).groupBy("word").count()
     count = {r["word"]: r["count"] for r in seen.collect()}  # as many as the notices have words
     order = sorted(vocabulary, key=lambda w: (count.get(w, 0), w))
     place = {w: i for i, w in enumerate(order)}
 
     index = []
     for r in rows:
-        own = sorted(r["words"], key=place.__getitem__)
+        own = sorted(set(r["words"]), key=place.__getitem__)
         need = math.ceil(contained * len(own) - 1e-9)
-        index += [(w, r["label"], own, i, need) for i, w in enumerate(own[: len(own) - need + 1])]
-    prefixes = literal_rows(spark, index, ["word", "label", "notice_words", "notice_place", "need"])
-
-    first_words = F.array(*map(F.lit, sorted({row[0] for row in index})))
-    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))  # rarest first
-    lines = lines.where(F.arrays_overlap("words", first_words)).select("doc_id", "line", ordered.alias("words"))
-    shared = lines.select("doc_id", "line", "words", F.posexplode("words").alias("place", "word")).join(F.broadcast(prefixes), "word")
-    left = 1 + F.least(F.size("words") - 1 - F.col("place"), F.size("notice_words") - 1 - F.col("notice_place"))
+        step = (len(r["words"]) + 1) // 2
+        named = "|".join(f" {name} " for name in r["names"])
+        index += [(w, r["label"], " ".join(own), named, i, need, step) for i, w in enumerate(own[: len(own) - need + 1])]
+    prefixes = literal_rows(spark, index, ["word", "label", "notice_words", "names", "notice_place", "need", "step"])
+    prefixes = prefixes.withColumns({"notice_words": F.split("notice_words", " "), "names": F.split("names", "[|]")})
+
+    # A word lies in the run that begins at or before it and in the three before that.
+    shared = docs.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")
+    last = F.floor(F.col("at") / F.col("step")).cast("int")
+    shared = shared.withColumn("run", F.explode(F.sequence(F.greatest(last - 3, F.lit(0)), last)))
+    run = F.slice("words", F.col("run") * F.col("step") + 1, 4 * F.col("step"))
+    shared = shared.select("doc_id", "word", "label", "notice_words", "names", "notice_place", "need", run.alias("run"))
+    shared = shared.withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), F.col("run")))  # rarest first
+    left = 1 + F.least(F.size("words") - F.array_position("words", F.col("word")), F.size("notice_words") - 1 - F.col("notice_place"))
     shared = shared.where((F.size("words") >= F.col("need")) & (left >= F.col("need")))
     both = F.size(F.array_intersect("words", "notice_words"))
-    return shared.where(both >= F.col("need")).select("doc_id", "line", "label", (both / F.size("notice_words")).alias("containment")).distinct()
+    text = F.concat(F.lit(" "), F.array_join("run", " "), F.lit(" "))
+    named = F.forall("names", lambda name: F.contains(text, name))
+    return shared.where((both >= F.col("need")) & named).select("doc_id", "label", (both / F.size("notice_words")).alias("containment"))
 
 
 def license_labels(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, contained: float = CONTAINED) -> DataFrame:

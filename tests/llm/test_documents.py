@@ -115,13 +115,38 @@ def test_license_labels(docs, texts):
             at = [k for k in range(len(w)) if w[k : k + len(p)] == p]
             places += at
             labels |= {label} if at else set()
-        lines = [set(terms(line)) for line in (t or "").split("\n")]
-        similar = {label for label, notice in NOTICES for line in lines if len(line & set(terms(notice))) >= 0.95 * len(set(terms(notice)))}
+        similar = set()
+        for label, notice in NOTICES:
+            own, names = terms(notice), [f" {' '.join(terms(name))} " for name in re.findall(r"\*(.+?)\*", notice)]
+            step = (len(own) + 1) // 2
+            for run in (w[k : k + 4 * step] for k in range(0, len(w), step)):
+                if len(set(run) & set(own)) >= 0.8 * len(set(own)) and all(name in f" {' '.join(run)} " for name in names):
+                    similar.add(label)
         expected[i] = (len(w), len(places), min(places, default=None), max(places, default=None), sorted(labels), sorted(labels | similar))
     found = {r["doc_id"]: (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"]) for r in license_labels(docs).collect()}
     assert found == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("All rights reserved.", ["all-rights-reserved"]),
+        ("Copyright 2020 A. Writer. All rights reserved.", ["all-rights-reserved"]),
+        ("This book is licensed under the GNU General Public License, version 3.", ["gpl-3"]),
+        ("Work licensed under the GNU General Public License, version 2.", ["gpl-2"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", ["lgpl-3"]),
+        ("This work is licensed under the GNU\nGeneral Public License, version 3.", ["gpl-3"]),
+        ("This text is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.", ["cc-by-sa"]),
+        ("Released under the Apple License", []),
+        ("All of them came. " + "They spoke of rights at length. " * 3 + "A table was reserved.", []),
+    ],
+)
+def test_license_notices_with_changed_words_and_line_breaks(spark, text, labels):
+    before = " ".join(f"word{i}" for i in range(37))
+    docs = spark.createDataFrame([(1, text), (2, f"{before}\n{text}\n{before}")], "doc_id long, text string")
+    assert [r["labels"] for r in license_labels(docs).collect()] == [labels, labels]
+
+
 def test_host_rules(docs, texts):
     expected = {}
     for i, t in texts.items():
