@@ -28,7 +28,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Usual one-line notices.
+# One-line notices, headers of source files, and the passages that tell license texts apart.
 # Phrases between asterisks name the license: without them similar words mean another one.
 NOTICES = [
     ("mit", "Released under the *MIT License*"),
@@ -42,6 +42,69 @@ NOTICES = [
     ("cc-by-sa", "This work is licensed under a Creative Commons *Attribution-ShareAlike 4.0* International License"),
     ("cc-by-nc", "Licensed under *CC BY-NC* 4.0"),
     ("all-rights-reserved", "All rights reserved"),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do "
+        "so, subject to the following conditions",
+    ),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+        "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution.",
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "apache-2",
+        "Licensed under the *Apache License*, Version *2.0* (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at",
+    ),
+    *(
+        (
+            label,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the *{name}* as published by the "
+            f"Free Software Foundation, either *version {version}* of the License, or (at your option) any later version.",
+        )
+        for label, name, version in [
+            ("gpl-2", "GNU General Public License", "2"),
+            ("gpl-3", "GNU General Public License", "3"),
+            ("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+            ("lgpl-3", "GNU Lesser General Public License", "3"),
+            ("agpl-3", "GNU Affero General Public License", "3"),
+        ]
+    ),
+    *(
+        (
+            label,
+            f"*{title}* Copyright Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license "
+            "document, but changing it is not allowed.",
+        )
+        for label, title in [
+            ("gpl-2", "GNU General Public License Version 2"),
+            ("gpl-3", "GNU General Public License Version 3"),
+            ("lgpl-2.1", "GNU Lesser General Public License Version 2.1"),
+            ("lgpl-3", "GNU Lesser General Public License Version 3"),
+            ("agpl-3", "GNU Affero General Public License Version 3"),
+        ]
+    ),
+    (
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the *Mozilla Public License*, v. *2.0*. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at",
+    ),
+    (
+        "unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    ("cc0", "To the extent possible under law, the author has *waived all copyright* and related or neighboring rights to this work."),
 ]
 CONTAINED = 0.8
 

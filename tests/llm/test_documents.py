@@ -127,6 +127,27 @@ def test_license_labels(docs, texts):
     assert found == expected
 
 
+MIT_TEXT = """// Permission is hereby granted, free of charge, to any person obtaining a copy
+// of this software and associated documentation files (the "Software"), to deal
+// in the Software without restriction, including without limitation the rights
+// to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+// copies of the Software, and to permit persons to whom the Software is
+// furnished to do so, subject to the following conditions:"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+GPL_HEADER = """ * Tool is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version."""
+
+
 @pytest.mark.parametrize(
     ("text", "labels"),
     [
@@ -138,6 +159,12 @@ def test_license_labels(docs, texts):
         ("This work is licensed under the GNU\nGeneral Public License, version 3.", ["gpl-3"]),
         ("This text is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.", ["cc-by-sa"]),
         ("Released under the Apple License", []),
+        (MIT_TEXT, ["mit"]),
+        (MIT_TEXT.replace("// ", "").replace("\n", " ").replace("merge, ", ""), ["mit"]),
+        (BSD_TEXT, ["bsd"]),
+        (GPL_HEADER.format("", 2), ["gpl-2"]),
+        (GPL_HEADER.format("", 3), ["gpl-3"]),
+        (GPL_HEADER.format("Lesser ", 2.1), ["lgpl-2.1"]),
         ("All of them came. " + "They spoke of rights at length. " * 3 + "A table was reserved.", []),
     ],
 )
