@@ -2,7 +2,7 @@
 
 Each stage gets the documents that the one before it left, and returns them with
 the columns they came with; the last adds their tokens. Documents without an id
-can't be told apart by the stages that compare documents, which let them pass.
+can't be told apart by the stages that compare documents with each other, which let them pass.
 """
 
 from __future__ import annotations
@@ -19,6 +19,25 @@ from aeroledger.llm.repeats import without_repeats
 from aeroledger.llm.storage import broadcast_if_small, stored
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """docs with row_key, which differs in every row and follows the order of the ids; rows without an id come last."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()))
+    order = rows.select("doc_id", "row").orderBy(F.col("doc_id").asc_nulls_last(), "row")
+    order = stored(order.select("row", F.monotonically_increasing_id().alias("row_key")))
+    return rows.join(broadcast_if_small(order), "row").drop("row")
+
+
+def by_row(keyed: DataFrame) -> DataFrame:
+    """The texts with their row keys as ids."""
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def without_rows(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows whose keys aren't among the ids found, without their keys."""
+    keys = stored(found.select(F.col("doc_id").alias("row_key")))
+    return keyed.join(broadcast_if_small(keys), "row_key", "left_anti").drop("row_key")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
 
@@ -44,7 +63,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    return without_ids(docs, contamination(docs, table(spark, folder, "benchmark")).where(is_contaminated()))
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, contamination(by_row(keyed), table(spark, folder, "benchmark")).where(is_contaminated()))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
