@@ -1,8 +1,9 @@
 """From raw documents to clean, tokenized ones.
 
 Each stage gets the documents that the one before it left, and returns them with
-the columns they came with; the last adds their tokens. Documents without an id
-can't be told apart by the stages that compare documents with each other, which let them pass.
+the columns they came with; the last adds their tokens. Stages that compare
+documents tell them apart by a key of each row, so documents without an id, or with
+one that others have too, are judged by their own text.
 """
 
 from __future__ import annotations
@@ -38,10 +39,6 @@ def without_rows(keyed: DataFrame, found: DataFrame) -> DataFrame:
     return keyed.join(broadcast_if_small(keys), "row_key", "left_anti").drop("row_key")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject, for themselves or for their source."""
     return judge_documents(docs, docs.columns).where("kept").select(docs.columns)
@@ -49,16 +46,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
-    return without_ids(docs, near_duplicates(docs).where("doc_id != component_id"))
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, near_duplicates(by_row(keyed)).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document holds; n_chars follows the text."""
-    cut = stored(without_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), F.col("text").alias("cut_text")).dropDuplicates(["cut_id"]))
-    joined = docs.join(cut, docs["doc_id"] == cut["cut_id"], "left")
-    changed, text = F.col("cut_id").isNotNull(), F.col("cut_text")
-    new = {"text": F.when(changed, text).otherwise(docs["text"]), "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(docs["n_chars"])}
-    return joined.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])
+    keyed = with_row_keys(docs)
+    cut = stored(without_repeats(by_row(keyed)).where("n_removed > 0").select(F.col("doc_id").alias("row_key"), F.col("text").alias("cut_text")))
+    joined = keyed.join(cut, "row_key", "left")
+    changed, text = F.col("cut_text").isNotNull(), F.col("cut_text")
+    new = {"text": F.when(changed, text).otherwise(keyed["text"]), "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(keyed["n_chars"])}
+    return joined.select(*[new.get(c, keyed[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
