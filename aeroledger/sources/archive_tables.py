@@ -74,7 +74,9 @@ def _rows(archives: DataFrame, schema: str, names: list[str], read: Callable[[st
                 if held:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), arrow)], schema=arrow)
 
-    return archives.select("archive_name", "content").mapInArrow(run, schema)
+    # A given number of partitions, as Spark would join small ones again; archives are small until they are unzipped.
+    spread = archives.select("archive_name", "content").repartition(max(1, archives.count()), "archive_name")
+    return spread.mapInArrow(run, schema)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import zipfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from aeroledger.operators.turnarounds import INHERITED_AIRCRAFT_DELAY_SQL, inherited_aircraft_delay
 from aeroledger.sources.archive_tables import archive_inventory, archive_lines, archive_ontime_rows, first_csv, rejected_archives
@@ -56,6 +57,13 @@ def test_inventory(archives):
         archive_inventory(archives.where("false"))
 
 
+def test_archives_of_one_partition_spread_over_tasks(spark):
+    rows = [(f"{i}.zip", packed(a_csv="h\n")) for i in range(12)]
+    archives = spark.createDataFrame(rows, "archive_name string, content binary").coalesce(1)
+    found = archive_lines(archives).select("file_name", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 12 and len({r["task"] for r in found}) > 4
+
+
 def test_inherited_delay(spark):
     rows = [
         ("T1", "2024-01-01", 600, "A", "B", 10, 20),
