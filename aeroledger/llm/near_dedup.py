@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.llm.arrays import list_array, mix, range_hashes, text_slices
+from aeroledger.llm.arrays import list_array, mix, text_slices
 from aeroledger.llm.components import components
 from aeroledger.llm.storage import broadcast_if_small, stored
-from aeroledger.llm.words import hash_words, lower_ascii
+from aeroledger.llm.words import hash_words, lower_ascii, shingle_hashes
 
 CIRCLE = 1 << 17
 BLOCK = 1000  # documents of a cluster that one task compares with as many others
@@ -59,14 +59,7 @@ def circle_ranks() -> np.ndarray:
 def shingles(data: np.ndarray, places: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every text in a row, and how many each has."""
     hashes, counts = hash_words(lower_ascii(data), places)
-    first = np.cumsum(counts) - counts
-    starts = np.arange(len(hashes))
-    text = np.repeat(np.arange(len(counts)), counts)
-    left = np.repeat(first + counts, counts) - starts
-    short = (counts[text] < words) & (starts == first[text])  # the whole text is one shingle
-    ok = (left >= words) | short
-    found = range_hashes(hashes, starts[ok], np.minimum(left[ok], words))
-    text = text[ok]
+    found, text = shingle_hashes(hashes, counts, words)
     order = np.lexsort((found, text))
     found, text = found[order], text[order]
     new = np.ones(len(found), bool)

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 
-from aeroledger.llm.arrays import range_hashes
+from aeroledger.llm.arrays import hash_bytes, ragged
 
 OTHER, LETTER, NUMBER, SPACE, STOP = range(5)
 
@@ -64,16 +64,28 @@ def _starts(codes: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return start
 
 
+def equal_pieces(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, int]:
+    """A number for every piece, the same for equal ones only, and how many numbers there are."""
+    which, keys = pd.factorize(hash_bytes(codes.view(np.uint8), 4 * starts, 4 * lengths))
+    first = np.zeros(len(keys), np.int64)
+    first[which[::-1]] = np.arange(len(which))[::-1]
+    model = first[which]
+    same = (lengths == lengths[model]).all() and (codes == codes[ragged(starts[model], lengths)]).all()
+    if not same:  # two pieces share a hash
+        which, keys = pd.factorize(np.array([codes[a : a + n].tobytes() for a, n in zip(starts.tolist(), lengths.tolist())], object))
+    return which, len(keys)
+
+
 def split(segments: list[str]) -> Pieces:
     joined = "\n".join(segments) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     stops = np.cumsum(np.fromiter(map(len, segments), np.int64, len(segments)) + 1) - 1
     at = np.flatnonzero(_starts(codes, stops))
     lengths = np.diff(np.append(at, len(codes)))
-    which, keys = pd.factorize(range_hashes(codes, at, lengths))
+    which, count = equal_pieces(codes, at, lengths)
     ends = np.searchsorted(at, stops)
     which[ends] = -1
-    first = np.full(len(keys), -1, np.int64)
+    first = np.full(count, -1, np.int64)
     real = which >= 0
     first[which[real][::-1]] = np.flatnonzero(real)[::-1]
     used = first >= 0  # the key of the stops may stand for no piece

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.llm.arrays import ragged, range_hashes, text_slices
+from aeroledger.llm.arrays import ragged, text_slices, window_hashes
 from aeroledger.llm.storage import broadcast_if_small, stored
 from aeroledger.llm.words import hash_words, word_ranges
 
@@ -47,7 +47,7 @@ def window_files(hashes: np.ndarray, counts: np.ndarray, window: int) -> tuple[n
     if len(hashes) < window:
         return none, none, none, none
     inner = (window + 1) // 2
-    least = sliding_minimum(range_hashes(hashes, np.arange(len(hashes) - inner + 1), inner), window - inner + 1)
+    least = sliding_minimum(window_hashes(hashes, inner), window - inner + 1)
     text = np.repeat(np.arange(len(counts)), counts)
     first = (np.cumsum(counts) - counts)[text]
     at = np.flatnonzero(text[: len(least)] == text[window - 1 :])
@@ -84,7 +84,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 text = np.repeat(text, length)
                 ok = start + window <= counts[text]  # rows that repeat an id may be shorter
                 text, start = text[ok], start[ok]
-                key = range_hashes(hashes, (np.cumsum(counts) - counts)[text] + start, window).view(np.int64)
+                key = window_hashes(hashes, window)[(np.cumsum(counts) - counts)[text] + start].view(np.int64)
                 ids = batch.column("doc_id").slice(row, last - row).take(pa.array(text))
                 columns = [pa.array(key), ids, pa.array(start.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, names=["window", "doc_id", "start"])

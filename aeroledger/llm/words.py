@@ -1,10 +1,10 @@
-"""Hashes of white-space separated words, taken from UTF-8 bytes without making strings."""
+"""Hashes of white-space separated words and of word shingles, taken from UTF-8 bytes without making strings."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from aeroledger.llm.arrays import range_hashes
+from aeroledger.llm.arrays import hash_bytes, mix, window_hashes
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
@@ -30,4 +30,19 @@ def word_ranges(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
 def hash_words(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in a row, and how many each text has."""
     starts, lengths, counts = word_ranges(data, places)
-    return range_hashes(data, starts, lengths), counts
+    return hash_bytes(data, starts, lengths), counts
+
+
+def shingle_hashes(hashes: np.ndarray, counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of so many words, and its text; a text with fewer words is one shingle."""
+    text = np.repeat(np.arange(len(counts)), counts)
+    first = np.cumsum(counts) - counts
+    whole = window_hashes(hashes, words)
+    inside = text[: len(whole)] == text[words - 1 :][: len(whole)]
+    found, texts = [whole[inside]], [text[: len(whole)][inside]]
+    for n in range(1, words):
+        short = np.flatnonzero(counts == n)
+        runs = hashes[first[short, None] + np.arange(n)].reshape(-1)
+        found.append(mix(window_hashes(runs, n)[::n], n))
+        texts.append(short)
+    return np.concatenate(found), np.concatenate(texts)

@@ -76,5 +76,5 @@ def test_pipeline_stages(spark, scratch, empty):
         return
     left = {r["doc_id"]: r["text"] for r in found}
     assert {i: left.get(i) for i in clean} == clean
-    assert None in left and not {10, 12, 13} & {*left}
+    assert not {None, 10, 12, 13} & {*left}  # copies, an empty text and a benchmark passage
     assert all(r["decodes"] for r in found)
