@@ -20,6 +20,7 @@ from aeroledger.llm.repeats import without_repeats
 from aeroledger.llm.text_columns import blank_words
 from aeroledger.llm.token_store import library_tokens, read_tokens, write_tokens
 from aeroledger.llm.url_filter import judge_urls
+from aeroledger.llm.whitening import whiten
 from aeroledger.session import shared_work_dir
 
 URL_BLOCK = ["net/", "example.com/de/"]
@@ -101,3 +102,8 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The allow or block rule that decides on every page's URL."""
     judge = judge_urls(spark, URL_BLOCK, URL_ALLOW)
     return table(spark, folder, "pages").select("page_id", judge("url").alias("found")).select("page_id", "found.*")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whiten(table(spark, folder, "embeddings"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.llm.arrays import ragged, text_slices, window_hashes
 from aeroledger.llm.storage import broadcast_if_small, stored
-from aeroledger.llm.words import hash_words, word_ranges
+from aeroledger.llm.words import hash_words, word_ranges, without_words
 
 WORDS = 50
 
@@ -132,14 +132,8 @@ def without_repeats(docs: DataFrame, window: int = WORDS, doc_id: str = "doc_id"
                 for i, own in enumerate(spans):
                     for span in own.as_py() or ():
                         gone[first[i] + span["first"] : first[i] + min(span["last"], counts[i])] = True
-                behind = np.append(starts[1:], len(data))  # where the next word or the next text starts
+                texts = without_words(data, places, starts, gone)
                 text_of = np.repeat(np.arange(len(counts)), counts)
-                behind = np.minimum(behind, places[1:][text_of])
-                keep = np.ones(len(data), bool)
-                keep[ragged(starts[gone], (behind - starts)[gone])] = False
-                bounds = np.append(0, np.cumsum(keep))[places]
-                left = data[keep].tobytes()
-                texts = [left[a:z].decode() for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 lost = np.bincount(text_of[gone], minlength=len(counts))
                 ids = batch.column("doc_id").slice(row, last - row)
                 columns = [ids, pa.array(counts), pa.array(lost), spans, pa.array(texts, pa.string())]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from aeroledger.llm.arrays import hash_bytes, mix, window_hashes
+from aeroledger.llm.arrays import hash_bytes, mix, ragged, window_hashes
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
@@ -46,3 +46,14 @@ def shingle_hashes(hashes: np.ndarray, counts: np.ndarray, words: int) -> tuple[
         found.append(mix(window_hashes(runs, n)[::n], n))
         texts.append(short)
     return np.concatenate(found), np.concatenate(texts)
+
+
+def without_words(data: np.ndarray, places: np.ndarray, starts: np.ndarray, gone: np.ndarray) -> list[str]:
+    """All texts without the words that are gone and the white space behind those; starts has every word's first byte."""
+    text = np.searchsorted(places, starts, side="right") - 1
+    behind = np.minimum(np.append(starts[1:], len(data)), places[1:][text])  # where the next word or the next text starts
+    keep = np.ones(len(data), bool)
+    keep[ragged(starts[gone], (behind - starts)[gone])] = False
+    bounds = np.append(0, np.cumsum(keep))[places]
+    left = data[keep].tobytes()
+    return [left[a:z].decode() for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
