@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -186,16 +187,15 @@ def segments_of(texts: list[str], special: dict[str, int]) -> tuple[list[str], l
     """Cut texts at special tokens: the stretches between, and after each the token's id, or -1 at the end of a text."""
     stretches: list[str] = []
     after: list[int] = []
-    names = sorted(special, key=len, reverse=True)
+    # Of tokens that start at the same place, the longest counts.
+    names = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
     for text in texts:
-        while names:
-            at, name = min(((i, n) for n in names if (i := text.find(n)) >= 0), default=(-1, ""), key=lambda x: x[0])
-            if at < 0:
-                break
-            stretches.append(text[:at])
-            after.append(special[name])
-            text = text[at + len(name) :]
-        stretches.append(text)
+        done = 0
+        for found in names.finditer(text):
+            stretches.append(text[done : found.start()])
+            after.append(special[found[0]])
+            done = found.end()
+        stretches.append(text[done:])
         after.append(-1)
     return stretches, after
 

@@ -9,8 +9,8 @@ every format can be read back. Only Spark expressions are used. The loss mask
 covers what the assistant says, without marks.
 
 Turns are ordered by number (null first), then role and text. Rows that repeat
-stay turns of their own. A null role or text counts as an empty one, and rows
-without a conversation id form one conversation.
+stay turns of their own. A null role or text counts as an empty one, and each row
+without a conversation id is a conversation of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.llm.text_columns import let, running_sums
+
 START, MIDDLE, NEXT, END, ESCAPED = "<s>", "</s>", "<+>", "</e>", "<<>"
 
 
@@ -32,18 +34,21 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, formatted, and loss (array of first character, from 0, and length) of the rows (conv_id, turn, role, text)."""
     row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    apart = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    sorted_turns = turns.groupBy("conv_id", apart.alias("apart")).agg(F.sort_array(F.collect_list(row)).alias("turns"))
+
+    def merged(turns: Column) -> Column:
+        """Adjacent turns of one role as blocks of role and texts."""
+        starts = F.array_remove(F.transform(turns, lambda t, i: F.when((i > 0) & (F.get(turns, i - 1)["role"] == t["role"]), -1).otherwise(i)), -1)
+
+        def block(starts: Column) -> Column:
+            def own(start: Column, i: Column) -> Column:
+                texts = F.slice(turns, start + 1, F.coalesce(F.get(starts, i + 1), F.size(turns)) - start)
+                return F.struct(F.get(turns, start)["role"].alias("role"), F.transform(texts, lambda t: t["text"]).alias("texts"))
 
-    def merge(done: Column, turn: Column) -> Column:
-        """Add a turn to the last block, or start a new one."""
-        last = F.element_at(done, -1)
-        grown = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        new = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        same = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["role"] == turn["role"])
-        return F.when(same, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(grown))).otherwise(F.concat(done, F.array(new)))
+            return F.transform(starts, own)
 
-    nothing = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    blocks = sorted_turns.select("conv_id", F.aggregate("turns", nothing, merge).alias("blocks"))
+        return let(starts, block)
 
     # Marks and texts in the order in which they are written, each with whether it counts for the loss.
     def pieces(block: Column) -> Column:
@@ -58,19 +63,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         head = F.array(piece(F.concat(F.lit(START), escape(block["role"]), F.lit(MIDDLE)), no))
         return F.concat(head, F.flatten(texts), F.array(piece(F.lit(END), no)))
 
-    written = blocks.select("conv_id", F.flatten(F.transform("blocks", pieces)).alias("pieces"))
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<first: bigint, length: bigint>>").alias("spans")),
-        lambda done, p: F.struct(
-            (done["at"] + F.length(p["text"])).alias("at"),
-            F.when(p["counts"], F.concat(done["spans"], F.array(F.struct(done["at"].alias("first"), F.length(p["text"]).cast("long").alias("length")))))
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ),
-    )
+    written = sorted_turns.select("conv_id", let(F.col("turns"), merged).alias("blocks")).select("conv_id", F.flatten(F.transform("blocks", pieces)).alias("pieces"))
+
+    def spans(ends: Column) -> Column:
+        def span(p: Column, i: Column) -> Column:
+            length = F.length(p["text"]).cast("long")
+            return F.when(p["counts"], F.struct((F.get(ends, i) - length).alias("first"), length.alias("length")))
+
+        return F.array_compact(F.transform("pieces", span))
+
+    ends = running_sums(F.transform("pieces", lambda p: F.length(p["text"]).cast("long")))
     text = F.array_join(F.transform("pieces", lambda p: p["text"]), "")
-    return written.select("conv_id", text.alias("formatted"), spans["spans"].alias("loss"))
+    return written.select("conv_id", text.alias("formatted"), let(ends, spans).alias("loss"))
 
 
 def read_turns(formatted: Column | str) -> Column:

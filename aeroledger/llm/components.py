@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.llm.storage import stored
+from aeroledger.llm.storage import broadcast_if_small, kept, passing_tables, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,16 +15,22 @@ def components(links: DataFrame) -> DataFrame:
     every node, then its smaller ones, are hung on the smallest node among them.
     Paths shrink by about half in each round, and no node's neighbours are ever gathered.
     """
+    with passing_tables(links.sparkSession):
+        return _components(links)
+
+
+def _components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = stored(edges), None
     while (now := edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()) != before:
         before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        # As tables of their own, the minima don't tie the joins to their partitions, so Spark can split frequent nodes.
+        hung = both.join(broadcast_if_small(stored(least)), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         hung = stored(hung.distinct())
-        least = hung.groupBy("a").agg(F.min("b").alias("least"))
-        onward = hung.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        least = stored(hung.groupBy("a").agg(F.min("b").alias("least")))
+        onward = hung.join(broadcast_if_small(least), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(onward.unionByName(least.withColumnRenamed("least", "b")).distinct())
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    return stored(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots))
+    return kept(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots))

@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeroledger.llm.storage import stored
+from aeroledger.llm.storage import broadcast_if_small, stored
 
 LEAF_BYTES, FANOUT = 1 << 16, 16
 
 
 def warc_records(pages: DataFrame, per_archive: int = 1000, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """WARC resource records of pages (page_id, url, html), packed by page_id into archives of up to per_archive ids."""
+    """WARC resource records of pages (page_id, url, html), packed by page_id into archives of up to per_archive ids.
+
+    Pages that repeat an id share an offset; those without one are left out.
+    """
     html = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     key = F.regexp_replace(F.md5(F.col("page_id").cast("string")), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     head = F.concat(
@@ -37,8 +40,10 @@ def warc_records(pages: DataFrame, per_archive: int = 1000, date: str = "2024-01
     archive = F.format_string("pages-%012d.warc", F.floor(F.col("page_id") / per_archive))
     records = pages.where("page_id is not null").select(archive.alias("archive"), "page_id", record.alias("record"))
     before = Window.partitionBy("archive").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = records.select("archive", "record", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0)).alias("offset"))
-    return sizes.select("archive", "offset", "record")
+    # Only sizes are shuffled to find the offsets, not the pages.
+    sizes = records.groupBy("archive", "page_id").agg(F.sum(F.octet_length("record").cast("long")).alias("size"))
+    offsets = stored(sizes.select("page_id", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset")))
+    return records.join(broadcast_if_small(offsets), "page_id").select("archive", "offset", "record")
 
 
 def record_digests(records: DataFrame) -> DataFrame:

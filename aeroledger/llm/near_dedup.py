@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 
 from aeroledger.llm.arrays import list_array, mix, text_slices
 from aeroledger.llm.components import components
-from aeroledger.llm.storage import broadcast_if_small, stored
+from aeroledger.llm.storage import broadcast_if_small, kept, passing_tables, stored
 from aeroledger.llm.words import hash_words, lower_ascii, shingle_hashes
 
 CIRCLE = 1 << 17
-BLOCK = 1000  # documents of a cluster that one task compares with as many others
+BLOCK, BLOCK_SHINGLES = 1000, 4_000_000  # about how much of a cluster one task compares with as much of it
+
+SAME = ["size", "digest_a", "digest_b"]  # equal for equal sets
 
 
 @dataclass(frozen=True)
@@ -131,13 +133,16 @@ def links_across(placed: DataFrame, docs: DataFrame, rule: NearDuplicates) -> Da
     documents. Both sides are dealt into blocks, and one task compares two blocks.
     """
     clusters = placed.groupBy("cluster").agg(
-        F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+        F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    clusters = clusters.where("low < high").drop("low", "high")
-    open_ones = stored(placed.join(clusters, "cluster"))
+    clusters = stored(clusters.where("low < high").drop("low", "high"))
+    open_ones = stored(placed.join(broadcast_if_small(clusters), "cluster"))
     wanted = stored(open_ones.select(F.col("id").alias("doc_id")))
     sets = shingle_sets(docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"), rule.words)
-    rows = stored(open_ones.join(sets, "id").withColumn("own", F.pmod(F.hash("id"), "blocks")))
+    rows = stored(open_ones.join(sets, "id"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int")
+    blocks = stored(rows.groupBy("cluster").agg(blocks.alias("blocks")))
+    rows = rows.join(broadcast_if_small(blocks), "cluster").withColumn("own", F.pmod(F.hash("id"), "blocks"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     kept = ["cluster", "id", "component", "shingles"]
     seekers = rows.where("component != main").select(*kept, F.lit(True).alias("seeks"), F.col("own").alias("row"), every.alias("column"))
@@ -167,14 +172,22 @@ def links_across(placed: DataFrame, docs: DataFrame, rule: NearDuplicates) -> Da
 def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links lead to) of every document."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
+    with passing_tables(docs.sparkSession):
+        found, classes = _grouped(docs, rule)
+    result = found.join(broadcast_if_small(classes), SAME, "left")
+    return result.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, rule: NearDuplicates) -> tuple[DataFrame, DataFrame]:
+    """Each row's id, set size and digests; and the component of every combination of these."""
     found = stored(sketches(docs, rule))
-    same = ["size", "digest_a", "digest_b"]
-    classes = found.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
+    classes = found.where("size > 0").groupBy(*SAME).agg(F.min("doc_id").alias("id"))
     classes = stored(classes)
     banded = found.join(broadcast_if_small(classes.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
     members = banded.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), "size")
     buckets = members.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last"), F.min_by("size", "id").alias("lead_size"))
-    members = stored(members.join(buckets.where("lead < last").drop("last"), "bucket"))
+    buckets = stored(buckets.where("lead < last").drop("last"))
+    members = stored(members.join(broadcast_if_small(buckets), "bucket"))
 
     def close(size: str, other: str) -> F.Column:
         return 100 * F.least(size, other) >= rule.percent * F.greatest(size, other)
@@ -191,6 +204,4 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), do
 
     group = F.coalesce("component", "id")
     classes = classes.join(joined, "id", "left").withColumn("component_id", group)
-    classes = classes.select(*same, "component_id")
-    result = found.drop("bands").join(classes, same, "left")
-    return result.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return kept(found.drop("bands")), kept(classes.select(*SAME, "component_id"))

@@ -23,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from aeroledger.llm.arrays import ragged, text_slices, window_hashes
-from aeroledger.llm.storage import broadcast_if_small, stored
+from aeroledger.llm.storage import broadcast_if_small, kept, passing_tables, stored
 from aeroledger.llm.words import hash_words, word_ranges, without_words
 
 WORDS = 50
@@ -93,7 +94,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     shared = filed.groupBy("file").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     runs = filed.join(broadcast_if_small(stored(shared.select("file"))), "file", "left_semi")
     runs = stored(runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("runs")))
-    hashed = docs.join(broadcast_if_small(runs, 200_000), "doc_id").select("doc_id", "text", "runs")
+    hashed = docs.join(broadcast_if_small(runs), "doc_id").select("doc_id", "text", "runs")
     hashed = stored(hashed.mapInArrow(windows, "window long, doc_id long, start int"))
     seen = hashed.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     # As a table of its own, the counts don't tie the join to their partitions, so Spark can split frequent windows.
@@ -109,29 +110,52 @@ def removal_intervals(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.n
     return starts[new], starts[np.append(new[1:], True)] + window
 
 
+def repeated_passages(docs: DataFrame, window: int = WORDS) -> DataFrame:
+    """doc_id and removed (merged intervals of word numbers, end exclusive) of the documents (doc_id, text) that repeat earlier ones."""
+
+    @F.arrow_udf("array<struct<first: int, last: int>>")
+    def merged(starts: pa.Array) -> pa.Array:
+        return pa.array([[{"first": int(a), "last": int(z)} for a, z in zip(*removal_intervals(s.values.to_numpy(), window))] for s in starts])
+
+    with passing_tables(docs.sparkSession):
+        return kept(repeated_windows(docs, window).select("doc_id", merged("starts").alias("removed")))
+
+
+@F.arrow_udf(StringType())
+def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Texts without the words in these intervals; null where there is no interval."""
+    out: list[str | None] = []
+    for row, last, data, places in text_slices(texts):
+        starts, _, counts = word_ranges(data, places)
+        spans = removed.slice(row, last - row)
+        found = without_words(data, places, starts, covered(spans, counts))
+        out += [text if own else None for text, own in zip(found, spans.is_valid().to_pylist())]
+    return pa.array(out, pa.string())
+
+
+def covered(spans: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """For every word of all texts, whether it lies in one of its text's intervals."""
+    first, gone = np.cumsum(counts) - counts, np.zeros(int(counts.sum()), bool)
+    for i, own in enumerate(spans):
+        for span in own.as_py() or ():
+            gone[first[i] + span["first"] : first[i] + min(span["last"], counts[i])] = True
+    return gone
+
+
 def without_repeats(docs: DataFrame, window: int = WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_words, n_removed, removed (merged intervals of word numbers, end exclusive) and text without them.
 
     A word goes together with the white space behind it; all else stays as it was.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
+    removed = repeated_passages(docs, window)
 
-    @F.arrow_udf("array<struct<first: int, last: int>>")
-    def merged(starts: pa.Array) -> pa.Array:
-        return pa.array([[{"first": int(a), "last": int(z)} for a, z in zip(*removal_intervals(s.values.to_numpy(), window))] for s in starts])
-
-    removed = stored(repeated_windows(docs, window).select("doc_id", merged("starts").alias("removed")))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, last, data, places in text_slices(batch.column("text")):
                 starts, _, counts = word_ranges(data, places)
-                first = np.cumsum(counts) - counts
                 spans = batch.column("removed").slice(row, last - row)
-                gone = np.zeros(len(starts), bool)
-                for i, own in enumerate(spans):
-                    for span in own.as_py() or ():
-                        gone[first[i] + span["first"] : first[i] + min(span["last"], counts[i])] = True
+                gone = covered(spans, counts)
                 texts = without_words(data, places, starts, gone)
                 text_of = np.repeat(np.arange(len(counts)), counts)
                 lost = np.bincount(text_of[gone], minlength=len(counts))
@@ -140,4 +164,4 @@ def without_repeats(docs: DataFrame, window: int = WORDS, doc_id: str = "doc_id"
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "removed", "text"])
 
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<first: int, last: int>>, text string"
-    return docs.join(broadcast_if_small(removed, 200_000), "doc_id", "left").mapInArrow(cut, schema)
+    return docs.join(broadcast_if_small(removed), "doc_id", "left").mapInArrow(cut_all, schema)

@@ -43,3 +43,25 @@ def count_characters(text: Column, characters: str) -> Column:
 def let(value: Column, body) -> Column:
     """body(value), with value computed once per row however often body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def running_sums(values: Column, chunk: int = 256) -> Column:
+    """The sum of each value of an array of longs and all before it.
+
+    Sums run over chunks and then over these, as an array that grows by one value at a time is copied each time.
+    """
+    none = F.array().cast("array<long>")
+
+    def sums(array: Column) -> Column:
+        return F.aggregate(array, none, lambda done, v: F.concat(done, F.array(v + F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)))))
+
+    def joined(chunks: Column) -> Column:
+        before = sums(F.transform(chunks, lambda c: F.element_at(c, -1)))
+        return let(before, lambda b: F.flatten(F.transform(chunks, lambda c, i: F.transform(c, lambda v: v + F.coalesce(F.get(b, i - 1), F.lit(0))))))
+
+    def chunked(array: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor((F.size(array) - 1) / chunk).cast("int"))
+        chunks = F.transform(starts, lambda i: sums(F.slice(array, i * chunk + 1, chunk)))
+        return F.when(F.size(array) > 0, let(chunks, joined)).otherwise(none)
+
+    return let(values, chunked)

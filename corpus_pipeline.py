@@ -16,27 +16,34 @@ from aeroledger.llm.decontaminate import contamination
 from aeroledger.llm.host_rules import judge_documents
 from aeroledger.llm.near_dedup import near_duplicates
 from aeroledger.llm.queries import is_contaminated, table, vocabulary_path
-from aeroledger.llm.repeats import without_repeats
-from aeroledger.llm.storage import broadcast_if_small, stored
+from aeroledger.llm.repeats import cut, repeated_passages
+from aeroledger.llm.storage import broadcast_if_small, delete_table, kept, new_table, passing_tables, stored, write_table
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """docs with row_key, which differs in every row and follows the order of the ids; rows without an id come last."""
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()))
-    order = rows.select("doc_id", "row").orderBy(F.col("doc_id").asc_nulls_last(), "row")
+    """row_key, which differs in every row and follows the order of the ids, and doc (the row itself).
+
+    Ids serve as keys where every row has one of its own. Otherwise all rows are written
+    once to number them; rows without an id come last.
+    """
+    row = F.struct("*").alias("doc")
+    n, known, different = docs.agg(F.count("*"), F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if n == known == different:
+        return docs.select(F.col("doc_id").cast("long").alias("row_key"), row)
+    rows = stored(docs.select(row).withColumn("row", F.monotonically_increasing_id()))
+    order = rows.select("doc.doc_id", "row").orderBy(F.col("doc_id").asc_nulls_last(), "row")
     order = stored(order.select("row", F.monotonically_increasing_id().alias("row_key")))
-    return rows.join(broadcast_if_small(order), "row").drop("row")
+    return rows.join(broadcast_if_small(order), "row").select("row_key", "doc")
 
 
 def by_row(keyed: DataFrame) -> DataFrame:
     """The texts with their row keys as ids."""
-    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+    return keyed.select(F.col("row_key").alias("doc_id"), "doc.text")
 
 
 def without_rows(keyed: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows whose keys aren't among the ids found, without their keys."""
-    keys = stored(found.select(F.col("doc_id").alias("row_key")))
-    return keyed.join(broadcast_if_small(keys), "row_key", "left_anti").drop("row_key")
+    """The rows whose keys aren't among the ids found, a stored table."""
+    return keyed.join(broadcast_if_small(found.select(F.col("doc_id").alias("row_key"))), "row_key", "left_anti").select("doc.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,23 +54,27 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
     keyed = with_row_keys(docs)
-    return without_rows(keyed, near_duplicates(by_row(keyed)).where("doc_id != component_id"))
+    with passing_tables(spark):
+        copies = kept(near_duplicates(by_row(keyed)).where("doc_id != component_id").select("doc_id"))
+    return without_rows(keyed, copies)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document holds; n_chars follows the text."""
     keyed = with_row_keys(docs)
-    cut = stored(without_repeats(by_row(keyed)).where("n_removed > 0").select(F.col("doc_id").alias("row_key"), F.col("text").alias("cut_text")))
-    joined = keyed.join(cut, "row_key", "left")
-    changed, text = F.col("cut_text").isNotNull(), F.col("cut_text")
-    new = {"text": F.when(changed, text).otherwise(keyed["text"]), "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(keyed["n_chars"])}
-    return joined.select(*[new.get(c, keyed[c]).alias(c) for c in docs.columns])
+    removed = repeated_passages(by_row(keyed)).withColumnRenamed("doc_id", "row_key")
+    joined = keyed.join(broadcast_if_small(removed), "row_key", "left").withColumn("cut", cut(F.when(F.col("removed").isNotNull(), F.col("doc.text")), "removed"))
+    text = F.col("cut")
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return joined.select(*[F.when(text.isNotNull(), new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     keyed = with_row_keys(docs)
-    return without_rows(keyed, contamination(by_row(keyed), table(spark, folder, "benchmark")).where(is_contaminated()))
+    with passing_tables(spark):
+        found = kept(contamination(by_row(keyed), table(spark, folder, "benchmark")).where(is_contaminated()).select("doc_id"))
+    return without_rows(keyed, found)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -84,8 +95,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in folder."""
-    docs = table(spark, folder, "documents")
+    """All stages over the documents in folder. What a stage leaves is deleted once the next one is written."""
+    docs, before = table(spark, folder, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder))
+        path = new_table(spark)
+        with passing_tables(spark):
+            docs = write_table(stage(spark, docs, folder), path)
+        if before:
+            delete_table(spark, before)
+        before = path
     return docs

@@ -21,6 +21,7 @@ def test_chats_can_be_read_back(spark):
         for c in range(80)
         for t in range(random.randint(1, 9))
     ]
+    rows += [(500, t, "user" if t % 3 else "assistant", f"text {t}") for t in range(1000)]
     rows += rows[:5] + [(None, None, None, None)]  # repeated turns, and one without anything
     expected: dict = {}
     for c, t, role, text in rows:
@@ -31,6 +32,8 @@ def test_chats_can_be_read_back(spark):
         assert [(t["role"], t["text"]) for t in r["turns"]] == turns
         assert r["loss"] == [text for role, text in turns if role == "assistant"]
     assert not expected
+    alone = spark.createDataFrame([(None, i, "user", "a") for i in range(3)], "conv_id long, turn long, role string, text string")
+    assert format_conversations(alone).count() == 3 and format_conversations(alone.where("false")).count() == 0
 
 
 def test_audit_finds_exactly_the_damage(spark):
