@@ -54,21 +54,56 @@ def count_rows() -> Column:
     return F.count(F.lit(1))
 
 
-def core_measures(e_revenue: str = "ticket_revenue") -> dict[str, Column]:
+class RowMeasures:
+    """Counts, means and shares over one row per flight."""
+
+    def rows(self) -> Column:
+        return count_rows()
+
+    def mean(self, column: str) -> Column:
+        return mean(F.col(column))
+
+    def share_pct(self, flag: str) -> Column:
+        return share_pct(F.col(flag))
+
+    def seat_miles(self) -> Column:
+        return F.sum(F.col("seat_capacity") * F.col("distance"))
+
+
+class MergedMeasures(RowMeasures):
+    """The same over partial sums, in which a row stands for many flights (``operators.partial_sums``)."""
+
+    def rows(self) -> Column:
+        return F.coalesce(F.sum("flights"), F.lit(0)).cast("bigint")
+
+    def mean(self, column: str) -> Column:
+        return ratio(F.sum(column), F.sum(f"{column}_known"), out=MEAN)
+
+    def share_pct(self, flag: str) -> Column:
+        return ratio(F.sum(flag), F.sum("flights"), times=100, out=PCT)
+
+    def seat_miles(self) -> Column:
+        return F.sum("seat_miles")
+
+
+OF_ROWS = RowMeasures()
+
+
+def core_measures(of: RowMeasures = OF_ROWS) -> dict[str, Column]:
     """Flights, passengers, money, margin and weighted load factor (economics rows)."""
     return {
-        "total_flights": count_rows(),
+        "total_flights": of.rows(),
         "total_passengers": F.sum("passengers").cast("bigint"),
-        "total_revenue": money_sum(F.col(e_revenue)),
+        "total_revenue": money_sum(F.col("ticket_revenue")),
         "total_operating_cost": money_sum(F.col("estimated_operating_cost")),
         "total_profit": money_sum(F.col("estimated_profit")),
-        "profit_margin_pct": ratio(F.sum("estimated_profit"), F.sum(e_revenue), times=100, out=PCT),
+        "profit_margin_pct": ratio(F.sum("estimated_profit"), F.sum("ticket_revenue"), times=100, out=PCT),
         "weighted_load_factor_pct": ratio(F.sum("passengers"), F.sum("seat_capacity"), times=100, out=PCT),
     }
 
 
-def delay_measures() -> dict[str, Column]:
+def delay_measures(of: RowMeasures = OF_ROWS) -> dict[str, Column]:
     return {
-        "average_arrival_delay": mean(F.col("arrival_delay")),
-        "arrival_delay_rate_pct": share_pct(F.col("is_arrival_delayed_15")),
+        "average_arrival_delay": of.mean("arrival_delay"),
+        "arrival_delay_rate_pct": of.share_pct("is_arrival_delayed_15"),
     }

@@ -47,7 +47,7 @@ def route_volume(completed: DataFrame) -> DataFrame:
     )
 
 
-def _route_ranking():
+def route_ranking():
     return [
         F.col("annual_flights").desc(),
         F.col("origin_airport").asc_nulls_last(),
@@ -62,10 +62,10 @@ def top_routes(flights: DataFrame, rules: SubsetRules = DEFAULT_RULES) -> DataFr
     ordered limit is a top-k (``TakeOrderedAndProject``), so only ``top_n``
     rows per task travel to the final step.
     """
-    ranked = route_volume(completed_flights(flights, rules)).orderBy(*_route_ranking()).limit(rules.top_n)
+    ranked = route_volume(completed_flights(flights, rules)).orderBy(*route_ranking()).limit(rules.top_n)
     # At most top_n rows remain, so the single-partition row_number is tiny.
     return ranked.select(
-        F.row_number().over(Window.orderBy(*_route_ranking())).cast("int").alias("route_rank"),
+        F.row_number().over(Window.orderBy(*route_ranking())).cast("int").alias("route_rank"),
         "origin_airport",
         "destination_airport",
         "annual_flights",

@@ -103,14 +103,14 @@ def with_flight_draws(flights: DataFrame, model: FareModel = DEFAULT_MODEL) -> D
     )
 
 
-def fare_sales(commercial: DataFrame, model: FareModel = DEFAULT_MODEL) -> DataFrame:
-    """Three sales rows per flight: Economy, Premium Economy, Business.
+def fare_sales(commercial: DataFrame, model: FareModel = DEFAULT_MODEL, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Three sales rows per flight: Economy, Premium Economy, Business; ``carry`` names further columns to keep.
 
     ``average_fare`` is rounded to whole cents before the class floor, and
     ``ticket_revenue`` = final passengers x rounded fare, computed in cents so
     it is exact.
     """
-    base = with_flight_draws(commercial.select("flight_id", "flight_date", "distance"), model)
+    base = with_flight_draws(commercial.select("flight_id", "flight_date", "distance", *carry), model)
     noise = draws.uniforms(model.seed, "class_noise", [F.col("flight_id")], len(model.classes))
     rows = []
     for i, c in enumerate(model.classes):
@@ -124,9 +124,10 @@ def fare_sales(commercial: DataFrame, model: FareModel = DEFAULT_MODEL) -> DataF
                 cents.cast("bigint").alias("fare_cents"),
             )
         )
-    exploded = base.select("flight_id", F.col("__seats").alias("seat_capacity"), F.inline(F.array(*rows)))
+    exploded = base.select("flight_id", *carry, F.col("__seats").alias("seat_capacity"), F.inline(F.array(*rows)))
     return exploded.select(
         "flight_id",
+        *carry,
         "fare_class",
         "seat_capacity",
         "passengers",

@@ -33,17 +33,17 @@ def summarize(df: DataFrame, by: list[str], measures: dict[str, Column]) -> Data
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def _route_measures() -> dict[str, Column]:
-    return {**M.core_measures(), **M.delay_measures()}
+def _route_measures(of: M.RowMeasures = M.OF_ROWS) -> dict[str, Column]:
+    return {**M.core_measures(of), **M.delay_measures(of)}
 
 
 def _pick(measures: dict[str, Column], names: list[str]) -> dict[str, Column]:
     return {n: measures[n] for n in names}
 
 
-def executive_kpis(e: DataFrame) -> DataFrame:
+def executive_kpis(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Network headline totals; always exactly one row."""
-    return summarize(e, [], _route_measures())
+    return summarize(e, [], _route_measures(of))
 
 
 def route_performance_summary(e: DataFrame, min_flights: int = 0) -> DataFrame:
@@ -165,10 +165,8 @@ def fare_class_performance(s: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_revenue").desc_nulls_first(), "fare_class")
 
 
-def _rasm() -> Column:
-    return M.ratio(
-        F.sum("ticket_revenue"), F.sum(F.col("seat_capacity") * F.col("distance")), scale=4, out=M.RATE4
-    )
+def _rasm(of: M.RowMeasures = M.OF_ROWS) -> Column:
+    return M.ratio(F.sum("ticket_revenue"), of.seat_miles(), scale=4, out=M.RATE4)
 
 
 def route_revenue_efficiency(e: DataFrame, min_flights: int = 1000, k: int = 20) -> DataFrame:
@@ -188,64 +186,68 @@ def route_revenue_efficiency(e: DataFrame, min_flights: int = 1000, k: int = 20)
     )
 
 
-# Dashboard views: unordered and unlimited.
+# Dashboard views: unordered and unlimited. Each also takes partial sums, with measures that merge them.
+
 
+def _banded(e: DataFrame, order: str, with_band) -> DataFrame:
+    return e if order in e.columns else with_band(e)
 
-def vw_executive_summary(e: DataFrame) -> DataFrame:
+
+def vw_executive_summary(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: network headline totals (one row)."""
-    return executive_kpis(e)
+    return executive_kpis(e, of)
 
 
-def vw_carrier_performance(e: DataFrame) -> DataFrame:
+def vw_carrier_performance(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: per-carrier totals with the passenger-weighted revenue per passenger."""
     m = {
-        **M.core_measures(),
+        **M.core_measures(of),
         "weighted_revenue_per_passenger": M.ratio(F.sum("ticket_revenue"), F.sum("passengers"), out=M.MEAN),
-        **M.delay_measures(),
+        **M.delay_measures(of),
     }
     return summarize(e, ["carrier_code"], m)
 
 
-def vw_monthly_performance(e: DataFrame) -> DataFrame:
+def vw_monthly_performance(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: per-month totals with the plain month name."""
-    out = summarize(e, ["flight_month"], _route_measures())
+    out = summarize(e, ["flight_month"], _route_measures(of))
     return out.select("flight_month", _month_name(F.col("flight_month")).alias("month_name"), *CORE, *DELAY)
 
 
-def vw_route_performance(e: DataFrame) -> DataFrame:
+def vw_route_performance(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: every commercial route with volumes, money, margin, load factor, RASM, distance and delays."""
-    core = M.core_measures()
+    core = M.core_measures(of)
     m = {
         **_pick(core, ["total_flights", "total_passengers"]),
         "total_seat_capacity": F.sum("seat_capacity").cast("bigint"),
         **_pick(core, ["total_revenue", "total_operating_cost", "total_profit", "profit_margin_pct", "weighted_load_factor_pct"]),
         "weighted_revenue_per_passenger": M.ratio(F.sum("ticket_revenue"), F.sum("passengers"), out=M.MEAN),
-        "route_rasm": _rasm(),
-        "average_distance": M.mean(F.col("distance")),
-        "average_arrival_delay": M.mean(F.col("arrival_delay")),
-        "average_departure_delay": M.mean(F.col("departure_delay")),
-        "arrival_delay_rate_pct": M.share_pct(F.col("is_arrival_delayed_15")),
-        "departure_delay_rate_pct": M.share_pct(F.col("is_departure_delayed_15")),
+        "route_rasm": _rasm(of),
+        "average_distance": of.mean("distance"),
+        "average_arrival_delay": of.mean("arrival_delay"),
+        "average_departure_delay": of.mean("departure_delay"),
+        "arrival_delay_rate_pct": of.share_pct("is_arrival_delayed_15"),
+        "departure_delay_rate_pct": of.share_pct("is_departure_delayed_15"),
     }
     return summarize(e, ROUTE, m)
 
 
-def vw_delay_impact(e: DataFrame) -> DataFrame:
+def vw_delay_impact(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: volumes, means and totals per arrival-delay band, with the band order."""
-    core = M.core_measures()
+    core = M.core_measures(of)
     m = {
-        "total_flights": M.count_rows(),
+        "total_flights": of.rows(),
         "total_passengers": core["total_passengers"],
-        "average_arrival_delay": M.mean(F.col("arrival_delay")),
-        "average_revenue_per_flight": M.mean(F.col("ticket_revenue")),
-        "average_operating_cost": M.mean(F.col("estimated_operating_cost")),
-        "average_profit_per_flight": M.mean(F.col("estimated_profit")),
+        "average_arrival_delay": of.mean("arrival_delay"),
+        "average_revenue_per_flight": of.mean("ticket_revenue"),
+        "average_operating_cost": of.mean("estimated_operating_cost"),
+        "average_profit_per_flight": of.mean("estimated_profit"),
         **_pick(core, ["total_revenue", "total_operating_cost", "total_profit", "profit_margin_pct"]),
     }
-    return summarize(with_delay_band(e), ["delay_order", "delay_category"], m)
+    return summarize(_banded(e, "delay_order", with_delay_band), ["delay_order", "delay_category"], m)
 
 
-def vw_fare_class_performance(s: DataFrame) -> DataFrame:
+def vw_fare_class_performance(s: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: per fare class passengers, seats, revenue, weighted fare, load factor and shares."""
     out = summarize(s, ["fare_class"], _class_measures())
     out = share_of_total(out, "total_passengers", "passenger_share_pct")
@@ -262,23 +264,23 @@ def vw_fare_class_performance(s: DataFrame) -> DataFrame:
     )
 
 
-def vw_day_of_week_performance(e: DataFrame) -> DataFrame:
+def vw_day_of_week_performance(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: per-weekday totals, margin, load factor and arrival delay."""
-    return summarize(e, ["day_of_week_number", "day_of_week_name"], _route_measures())
+    return summarize(e, ["day_of_week_number", "day_of_week_name"], _route_measures(of))
 
 
-def vw_distance_band_performance(e: DataFrame) -> DataFrame:
+def vw_distance_band_performance(e: DataFrame, of: M.RowMeasures = M.OF_ROWS) -> DataFrame:
     """Dashboard view: volumes, money, margin and load factor per distance band."""
-    core = M.core_measures()
+    core = M.core_measures(of)
     m = {
-        "total_flights": M.count_rows(),
+        "total_flights": of.rows(),
         "total_passengers": core["total_passengers"],
-        "average_revenue_per_flight": M.mean(F.col("ticket_revenue")),
-        "average_operating_cost": M.mean(F.col("estimated_operating_cost")),
-        "average_profit_per_flight": M.mean(F.col("estimated_profit")),
+        "average_revenue_per_flight": of.mean("ticket_revenue"),
+        "average_operating_cost": of.mean("estimated_operating_cost"),
+        "average_profit_per_flight": of.mean("estimated_profit"),
         **_pick(core, ["total_revenue", "total_profit", "profit_margin_pct", "weighted_load_factor_pct"]),
     }
-    return summarize(with_distance_band(e), ["distance_order", "distance_band"], m)
+    return summarize(_banded(e, "distance_order", with_distance_band), ["distance_order", "distance_band"], m)
 
 
 # View name -> builder and the table it reads ("economics" or "sales").

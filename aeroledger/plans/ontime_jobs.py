@@ -13,7 +13,9 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aeroledger.functions.text import strip_text
 from aeroledger.operators import connections as C
 from aeroledger.operators import turnarounds as TA
 from aeroledger.operators import network as N
@@ -23,10 +25,12 @@ from aeroledger.operators import reports as R
 from aeroledger.operators.commercial import top_routes as _top_routes
 from aeroledger.operators.fares import sales_run_summary as _sales_run_summary
 from aeroledger.operators.keys import key_violations
+from aeroledger.plans.monthly import refresh_by_file as _refresh_by_file
 from aeroledger.plans.refresh import RefreshSettings, Warehouse, refresh_flight_analytics
 from aeroledger.schemas import FLIGHT_SORT_KEY
 from aeroledger.session import shared_work_dir
-from aeroledger.sources.tables import table_path
+from aeroledger.sources.lookup import look_up, write_lookup_table
+from aeroledger.sources.tables import read_ontime_rows, read_table, table_path
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> str:
@@ -77,6 +81,51 @@ def refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_flight_analytics(spark, table_path(folder, "ontime_rows"), warehouse_for(spark, folder))
 
 
+def refresh_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the files that aren't in the monthly flights yet, and report what each month holds."""
+    return _refresh_by_file(spark, read_ontime_rows(spark, folder), f"{warehouse_for(spark, folder)}-monthly").coverage()
+
+
+LOOKUP_COLUMNS = ["tail_number", "route", "carrier_code"]
+
+
+def flights_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The flights, laid out for lookups by aircraft, route or carrier; written anew only when the flights change."""
+    warehouse = _built(spark, folder, "flights")
+    current, done = warehouse.markers(), "flights_lookup"
+    if current.get(done) != current["flights"]:
+        warehouse.unmark(done)
+        write_lookup_table(warehouse.read("flights"), warehouse.path(done), LOOKUP_COLUMNS)
+        warehouse.mark(done, current["flights"])
+    return warehouse.read(done)
+
+
+def oldest_aircraft(registry: DataFrame) -> DataFrame:
+    """The tail numbers of the earliest year of manufacture."""
+    first = registry.agg(F.min("year_manufactured").alias("year_manufactured"))
+    return registry.join(F.broadcast(first), "year_manufactured").select("tail_number")
+
+
+def affected_aircraft_flights(spark: SparkSession, folder: str, tails: list[str] | None = None) -> DataFrame:
+    """Every flight of the aircraft that a safety notice names; by default those of the oldest aircraft."""
+    if tails is None:
+        named = oldest_aircraft(read_table(spark, folder, "tail_registry"))
+    else:
+        named = spark.createDataFrame([(t,) for t in tails], "tail_number string")
+    found = look_up(flights_for_lookup(spark, folder), "tail_number", named.select(strip_text(F.col("tail_number"))))
+    return found.select(
+        "tail_number",
+        "flight_date",
+        "carrier_code",
+        "flight_number",
+        "origin_airport",
+        "destination_airport",
+        "scheduled_departure_time",
+        "cancelled",
+        "diverted",
+    )
+
+
 def top_routes(spark, folder):
     return _top_routes(flights(spark, folder))
 
