@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.llm.storage import broadcast_if_small, kept, passing_tables, stored
+from aeroledger.llm.storage import kept, passing_tables, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,10 +27,10 @@ def _components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         # As tables of their own, the minima don't tie the joins to their partitions, so Spark can split frequent nodes.
-        hung = both.join(broadcast_if_small(stored(least)), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        hung = both.join(stored(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         hung = stored(hung.distinct())
         least = stored(hung.groupBy("a").agg(F.min("b").alias("least")))
-        onward = hung.join(broadcast_if_small(least), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        onward = hung.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(onward.unionByName(least.withColumnRenamed("least", "b")).distinct())
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return kept(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots))

@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), do
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     with passing_tables(docs.sparkSession):
         found, classes = _grouped(docs, rule)
-    result = found.join(broadcast_if_small(classes), SAME, "left")
+    result = found.join(classes, SAME, "left")
     return result.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -187,7 +187,7 @@ def _grouped(docs: DataFrame, rule: NearDuplicates) -> tuple[DataFrame, DataFram
     members = banded.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), "size")
     buckets = members.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last"), F.min_by("size", "id").alias("lead_size"))
     buckets = stored(buckets.where("lead < last").drop("last"))
-    members = stored(members.join(broadcast_if_small(buckets), "bucket"))
+    members = stored(members.join(buckets, "bucket"))
 
     def close(size: str, other: str) -> F.Column:
         return 100 * F.least(size, other) >= rule.percent * F.greatest(size, other)

@@ -98,7 +98,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     hashed = stored(hashed.mapInArrow(windows, "window long, doc_id long, start int"))
     seen = hashed.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     # As a table of its own, the counts don't tie the join to their partitions, so Spark can split frequent windows.
-    later = hashed.join(broadcast_if_small(stored(seen.select("window", "low"))), "window").where("doc_id > low")
+    later = hashed.join(stored(seen.select("window", "low")), "window").where("doc_id > low")
     return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
