@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
@@ -35,8 +36,26 @@ def first_csv(names: list[str]) -> list[str]:
     return [n for n in names if n.endswith(".csv")][:1]
 
 
-def open_archive(content: bytes | None, choose: Callable[[list[str]], list[str]]) -> tuple[zipfile.ZipFile, list[str]]:
-    """The archive and its chosen members, all of which have passed their checksum."""
+def csv_records(archive: zipfile.ZipFile, member: str, *more: str) -> Iterator[list[str]]:
+    """The records of a CSV file, blank lines left out, and of more lines behind it."""
+    with archive.open(member) as f:
+        lines = io.TextIOWrapper(f, encoding="utf-8-sig", errors="replace", newline="")
+        yield from filter(None, csv.reader(itertools.chain(lines, more)))
+
+
+def quotes_close(archive: zipfile.ZipFile, member: str) -> bool:
+    """Whether a line behind the file is read as a record of its own, and not as part of a quoted field."""
+    last = None
+    try:
+        for last in csv_records(archive, member, "end"):
+            pass
+    except csv.Error:  # an open quote made a field longer than any can be
+        return False
+    return last == ["end"]
+
+
+def open_archive(content: bytes | None, choose: Callable[[list[str]], list[str]], records: bool = False) -> tuple[zipfile.ZipFile, list[str]]:
+    """The archive and its chosen members, all of which have passed their checksum; for ``records`` their quotes close too."""
     if content is None:
         raise Unsound("no content")
     try:
@@ -48,6 +67,9 @@ def open_archive(content: bytes | None, choose: Callable[[list[str]], list[str]]
                     pass
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError, ValueError) as e:
         raise Unsound(f"unreadable: {e}") from e
+    for member in members if records else []:
+        if not quotes_close(archive, member):
+            raise Unsound(f"a quote stays open in {member}")
     return archive, members
 
 
@@ -75,7 +97,7 @@ def _rows(archives: DataFrame, schema: str, names: list[str], read: Callable[[st
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), arrow)], schema=arrow)
 
     # A given number of partitions, as Spark would join small ones again; archives are small until they are unzipped.
-    spread = archives.select("archive_name", "content").repartition(max(1, archives.count()), "archive_name")
+    spread = archives.select("archive_name", "content").repartition(max(1, archives.count()))
     return spread.mapInArrow(run, schema)
 
 
@@ -97,33 +119,32 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 def archive_ontime_rows(archives: DataFrame) -> DataFrame:
     """Raw on-time rows from the first CSV file of each sound archive, bound by its own header.
 
-    Values stay as written. Empty fields and absent columns are null.
+    Values stay as written. Empty fields and absent columns are null. A file with a quote
+    that never closes gives no rows, as it can't be told where its records end.
     """
     names = [f.name for f in ONTIME_RAW_SCHEMA.fields if f.name != "source_file"]
 
     def read(name: str, content: bytes | None) -> Iterator[tuple]:
         try:
-            archive, members = open_archive(content, first_csv)
+            archive, members = open_archive(content, first_csv, records=True)
         except Unsound:
             return
         for member in members:
-            with archive.open(member) as f:
-                records = csv.reader(io.TextIOWrapper(f, encoding="utf-8-sig", errors="replace", newline=""))
-                header = next(records, [])
-                places = [header.index(n) if n in header else len(header) + 10_000 for n in names]
-                for record in records:
-                    if record:
-                        yield *((record[p] or None) if p < len(record) else None for p in places), f"{name}::{member}"
+            records = csv_records(archive, member)
+            header = next(records, [])
+            places = [header.index(n) if n in header else len(header) + 10_000 for n in names]
+            for record in records:
+                yield *((record[p] or None) if p < len(record) else None for p in places), f"{name}::{member}"
 
     return _rows(archives, ", ".join(f"{n} string" for n in [*names, "source_file"]), [*names, "source_file"], read)
 
 
 def rejected_archives(archives: DataFrame, choose: Callable[[list[str]], list[str]] = every_csv, need_csv: bool = False) -> DataFrame:
-    """archive_name and reason of every archive that gives no rows because it is unsound, or lacks a CSV file where one is needed."""
+    """archive_name and reason of every archive that gives no rows because it is unsound, or lacks a CSV file with closed quotes where one is needed."""
 
     def read(name: str, content: bytes | None) -> Iterator[tuple]:
         try:
-            if not open_archive(content, choose)[1] and need_csv:
+            if not open_archive(content, choose, records=need_csv)[1] and need_csv:
                 yield name, "no CSV file"
         except Unsound as e:
             yield name, str(e)

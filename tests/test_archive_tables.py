@@ -42,6 +42,20 @@ def test_ontime_rows(archives):
     assert {r["source_file"] for r in found} == {"a.zip::a.csv"}
 
 
+def test_leading_blank_lines_and_open_quotes(spark):
+    """Made-up files: the first starts with blank lines, the others hold a quote that never closes."""
+    files = {
+        "blank.zip": '\r\n\r\nORIGIN,DEST\r\nABC,"D\nE"\r\n5" X,F',
+        "short.zip": 'ORIGIN,DEST\nABC,"DEF\n' + "GHI,JKL\n" * 50,
+        "long.zip": 'ORIGIN,DEST\nABC,"DEF\n' + "GHI,JKL\n" * 50_000,
+    }
+    archives = spark.createDataFrame([(n, packed(a_csv=t)) for n, t in files.items()], "archive_name string, content binary")
+    found = archive_ontime_rows(archives).select("ORIGIN", "DEST", "source_file").collect()
+    assert sorted(map(tuple, found)) == [('5" X', "F", "blank.zip::a.csv"), ("ABC", "D\nE", "blank.zip::a.csv")]
+    rejected = {r["archive_name"]: r["reason"] for r in rejected_archives(archives, first_csv, need_csv=True).collect()}
+    assert rejected == dict.fromkeys(["short.zip", "long.zip"], "a quote stays open in a.csv")
+
+
 def test_rejected(archives):
     assert {r["archive_name"] for r in rejected_archives(archives).collect()} == {"b.zip", "c.zip", "d.zip", "f.zip"}
     assert {r["archive_name"] for r in rejected_archives(archives, first_csv, need_csv=True).collect()} == {"b.zip", "c.zip", "d.zip", "e.zip", "f.zip"}
