@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from aeroledger.plans import ontime_jobs, star_jobs, stream_jobs
+from aeroledger.plans import csv_jobs, ontime_jobs, star_jobs, stream_jobs
 from aeroledger.session import build_session
 
 # Building blocks and short aliases of the job modules, not listed as jobs.
@@ -33,13 +33,14 @@ _HELPERS = {
     "fleet_seats",
     "customers",
     "bookings",
+    "hand_over",
 }
 
 
 def jobs() -> dict:
     """Every public ``(spark, folder)`` job of the job modules, by name."""
     out = {}
-    for module in (ontime_jobs, star_jobs, stream_jobs):
+    for module in (ontime_jobs, star_jobs, stream_jobs, csv_jobs):
         for name, fn in vars(module).items():
             if name.startswith("_") or name in _HELPERS or not callable(fn) or inspect.isclass(fn):
                 continue

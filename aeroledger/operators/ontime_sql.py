@@ -610,3 +610,19 @@ AIRPORT_REACHABILITY_SQL = (
     "AND k.to_airport = e.dst) GROUP BY r.from_airport, e.dst) "
     "SELECT from_airport, to_airport, CAST(min_legs AS INTEGER) AS min_legs FROM r"
 )
+
+LOAD_CLEAN_FLIGHTS_CSV_SQL = f"""
+SELECT * FROM ({CLEAN_ONTIME_STAGING_SQL})
+WHERE coalesce(length(carrier_code), 0) <= 10 AND coalesce(length(tail_number), 0) <= 20 AND coalesce(length(origin_airport), 0) <= 10
+  AND coalesce(length(destination_airport), 0) <= 10 AND coalesce(length(cancellation_code), 0) <= 5 AND coalesce(length(route), 0) <= 25
+"""
+
+STREAM_AIRCRAFT_POSITIONS_SQL = f"""
+SELECT tail_number, flight_date, scheduled_departure_time, destination_airport AS airport, diverted
+FROM ({CLEAN_ONTIME_STAGING_SQL})
+WHERE NOT cancelled AND tail_number IS NOT NULL AND flight_date IS NOT NULL AND scheduled_departure_time IS NOT NULL
+  AND destination_airport IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY tail_number ORDER BY flight_date DESC, scheduled_departure_time DESC, destination_airport DESC, diverted
+) = 1
+"""

@@ -302,3 +302,22 @@ def star_referential_checks(flights: DataFrame, airports: DataFrame, registry: D
         .unionByName(orphans("dest", "dest", airports, "airport_code"))
         .unionByName(orphans("tail_number", "tail_number", registry, "tail_number"))
     )
+
+
+def customers_hit_by_delays(bookings: DataFrame, flights: DataFrame, customers: DataFrame, minutes: int = 180) -> DataFrame:
+    """Customers whose booked flights arrived at least ``minutes`` late, with their tier and what they paid.
+
+    Only the bookings of late flights go on to the customers, summed up per flight first.
+    """
+    late = flights.where(F.col("arr_delay_minutes") >= minutes).select("flight_id", "flight_date", "arr_delay_minutes")
+    by_flight = bookings.join(late, "flight_id").groupBy("customer_id", "flight_id").agg(
+        F.count("*").alias("bookings"), F.sum("ticket_price").alias("paid"), F.max("arr_delay_minutes").alias("delay"), F.max("flight_date").alias("day")
+    )
+    hit = by_flight.groupBy("customer_id").agg(
+        F.sum("bookings").alias("hit_bookings"),
+        F.count("*").alias("hit_flights"),
+        F.sum("paid").cast("decimal(20,2)").alias("amount_paid"),
+        F.max("delay").alias("worst_delay_minutes"),
+        F.max("day").alias("last_flight_date"),
+    )
+    return customers.select("customer_id", "email", "loyalty_tier").join(hit, "customer_id")

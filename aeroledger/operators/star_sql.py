@@ -351,6 +351,11 @@ REPEAT_CUSTOMERS_SQL = (
     f"WITH {ALL_CTE} SELECT customer_id, count(DISTINCT flight_id) AS distinct_flights, count(*) AS bookings, "
     f"{_money('ticket_price')} AS total_spend FROM bookings GROUP BY customer_id HAVING count(DISTINCT flight_id) >= 2"
 )
+CUSTOMERS_HIT_BY_DELAYS_SQL = (
+    f"WITH {ALL_CTE} SELECT c.customer_id, c.email, c.loyalty_tier, count(*) AS hit_bookings, count(DISTINCT b.flight_id) AS hit_flights, "
+    f"{_money('b.ticket_price')} AS amount_paid, max(s.arr_delay_minutes) AS worst_delay_minutes, max(s.flight_date) AS last_flight_date "
+    f"FROM {_BF} JOIN customers c ON c.customer_id = b.customer_id WHERE s.arr_delay_minutes >= 180 GROUP BY ALL"
+)
 LOYALTY_TIER_SPENDING_SQL = (
     f"WITH {ALL_CTE}, sp AS (SELECT customer_id, sum(ticket_price) AS s FROM bookings GROUP BY customer_id), "
     "pt AS (SELECT c.loyalty_tier, count(*) AS n, coalesce(sum(sp.s), 0) AS t FROM customers c "

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from aeroledger.functions.text import strip_text
 from aeroledger.operators import connections as C
-from aeroledger.operators import turnarounds as TA
 from aeroledger.operators import network as N
 from aeroledger.operators import quality as Q
 from aeroledger.operators import risk
 from aeroledger.operators import reports as R
+from aeroledger.operators import turnarounds as TA
 from aeroledger.operators.commercial import top_routes as _top_routes
+from aeroledger.operators.fair_delays import carrier_delay_adjusted as _carrier_delay_adjusted
 from aeroledger.operators.fares import sales_run_summary as _sales_run_summary
+from aeroledger.operators.fleet_size import minimum_fleet_size as _minimum_fleet_size
 from aeroledger.operators.keys import key_violations
 from aeroledger.plans.monthly import refresh_by_file as _refresh_by_file
 from aeroledger.plans.refresh import RefreshSettings, Warehouse, refresh_flight_analytics
@@ -285,3 +287,15 @@ def inherited_aircraft_delay(spark, folder):
 
 def missed_connections(spark, folder):
     return C.missed_connections(staging(spark, folder))
+
+
+def markets_without_nonstop(spark, folder):
+    return C.markets_without_nonstop(staging(spark, folder))
+
+
+def minimum_fleet_size(spark, folder):
+    return _minimum_fleet_size(staging(spark, folder))
+
+
+def carrier_delay_adjusted(spark, folder):
+    return _carrier_delay_adjusted(staging(spark, folder))

@@ -144,6 +144,10 @@ def repeat_customers(spark, folder):
     return D.repeat_customers(bookings(spark, folder))
 
 
+def customers_hit_by_delays(spark, folder):
+    return D.customers_hit_by_delays(bookings(spark, folder), star_flights(spark, folder), customers(spark, folder))
+
+
 def loyalty_tier_spending(spark, folder):
     return D.loyalty_tier_spending(customers(spark, folder), bookings(spark, folder))
 

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.session import shared_work_dir
+from aeroledger.sources.tables import AlternatingTable
 from aeroledger.streaming import ontime as ST
 
 
@@ -31,6 +32,12 @@ def stream_clean_ontime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_airport_delays(spark: SparkSession, folder: str) -> DataFrame:
-    root = _root(spark, folder, "daily")
+    root = _root(spark, folder, "daily-delays")
     ST.stream_daily_airport_delays(spark, _feed(folder), f"{root}/daily", f"{root}/_checkpoint")
-    return ST.daily_airport_delays(ST.VersionedTable(spark, f"{root}/daily").read())
+    return ST.daily_airport_delays(AlternatingTable(spark, f"{root}/daily").read())
+
+
+def stream_aircraft_positions(spark: SparkSession, folder: str) -> DataFrame:
+    root = _root(spark, folder, "positions")
+    ST.stream_aircraft_positions(spark, _feed(folder), f"{root}/positions", f"{root}/_checkpoint")
+    return AlternatingTable(spark, f"{root}/positions").read()

@@ -112,6 +112,8 @@ STAGING_TEXT_LIMITS = [
     ("route", 25),
 ]
 
+FARE_CLASS_LENGTH = 30
+
 # Reporting-carrier feed: lower-cased header name -> star_flights column and type.
 STAR_FIELDS = [
     ("flightdate", "flight_date", "date"),

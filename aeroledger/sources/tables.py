@@ -7,6 +7,7 @@ column that happens to look numeric in one file cannot change type in another.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,3 +160,37 @@ class VersionedTable:
     def commit(self, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v{version}")
         self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_ledger")
+
+
+class AlternatingTable:
+    """A table that every micro-batch rewrites, in two folders by turns, so it never takes more than twice its size.
+
+    A ledger says which folder holds what batch wrote. A batch that stops halfway leaves
+    the last result untouched, and one that is replayed after it was recorded changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _last(self) -> tuple[int, int] | None:
+        """The last batch recorded, and its folder's number."""
+        try:
+            ledger = self.spark.read.schema("batch long, slot int").parquet(f"{self.root}/_ledger")
+        except AnalysisException:
+            return None
+        last = ledger.agg(F.max(F.struct("batch", "slot")).alias("last")).first()["last"]
+        return last and (last["batch"], last["slot"])
+
+    def read(self) -> DataFrame | None:
+        last = self._last()
+        return self.spark.read.parquet(f"{self.root}/slot{last[1]}") if last else None
+
+    def update(self, batch: int, change: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Replace the table with what ``change`` makes of it (of None at first)."""
+        last = self._last()
+        if last and last[0] >= batch:
+            return
+        slot = 1 - last[1] if last else 0
+        change(self.read()).write.mode("overwrite").parquet(f"{self.root}/slot{slot}")
+        self.spark.createDataFrame([(batch, slot)], "batch long, slot int").coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger")

@@ -7,10 +7,11 @@ left off: no file is read twice and none is skipped.
 * ``stream_clean_ontime`` cleans each row exactly as the batch job does and
   appends it to a staging table through the exactly-once file sink.
 * ``stream_daily_airport_delays`` keeps per (origin airport, flight date)
-  running counts in the state store and merges updated rows into a versioned
-  table. There is deliberately no watermark: a row arriving weeks late in a
+  running counts in the state store and merges updated rows into a table. There is deliberately no watermark: a row arriving weeks late in a
   later month's file still counts toward its own date, and the state stays
   bounded by airports x calendar days rather than by rows.
+* ``stream_aircraft_positions`` keeps the latest flight of each aircraft in the
+  same way; late rows never replace a later flight.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from aeroledger.functions.measures import MEAN, ratio
 from aeroledger.operators.staging import clean_ontime_rows
 from aeroledger.schemas import ONTIME_RAW_SCHEMA
-from aeroledger.sources.tables import VersionedTable
+from aeroledger.sources.tables import AlternatingTable
 
 
 def read_ontime_stream(spark: SparkSession, source: str, files: str = "*", files_per_batch: int = 1) -> DataFrame:
@@ -91,25 +92,45 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]
     return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
-def stream_daily_airport_delays(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files: str = "*", run_once: bool = True
-):
-    """Maintain daily airport rows in ``target`` from the on-time stream."""
-    table = VersionedTable(spark, target)
-    counts = daily_airport_counts(clean_ontime_rows(read_ontime_stream(spark, source, files)))
+def _keep_current(running: DataFrame, target: str, checkpoint: str, keys: list[str], run_once: bool):
+    """Write the updated rows of a running aggregate to the table in ``target``, which has one row per key."""
+    table = AlternatingTable(running.sparkSession, target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = table.latest_version(before=batch_id)
-        current = table.read(previous) if previous is not None else None
         batch.persist()  # the merge reads it twice, and each computation would update the state again
-        table.commit(batch_id, upsert_by_key(current, batch, ["origin_airport", "flight_date"]))
+        table.update(batch_id, lambda current: upsert_by_key(current, batch, keys))
         batch.unpersist()
 
-    writer = (
-        counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    )
+    writer = running.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     if run_once:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
         return q
     return writer.start()
+
+
+def stream_daily_airport_delays(
+    spark: SparkSession, source: str, target: str, checkpoint: str, files: str = "*", run_once: bool = True
+):
+    """Maintain daily airport rows in ``target`` from the on-time stream."""
+    counts = daily_airport_counts(clean_ontime_rows(read_ontime_stream(spark, source, files)))
+    return _keep_current(counts, target, checkpoint, ["origin_airport", "flight_date"], run_once)
+
+
+def aircraft_positions(staging: DataFrame) -> DataFrame:
+    """Per aircraft, its latest flight and where that was headed (streaming or batch).
+
+    The latest flight is a maximum, so neither the order in which rows arrive nor repeats matter.
+    """
+    known = staging.where("not cancelled").dropna(subset=["tail_number", "flight_date", "scheduled_departure_time", "destination_airport"])
+    flight = F.struct("flight_date", "scheduled_departure_time", F.col("destination_airport").alias("airport"), (~F.col("diverted")).alias("landed"))
+    latest = known.groupBy("tail_number").agg(F.max(flight).alias("latest"))
+    return latest.select("tail_number", "latest.flight_date", "latest.scheduled_departure_time", "latest.airport", (~F.col("latest.landed")).alias("diverted"))
+
+
+def stream_aircraft_positions(
+    spark: SparkSession, source: str, target: str, checkpoint: str, files: str = "*", run_once: bool = True
+):
+    """Maintain one row per aircraft in ``target`` from the on-time stream."""
+    positions = aircraft_positions(clean_ontime_rows(read_ontime_stream(spark, source, files)))
+    return _keep_current(positions, target, checkpoint, ["tail_number"], run_once)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from aeroledger.operators.staging import clean_ontime_rows
 from aeroledger.plans.refresh import STAGES, Warehouse, refresh_flight_analytics
 from aeroledger.schemas import ONTIME_RAW_SCHEMA
+from aeroledger.sources.tables import AlternatingTable
 from aeroledger.streaming.ontime import (
-    VersionedTable,
+    aircraft_positions,
     daily_airport_counts,
     daily_airport_delays,
+    stream_aircraft_positions,
     stream_clean_ontime,
     stream_daily_airport_delays,
 )
@@ -54,6 +56,40 @@ def test_streams_survive_restarts_without_loss_or_repeats(spark, small, scratch)
     got = spark.read.parquet(f"{scratch}/staging")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    daily = daily_airport_delays(VersionedTable(spark, f"{scratch}/daily").read())
+    daily = daily_airport_delays(AlternatingTable(spark, f"{scratch}/daily").read())
     batch = daily_airport_delays(daily_airport_counts(expected))
     assert daily.exceptAll(batch).count() == 0 and batch.exceptAll(daily).count() == 0
+
+
+def test_aircraft_positions_ignore_the_order_of_arrival(spark, small, scratch):
+    raw = os.path.join(small, "ontime_rows.parquet")
+    for months in ([7, 8, 12], [1, 2, 7]):  # January's rows come after December's, and July's twice
+        _land(spark, raw, f"{scratch}/landing", months)
+        stream_aircraft_positions(spark, f"{scratch}/landing", f"{scratch}/positions", f"{scratch}/checkpoint")
+    got = AlternatingTable(spark, f"{scratch}/positions").read()
+    expected = aircraft_positions(clean_ontime_rows(spark.read.schema(ONTIME_RAW_SCHEMA).parquet(f"{scratch}/landing")))
+    assert got.count() == got.select("tail_number").distinct().count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+    assert sorted(f for f in os.listdir(f"{scratch}/positions") if f.startswith("slot")) == ["slot0", "slot1"]
+
+
+def test_alternating_table_keeps_its_last_result_when_a_batch_stops(spark, scratch):
+    table = AlternatingTable(spark, f"{scratch}/t")
+    assert table.read() is None
+
+    def add(current):
+        return spark.range(1) if current is None else current.union(spark.range(1))
+
+    def fail(current):
+        raise RuntimeError("stopped")
+
+    table.update(0, add)
+    table.update(1, add)
+    try:
+        table.update(2, fail)
+    except RuntimeError:
+        pass
+    table.update(1, add)  # replayed
+    assert table.read().count() == 2
+    table.update(2, add)
+    assert table.read().count() == 3
