@@ -30,7 +30,7 @@ def hand_over(spark: SparkSession, table: DataFrame, columns: list[CsvColumn], f
 
 
 def load_fare_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The modelled fare sales, by way of CSV files."""
+    """The modelled fare sales, by way of CSV files; those without a fare are rejected."""
     return hand_over(spark, J.sales(spark, folder), FARE_SALES, f"{J.warehouse_for(spark, folder)}-csv/fare_sales").rows()
 
 

@@ -10,12 +10,14 @@ left off: no file is read twice and none is skipped.
   running counts in the state store and merges updated rows into a table. There is deliberately no watermark: a row arriving weeks late in a
   later month's file still counts toward its own date, and the state stays
   bounded by airports x calendar days rather than by rows.
-* ``stream_aircraft_positions`` keeps the latest flight of each aircraft in the
-  same way; late rows never replace a later flight.
+* ``stream_aircraft_positions`` merges each batch into a table of the latest
+  flight of every aircraft; late rows never replace a later flight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,16 +94,8 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]
     return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
-def _keep_current(running: DataFrame, target: str, checkpoint: str, keys: list[str], run_once: bool):
-    """Write the updated rows of a running aggregate to the table in ``target``, which has one row per key."""
-    table = AlternatingTable(running.sparkSession, target)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the merge reads it twice, and each computation would update the state again
-        table.update(batch_id, lambda current: upsert_by_key(current, batch, keys))
-        batch.unpersist()
-
-    writer = running.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+def _update_by_batch(rows: DataFrame, mode: str, merge: Callable[[DataFrame, int], None], checkpoint: str, run_once: bool):
+    writer = rows.writeStream.outputMode(mode).foreachBatch(merge).option("checkpointLocation", checkpoint)
     if run_once:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -113,24 +107,43 @@ def stream_daily_airport_delays(
     spark: SparkSession, source: str, target: str, checkpoint: str, files: str = "*", run_once: bool = True
 ):
     """Maintain daily airport rows in ``target`` from the on-time stream."""
+    table = AlternatingTable(spark, target)
     counts = daily_airport_counts(clean_ontime_rows(read_ontime_stream(spark, source, files)))
-    return _keep_current(counts, target, checkpoint, ["origin_airport", "flight_date"], run_once)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the merge reads it twice, and each computation would update the state again
+        table.update(batch_id, lambda current: upsert_by_key(current, batch, ["origin_airport", "flight_date"]))
+        batch.unpersist()
 
-def aircraft_positions(staging: DataFrame) -> DataFrame:
-    """Per aircraft, its latest flight and where that was headed (streaming or batch).
+    return _update_by_batch(counts, "update", merge, checkpoint, run_once)
 
-    The latest flight is a maximum, so neither the order in which rows arrive nor repeats matter.
-    """
-    known = staging.where("not cancelled").dropna(subset=["tail_number", "flight_date", "scheduled_departure_time", "destination_airport"])
-    flight = F.struct("flight_date", "scheduled_departure_time", F.col("destination_airport").alias("airport"), (~F.col("diverted")).alias("landed"))
-    latest = known.groupBy("tail_number").agg(F.max(flight).alias("latest"))
+
+def headed_flights(staging: DataFrame) -> DataFrame:
+    """The flights that tell where an aircraft was headed."""
+    flights = staging.where("not cancelled").select(
+        "tail_number", "flight_date", "scheduled_departure_time", F.col("destination_airport").alias("airport"), "diverted"
+    )
+    return flights.dropna()
+
+
+def latest_positions(flights: DataFrame) -> DataFrame:
+    """The latest flight of each aircraft. It is a maximum, so neither the order of the rows nor repeats matter."""
+    flight = F.struct("flight_date", "scheduled_departure_time", "airport", (~F.col("diverted")).alias("landed"))
+    latest = flights.groupBy("tail_number").agg(F.max(flight).alias("latest"))
     return latest.select("tail_number", "latest.flight_date", "latest.scheduled_departure_time", "latest.airport", (~F.col("latest.landed")).alias("diverted"))
 
 
 def stream_aircraft_positions(
     spark: SparkSession, source: str, target: str, checkpoint: str, files: str = "*", run_once: bool = True
 ):
-    """Maintain one row per aircraft in ``target`` from the on-time stream."""
-    positions = aircraft_positions(clean_ontime_rows(read_ontime_stream(spark, source, files)))
-    return _keep_current(positions, target, checkpoint, ["tail_number"], run_once)
+    """Maintain one row per aircraft in ``target`` from the on-time stream.
+
+    The table itself is the state: each batch is merged into it.
+    """
+    table = AlternatingTable(spark, target)
+    flights = headed_flights(clean_ontime_rows(read_ontime_stream(spark, source, files)))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.update(batch_id, lambda current: latest_positions(batch if current is None else batch.union(current)))
+
+    return _update_by_batch(flights, "append", merge, checkpoint, run_once)

@@ -11,9 +11,10 @@ from aeroledger.plans.refresh import STAGES, Warehouse, refresh_flight_analytics
 from aeroledger.schemas import ONTIME_RAW_SCHEMA
 from aeroledger.sources.tables import AlternatingTable
 from aeroledger.streaming.ontime import (
-    aircraft_positions,
     daily_airport_counts,
     daily_airport_delays,
+    headed_flights,
+    latest_positions,
     stream_aircraft_positions,
     stream_clean_ontime,
     stream_daily_airport_delays,
@@ -67,7 +68,7 @@ def test_aircraft_positions_ignore_the_order_of_arrival(spark, small, scratch):
         _land(spark, raw, f"{scratch}/landing", months)
         stream_aircraft_positions(spark, f"{scratch}/landing", f"{scratch}/positions", f"{scratch}/checkpoint")
     got = AlternatingTable(spark, f"{scratch}/positions").read()
-    expected = aircraft_positions(clean_ontime_rows(spark.read.schema(ONTIME_RAW_SCHEMA).parquet(f"{scratch}/landing")))
+    expected = latest_positions(headed_flights(clean_ontime_rows(spark.read.schema(ONTIME_RAW_SCHEMA).parquet(f"{scratch}/landing"))))
     assert got.count() == got.select("tail_number").distinct().count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
     assert sorted(f for f in os.listdir(f"{scratch}/positions") if f.startswith("slot")) == ["slot0", "slot1"]
