@@ -7,9 +7,8 @@ band of coordinates become candidates, and only full sets decide on a link.
 
 Copies with equal sets are one class from the start, so they are never paired.
 In a bucket each class is first compared with the bucket's smallest id, which
-joins most of them. Candidates that hang together through buckets but are still
-in different components after that are compared in blocks, so no link that could
-join two components is missed.
+joins most of them. Members of a bucket that are still in different components
+after that are compared in blocks, so no link that could join two components is missed.
 
 Rows without an id are left out. Where an id repeats, each row has a result of
 its own, and a link of one of them counts for the id. A null or empty text has no
@@ -33,7 +32,7 @@ from aeroledger.llm.storage import broadcast_if_small, kept, passing_tables, sto
 from aeroledger.llm.words import hash_words, lower_ascii, shingle_hashes
 
 CIRCLE = 1 << 17
-BLOCK, BLOCK_SHINGLES = 1000, 4_000_000  # about how much of a cluster one task compares with as much of it
+BLOCK, BLOCK_SHINGLES = 1000, 4_000_000  # about how much of a bucket one task compares with as much of it
 
 SAME = ["size", "digest_a", "digest_b"]  # equal for equal sets
 
@@ -126,25 +125,35 @@ def linked(pairs: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
+def open_buckets(placed: DataFrame) -> DataFrame:
+    """bucket and main (its largest component) of buckets with members of several components.
+
+    Of buckets with the same members, only the first is left.
+    """
+    salted = [F.xxhash64("id", F.lit(salt)) for salt in (1, 2)]
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), *[F.bit_xor(h).alias(f"digest_{i}") for i, h in enumerate(salted)])
+    members = [F.sum("n").alias("n"), *[F.bit_xor(d).alias(d) for d in ("digest_0", "digest_1")]]
+    buckets = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), *members)
+    first = F.min(F.struct("bucket", "main")).alias("first")
+    return buckets.where("parts > 1").groupBy("n", "digest_0", "digest_1").agg(first).select("first.*")
+
+
 def links_across(placed: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Links (a, b) between different components of one cluster, from rows (id, cluster, component).
+    """Links (a, b) between different components in one bucket, from distinct rows (bucket, id, component).
 
-    Documents outside a cluster's largest component seek links among all of its
-    documents. Both sides are dealt into blocks, and one task compares two blocks.
+    Documents outside a bucket's largest component seek links among all of its
+    members. Both sides are dealt into blocks, and one task compares two blocks.
     """
-    clusters = placed.groupBy("cluster").agg(
-        F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    clusters = stored(clusters.where("low < high").drop("low", "high"))
-    open_ones = stored(placed.join(broadcast_if_small(clusters), "cluster"))
-    wanted = stored(open_ones.select(F.col("id").alias("doc_id")))
-    sets = shingle_sets(docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"), rule.words)
-    rows = stored(open_ones.join(sets, "id"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int")
-    blocks = stored(rows.groupBy("cluster").agg(blocks.alias("blocks")))
-    rows = rows.join(broadcast_if_small(blocks), "cluster").withColumn("own", F.pmod(F.hash("id"), "blocks"))
+    buckets = stored(open_buckets(placed))
+    open_ones = stored(placed.join(broadcast_if_small(buckets), "bucket"))
+    wanted = stored(open_ones.select(F.col("id").alias("doc_id")).distinct())
+    sets = stored(shingle_sets(docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"), rule.words))
+    sizes = open_ones.join(sets.select("id", F.size("shingles").alias("size")), "id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    blocks = stored(sizes.groupBy("bucket").agg(blocks.alias("blocks")))
+    rows = open_ones.join(broadcast_if_small(blocks), "bucket").join(sets, "id").withColumn("own", F.pmod(F.hash("id"), "blocks"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    kept = ["cluster", "id", "component", "shingles"]
+    kept = ["bucket", "id", "component", "shingles"]
     seekers = rows.where("component != main").select(*kept, F.lit(True).alias("seeks"), F.col("own").alias("row"), every.alias("column"))
     others = rows.select(*kept, F.lit(False).alias("seeks"), F.col("own").alias("column"), every.alias("row"))
 
@@ -166,7 +175,7 @@ def links_across(placed: DataFrame, docs: DataFrame, rule: NearDuplicates) -> Da
                     found.append((np.full(near.sum(), i), ids[near]))
         return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
 
-    return seekers.unionByName(others).groupBy("cluster", "row", "column").applyInArrow(compare, "a long, b long")
+    return seekers.unionByName(others).groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -196,9 +205,9 @@ def _grouped(docs: DataFrame, rule: NearDuplicates) -> tuple[DataFrame, DataFram
     links = stored(linked(first, docs, rule))
     joined = components(links)
 
-    # Candidates that hang together through buckets but not yet through links.
-    together = components(members.select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()).withColumnRenamed("component", "cluster")
-    placed = stored(together.join(joined, "id", "left").select("id", "cluster", F.coalesce("component", "id").alias("component")))
+    # Every member has been compared with its bucket's smallest id, so only the others can have more links.
+    others = members.where("id != lead").select("bucket", "id").distinct()
+    placed = stored(others.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")))
     more = links_across(placed, docs, rule)
     joined = components(stored(links.unionByName(more)))
 
