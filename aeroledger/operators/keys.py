@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 _PID = "__part"
 _POS = "__pos"
 _START = "__start"
+_DIGEST = "__digest"
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition in the upper bits
 
 
@@ -58,18 +59,29 @@ def assign_dense_ids(df: DataFrame, order: list[Column], id_column: str) -> Data
     return numbered.select(id_column, *df.columns)
 
 
+def key_digest(keys: list[str]) -> Column:
+    return F.xxhash64(*keys)
+
+
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Natural-key values that repeat or have a NULL part.
 
     Grouping compares NULLs as equal. ``row_count`` counts the rows of each
-    key value and ``has_null`` tells whether any part is NULL. The aggregate
-    is partial on the map side, so a hot key costs one row per task.
+    key value and ``has_null`` tells whether any part is NULL.
+
+    All rows are counted by a digest of eight bytes first. Only rows whose digest
+    repeats, or whose key has a NULL, are then grouped by the key itself, so keys
+    that merely share a digest are told apart. Both aggregates are partial on the
+    map side, so a hot key costs one row per task.
     """
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()
+    rows = df.select(*keys).withColumn(_DIGEST, key_digest(keys))
+    suspects = rows.groupBy(_DIGEST).agg(F.count(F.lit(1)).alias("__n"), F.bool_or(has_null).alias("__null")).where("__n > 1 or __null")
     return (
-        df.groupBy(*keys)
+        rows.join(suspects, _DIGEST, "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .withColumn("has_null", has_null)
         .filter((F.col("row_count") > 1) | F.col("has_null"))

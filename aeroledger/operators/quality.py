@@ -137,7 +137,6 @@ STAGING_CHECKS = {
 def flights_profile_measures() -> dict[str, Column]:
     return {
         "total_flights": M.count_rows(),
-        "distinct_flight_ids": F.count_distinct("flight_id"),
         "minimum_flight_id": F.min("flight_id"),
         "maximum_flight_id": F.max("flight_id"),
         "first_flight_date": F.min("flight_date"),
@@ -145,8 +144,30 @@ def flights_profile_measures() -> dict[str, Column]:
     }
 
 
+def distinct_ids(df: DataFrame, column: str) -> DataFrame:
+    """One row with the exact number of different whole numbers in column, as distinct_ids.
+
+    Each id sets one bit, and 32,768 neighbouring ids share a bitmap, so a table laid out by
+    dense ids shuffles about a bit per row instead of every id.
+    """
+    ids = df.where(F.col(column).isNotNull()).select(
+        F.bitmap_bucket_number(F.col(column)).alias("bucket"), F.bitmap_bit_position(F.col(column)).alias("position")
+    )
+    maps = ids.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
+    return maps.agg(F.coalesce(F.sum(F.bitmap_count("bits")), F.lit(0)).alias("distinct_ids"))
+
+
+def with_distinct_flights(row: DataFrame, flights: DataFrame, name: str = "distinct_flight_ids") -> DataFrame:
+    """Add the number of different flight ids to a one-row report."""
+    ids = distinct_ids(flights, "flight_id").select(F.col("distinct_ids").alias(name), F.lit(1).alias("__k"))
+    return row.withColumn("__k", F.lit(1)).join(ids, "__k").drop("__k")
+
+
 def flights_profile(flights: DataFrame) -> DataFrame:
-    return from_pass(one_pass(flights, {"r": flights_profile_measures()}), "r")
+    row = with_distinct_flights(flights.agg(*[c.alias(n) for n, c in flights_profile_measures().items()]), flights)
+    return row.select(
+        "total_flights", "distinct_flight_ids", "minimum_flight_id", "maximum_flight_id", "first_flight_date", "last_flight_date"
+    )
 
 
 def staging_final_reconciliation(staging: DataFrame, final: DataFrame) -> DataFrame:
@@ -209,6 +230,12 @@ FLIGHTS_CHECKS = {
 }
 
 
+def flights_checks(flights: DataFrame) -> DataFrame:
+    """All reports of ``FLIGHTS_CHECKS`` in one row; see ``from_pass``."""
+    row = one_pass(flights, {name: build() for name, build in FLIGHTS_CHECKS.items()})
+    return with_distinct_flights(row, flights, "flights_profile__distinct_flight_ids")
+
+
 def subset_profile(commercial: DataFrame) -> DataFrame:
     return commercial.agg(
         M.count_rows().alias("total_flights"),

@@ -164,7 +164,7 @@ def _validate(stage: str, wh: Warehouse) -> None:
         wh.save_report("staging_checks", row)
     elif stage == "flights":
         fl = wh.read("flights")
-        wh.save_report("flights_checks", Q.one_pass(fl, {name: build() for name, build in Q.FLIGHTS_CHECKS.items()}))
+        wh.save_report("flights_checks", Q.flights_checks(fl))
         checks = spark.read.parquet(f"{wh.root}/_reports/flights_checks")
         p = Q.from_pass(checks, "flights_profile").first()
         staged = Q.from_pass(spark.read.parquet(f"{wh.root}/_reports/staging_checks"), "staging_profile").first()

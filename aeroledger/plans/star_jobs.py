@@ -14,6 +14,7 @@ from aeroledger.operators import star as ST
 from aeroledger.plans.star import load_star_flights_incremental as _incremental
 from aeroledger.plans.star import load_star_schema
 from aeroledger.session import shared_work_dir
+from aeroledger.sources import header_changes as HC
 from aeroledger.sources import reporting as RP
 from aeroledger.sources.tables import table_path
 
@@ -76,6 +77,10 @@ def header_drift_report(spark, folder):
     return RP.header_drift_report(_lines(spark, folder))
 
 
+def header_changes(spark, folder):
+    return HC.header_changes(_lines(spark, folder))
+
+
 def tail_distance(spark, folder):
     return ST.tail_distance(star_flights(spark, folder))
 

@@ -32,13 +32,22 @@ def _header_fields(line: Column) -> Column:
     return F.transform(F.split(line, ","), lambda f: F.regexp_replace(f, r'^"|"$', ""))
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """file_name and line of every file's header."""
+    return lines.where("line_number = 1").groupBy("file_name").agg(F.max("line").alias("line"))
+
+
 def inspect_monthly_files(lines: DataFrame) -> DataFrame:
-    """One row per file: ordered header fields as written, field count, data lines, status."""
-    per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_number") == 1, F.col("line"))).alias("__header"),
+    """One row per file: ordered header fields as written, field count, data lines, status.
+
+    Data lines are counted without reading their text.
+    """
+    counts = lines.groupBy("file_name").agg(
         F.count_if(F.col("line_number") > 1).alias("data_lines"),
         F.max((F.col("line_number") == 1).cast("int")).alias("__has_header"),
     )
+    headers = first_lines(lines).select(F.col("file_name").alias("__file"), F.col("line").alias("__header"))
+    per_file = counts.join(headers, F.col("file_name").eqNullSafe(F.col("__file")), "left")
     cols = F.when(F.col("__has_header") == 1, _header_fields(F.col("__header")))
     return per_file.select(
         "file_name",

@@ -7,11 +7,13 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from aeroledger.operators import keys as key_checks
 from aeroledger.operators.commercial import SubsetRules, commercial_subset, completed_flights, top_routes
 from aeroledger.operators.economics import flight_economics, with_delay_band, with_distance_band
 from aeroledger.operators.fares import fare_sales, with_flight_draws
 from aeroledger.operators.flights import with_calendar
 from aeroledger.operators.keys import assign_dense_ids, key_violations, sort_order
+from aeroledger.operators.quality import distinct_ids
 from aeroledger.operators.reports import executive_kpis, monthly_performance, unreliable_high_revenue_routes
 
 
@@ -41,6 +43,19 @@ def test_key_violations_compare_nulls_as_equal(spark):
     assert got == [(1, "a", 2, False), (2, None, 1, True)]
 
 
+def test_keys_that_share_a_digest_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(key_checks, "key_digest", lambda columns: F.lit(7))
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "a")], "k int, v string")
+    assert sorted(map(tuple, key_violations(df, ["k", "v"]).collect())) == [(1, "a", 2, False), (2, None, 1, True)]
+
+
+def test_distinct_ids_by_bitmap(spark):
+    ids = [1, 2, 2, 32768, 32769, 32769, 1 << 40, 0, -5, -5, None, None]
+    df = spark.createDataFrame([(i,) for i in ids], "flight_id long")
+    assert distinct_ids(df.repartition(3), "flight_id").first()[0] == len({*ids} - {None})
+    assert distinct_ids(df.where("false"), "flight_id").first()[0] == 0
+
+
 def _flight_rows(spark, rows):
     """Flight rows made up for the tests."""
     schema = (
