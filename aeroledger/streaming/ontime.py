@@ -27,15 +27,20 @@ from aeroledger.schemas import ONTIME_RAW_SCHEMA
 from aeroledger.sources.tables import AlternatingTable
 
 
-def read_ontime_stream(spark: SparkSession, source: str, files: str = "*", files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 512 << 20
+
+
+def read_ontime_stream(spark: SparkSession, source: str, files: str = "*", bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """On-time rows arriving as Parquet files in the folder ``source``, or in what a glob there matches.
 
     ``files`` is a glob on file names that selects the feed's files in a
-    shared landing folder; one arriving file is one micro-batch by default.
+    shared landing folder. Files that have arrived are read together, as many as
+    ``bytes_per_batch`` allows but at least one: each micro-batch has fixed costs,
+    so a backlog of many small files takes few of them.
     """
     return (
         spark.readStream.schema(ONTIME_RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("pathGlobFilter", files)
         # A file may land long after its date; by default Spark skips those over a week older than the newest.
         .option("maxFileAge", "36500d")

@@ -50,3 +50,19 @@ def test_the_daily_stream_updates_each_key_once(spark, small, scratch):
     query = stream_daily_airport_delays(spark, f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/progress")
     updated = sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"])
     assert updated == daily_airport_counts(clean_ontime_rows(rows)).count()
+
+
+def _landed(spark, small, scratch):
+    """The on-time rows, arrived as six files."""
+    rows = spark.read.schema(ONTIME_RAW_SCHEMA).parquet(f"{small}/ontime_rows.parquet")
+    rows.repartition(6).write.parquet(f"{scratch}/landing")
+    return f"{scratch}/landing"
+
+
+def _batches(query):
+    return [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+
+
+def test_the_daily_stream_takes_a_backlog_of_small_files_at_once(spark, small, scratch):
+    query = stream_daily_airport_delays(spark, _landed(spark, small, scratch), f"{scratch}/daily", f"{scratch}/progress")
+    assert len(_batches(query)) == 1
