@@ -13,7 +13,7 @@ from aeroledger.operators.staging import clean_ontime_rows
 from aeroledger.plans.refresh import STAGES, RefreshSettings, ValidationError
 from aeroledger.plans.star import load_star_schema
 from aeroledger.schemas import ONTIME_RAW_SCHEMA
-from aeroledger.streaming.ontime import daily_airport_counts, stream_aircraft_positions, stream_daily_airport_delays
+from aeroledger.streaming.ontime import daily_airport_counts, stream_aircraft_positions, stream_clean_ontime, stream_daily_airport_delays
 
 
 def test_a_new_cost_model_changes_economics_only():
@@ -71,3 +71,8 @@ def test_the_daily_stream_takes_a_backlog_of_small_files_at_once(spark, small, s
 def test_aircraft_positions_take_a_backlog_of_small_files_at_once(spark, small, scratch):
     query = stream_aircraft_positions(spark, _landed(spark, small, scratch), f"{scratch}/positions", f"{scratch}/progress")
     assert len(_batches(query)) == 1
+
+
+def test_the_staging_stream_takes_a_backlog_of_small_files_at_once(spark, small, scratch):
+    query = stream_clean_ontime(spark, _landed(spark, small, scratch), f"{scratch}/staging", f"{scratch}/progress")
+    assert len(_batches(query)) == 1
