@@ -162,8 +162,8 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def usable_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("__problem").isNull()).select(*[d for _, d, _ in S.STAR_FIELDS])
+def usable_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return parsed.filter(F.col("__problem").isNull()).select(*carry, *[d for _, d, _ in S.STAR_FIELDS])
 
 
 def star_id_order() -> list[Column]:

@@ -185,3 +185,14 @@ def test_booking_tier_and_class_mix(spark):
     got_class = {r.class_id: r["count"] / n for r in b.groupBy("class_id").count().collect()}
     for k in range(3):
         assert abs(got_class[k + 1] - expected_class[k]) < 0.01
+
+
+def test_incremental_load_parses_waiting_files_together(spark, scratch, monkeypatch):
+    from aeroledger.plans import star
+
+    files = {f"m{i}.csv": [HEADER_A, f"2024-0{i}-01,DL,1,ATL,x,BOS,100.00,0.00,1.00", "cut"] for i in range(1, 5)}
+    parsed, parse = [], star.parse_reporting_lines
+    monkeypatch.setattr(star, "parse_reporting_lines", lambda lines: parsed.append(1) or parse(lines))
+    assert load_star_flights_incremental(spark, _lines(spark, files), scratch).count() == 4
+    assert len(parsed) == 1
+    assert sorted(r["file_name"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == sorted(files)
