@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aeroledger.functions import measures as M
 from aeroledger.operators.economics import DEFAULT_COST_MODEL, delay_surcharge
 from aeroledger.operators.star import LOYALTY_TIERS, left_join_nonnull_key
+from aeroledger.sources.stored import broadcast_if_small
 
 
 def _late(c: str = "arr_delay_minutes") -> Column:
@@ -210,13 +211,20 @@ def customer_lifetime_value(customers: DataFrame, bookings: DataFrame) -> DataFr
 
 
 def repeat_customers(bookings: DataFrame) -> DataFrame:
-    """Customers whose bookings cover at least two distinct flights, with their bookings and spend."""
+    """Customers whose bookings cover at least two distinct flights, with their bookings and spend.
+
+    Few customers book a flight twice, so summing up before the shuffle would only cost
+    memory: bookings are dealt out by customer once, and both groupings follow from that.
+    """
+    dealt = bookings.select("customer_id", "flight_id", "ticket_price").repartition("customer_id")
     return (
-        bookings.groupBy("customer_id")
+        dealt.groupBy("customer_id", "flight_id")
+        .agg(M.count_rows().alias("__n"), F.sum("ticket_price").alias("__spend"))
+        .groupBy("customer_id")
         .agg(
-            F.count_distinct("flight_id").alias("distinct_flights"),
-            M.count_rows().alias("bookings"),
-            M.money_sum(F.col("ticket_price")).alias("total_spend"),
+            F.count("flight_id").alias("distinct_flights"),
+            F.sum("__n").cast("bigint").alias("bookings"),
+            M.money_sum(F.col("__spend")).alias("total_spend"),
         )
         .filter(F.col("distinct_flights") >= 2)
     )
@@ -308,9 +316,10 @@ def customers_hit_by_delays(bookings: DataFrame, flights: DataFrame, customers:
     """Customers whose booked flights arrived at least ``minutes`` late, with their tier and what they paid.
 
     Only the bookings of late flights go on to the customers, summed up per flight first.
+    Few flights are that late, so they are sent to the bookings, not the other way round.
     """
     late = flights.where(F.col("arr_delay_minutes") >= minutes).select("flight_id", "flight_date", "arr_delay_minutes")
-    by_flight = bookings.join(late, "flight_id").groupBy("customer_id", "flight_id").agg(
+    by_flight = bookings.join(broadcast_if_small(late), "flight_id").groupBy("customer_id", "flight_id").agg(
         F.count("*").alias("bookings"), F.sum("ticket_price").alias("paid"), F.max("arr_delay_minutes").alias("delay"), F.max("flight_date").alias("day")
     )
     hit = by_flight.groupBy("customer_id").agg(
