@@ -33,6 +33,14 @@ def test_repeat_customers_shuffles_bookings_once(spark, large_tables):
     assert {(r["customer_id"], r["distinct_flights"] <= r["bookings"]) for r in found.collect()} == {(i, True) for i in range(7)}
 
 
+def test_late_flights_are_sent_to_the_bookings(spark, large_tables):
+    flights = spark.range(20).selectExpr("id AS flight_id", "date'2024-01-01' AS flight_date", "cast(id * 10 AS decimal(6,1)) AS arr_delay_minutes")
+    people = spark.range(7).selectExpr("id AS customer_id", "'a' AS email", "'Basic' AS loyalty_tier")
+    found = D.customers_hit_by_delays(bookings(spark), flights, people)
+    assert "BroadcastHashJoin [flight_id" in plan_of(found)
+    assert found.agg(F.sum("hit_bookings")).first()[0] == 6
+
+
 def test_orphan_bookings_count_once(spark, large_tables):
     flights, people, classes = spark.range(1, 20).toDF("flight_id"), spark.range(1, 7).toDF("customer_id"), spark.range(1, 4).toDF("class_id")
     booked = bookings(spark)
