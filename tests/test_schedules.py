@@ -9,7 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from aeroledger.operators.connections import markets_without_nonstop
+from aeroledger.operators.connections import markets_without_nonstop, row_digest
 from aeroledger.operators.fair_delays import EFFECTS, carrier_delay_adjusted
 from aeroledger.operators.fleet_size import minimum_fleet_size
 
@@ -120,3 +120,11 @@ def test_adjusted_delays_match_a_direct_fit(spark, apart):
 
 def test_adjusted_delays_without_flights(spark):
     assert carrier_delay_adjusted(spark.createDataFrame([], DELAY)).collect() == []
+
+
+def test_markets_shuffle_digests_in_place_of_rows(spark):
+    rows = spark.createDataFrame([(5, None), (None, 5), (None, 5)], "a int, b int")
+    assert rows.select(row_digest(["a", "b"])).distinct().count() == 2
+    flights = spark.createDataFrame([flight("AAA", "BBB", 800, 900)], FLIGHT)
+    plan = markets_without_nonstop(flights)._jdf.queryExecution().executedPlan()
+    assert not [line for line in plan.toString().splitlines() if "Exchange" in line and "tail_number" in line]
