@@ -258,3 +258,18 @@ def test_dense_ids_spread_a_hot_date_over_partitions(spark):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sum(sizes) == n
     assert len(sizes) > 1 and max(sizes) < 2.0 * n / parts
+
+
+def test_dense_ids_leave_no_copy_of_the_rows(spark):
+    from pathlib import Path
+
+    from aeroledger.sources.stored import passing_tables
+
+    def kept():
+        root = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {p for p in root.rglob("*part-*") if p.is_file()}
+
+    before = kept()
+    with passing_tables(spark):
+        assert assign_dense_ids(spark.range(100).toDF("k"), sort_order(["k"]), "id").where("id = k + 1").count() == 100
+    assert kept() == before
