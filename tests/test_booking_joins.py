@@ -48,3 +48,11 @@ def test_orphan_bookings_count_once(spark, large_tables):
     unnamed = booked.limit(2).withColumn("customer_id", F.lit(None).cast("long")).withColumn("flight_id", F.lit(1).cast("long"))
     assert ST.orphan_booking_count(booked.union(unnamed.select(booked.columns)), flights, people, classes) == lost + 2
     assert ST.orphan_booking_count(booked.where("flight_id > 0 AND customer_id > 0"), flights, people, classes) == 0
+
+
+def test_bookings_find_their_customers_without_a_shuffle(spark, large_tables):
+    flights = spark.range(1, 9).selectExpr("id AS flight_id", "date'2024-01-01' AS flight_date", "cast(500 AS decimal(8,1)) AS distance", "false AS cancelled")
+    customers = ST.enrich_customers(spark.range(3000).selectExpr("id AS customer_id", "'A' AS first_name", "'B' AS last_name"))
+    booked = ST.generate_bookings(flights, flights.selectExpr("flight_id", "150 AS seat_capacity"), customers)
+    assert "BroadcastHashJoin" in plan_of(booked)
+    assert booked.join(customers, "customer_id").count() == booked.count() > 800
