@@ -124,18 +124,31 @@ def stream_daily_airport_delays(
 
 
 def headed_flights(staging: DataFrame) -> DataFrame:
-    """The flights that tell where an aircraft was headed."""
-    flights = staging.where("not cancelled").select(
+    """What tells where an aircraft was headed, for each flight that wasn't cancelled; parts may be NULL."""
+    return staging.where("not cancelled").select(
         "tail_number", "flight_date", "scheduled_departure_time", F.col("destination_airport").alias("airport"), "diverted"
     )
-    return flights.dropna()
 
 
 def latest_positions(flights: DataFrame) -> DataFrame:
-    """The latest flight of each aircraft. It is a maximum, so neither the order of the rows nor repeats matter."""
-    flight = F.struct("flight_date", "scheduled_departure_time", "airport", (~F.col("diverted")).alias("landed"))
-    latest = flights.groupBy("tail_number").agg(F.max(flight).alias("latest"))
-    return latest.select("tail_number", "latest.flight_date", "latest.scheduled_departure_time", "latest.airport", (~F.col("latest.landed")).alias("diverted"))
+    """The latest flight of each aircraft; flights with a missing part don't count.
+
+    It is a maximum, so neither the order of the rows nor repeats matter. Date and time
+    are compared as one whole number first, for each airport that an aircraft was headed
+    to: such maxima need no sorting of the flights, and few rows are left to compare in full.
+    """
+    moment = F.unix_date("flight_date").cast("long") * F.lit(1 << 32) + F.col("scheduled_departure_time")
+    day = F.shiftright(F.col("moment") + F.lit(1 << 31), 32).cast("int")
+    per_airport = flights.groupBy("tail_number", "airport", "diverted").agg(F.max(moment).alias("moment")).dropna()
+    flight = F.struct("moment", "airport", (~F.col("diverted")).alias("landed"))
+    latest = per_airport.groupBy("tail_number").agg(F.max(flight).alias("latest")).select("tail_number", "latest.*")
+    return latest.select(
+        "tail_number",
+        F.date_from_unix_date(day).alias("flight_date"),
+        (F.col("moment") - day.cast("long") * F.lit(1 << 32)).cast("int").alias("scheduled_departure_time"),
+        "airport",
+        (~F.col("landed")).alias("diverted"),
+    )
 
 
 def stream_aircraft_positions(

@@ -74,6 +74,26 @@ def test_aircraft_positions_ignore_the_order_of_arrival(spark, small, scratch):
     assert sorted(f for f in os.listdir(f"{scratch}/positions") if f.startswith("slot")) == ["slot0", "slot1"]
 
 
+def test_latest_positions_are_found_without_sorting_all_flights(spark):
+    rows = [
+        ("A", "2024-01-02", 900, "X", False),
+        ("A", "2024-01-02", 2359, "X", True),
+        ("A", "2024-01-02", 2359, "X", False),
+        ("A", "2024-01-02", 2359, "B", False),
+        ("A", "2024-01-03", None, "Z", False),
+        ("B", "1969-12-30", -5, "X", True),
+        ("B", "1969-12-30", -7, "Y", False),
+        ("C", None, 100, "X", False),
+        (None, "2024-01-02", 100, "X", False),
+    ]
+    flights = spark.createDataFrame(rows, "tail_number string, day string, scheduled_departure_time int, airport string, diverted boolean")
+    found = latest_positions(flights.withColumn("flight_date", F.to_date("day")).drop("day"))
+    assert {(r[0], str(r[1]), *r[2:]) for r in found.collect()} == {("A", "2024-01-02", 2359, "X", False), ("B", "1969-12-30", -5, "X", True)}
+    first = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    aggregates = [line for line in first if "Aggregate(" in line]
+    assert "HashAggregate(" in aggregates[-1] and "SortAggregate(" not in aggregates[-1]
+
+
 def test_alternating_table_keeps_its_last_result_when_a_batch_stops(spark, scratch):
     table = AlternatingTable(spark, f"{scratch}/t")
     assert table.read() is None
