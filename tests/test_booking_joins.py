@@ -56,3 +56,12 @@ def test_bookings_find_their_customers_without_a_shuffle(spark, large_tables):
     booked = ST.generate_bookings(flights, flights.selectExpr("flight_id", "150 AS seat_capacity"), customers)
     assert "BroadcastHashJoin" in plan_of(booked)
     assert booked.join(customers, "customer_id").count() == booked.count() > 800
+
+
+def test_bookings_are_made_by_all_tasks(spark):
+    flights = spark.range(1, 400).coalesce(1).selectExpr("id AS flight_id", "date'2024-01-01' AS flight_date", "cast(500 AS decimal(8,1)) AS distance", "false AS cancelled")
+    customers = ST.enrich_customers(spark.range(300).selectExpr("id AS customer_id", "'A' AS first_name", "'B' AS last_name"))
+    booked = ST.generate_bookings(flights, flights.selectExpr("flight_id", "150 AS seat_capacity"), customers)
+    tasks = booked.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+    assert booked.select("booking_id").distinct().count() == sum(r["count"] for r in tasks)
