@@ -22,6 +22,7 @@ _PID = "__part"
 _POS = "__pos"
 _START = "__start"
 _DIGEST = "__digest"
+SORTED_ROWS = 500_000  # by one task
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition in the upper bits
 
 
@@ -30,6 +31,15 @@ def sort_order(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
+def sorted_in_memory(df: DataFrame, order: list[Column]) -> DataFrame:
+    """df in this order over all tasks, each with so few rows that it needs no disk to sort them.
+
+    ``orderBy`` deals the rows out to a fixed number of tasks, however many there are.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // SORTED_ROWS + 1)
+    return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def assign_dense_ids(df: DataFrame, order: list[Column], id_column: str) -> DataFrame:
     """Prepend ``id_column`` = 1..N following ``order``.
 
@@ -41,7 +51,7 @@ def assign_dense_ids(df: DataFrame, order: list[Column], id_column: str) -> Data
     have that deleted afterwards.
     """
     tagged = stored(
-        df.orderBy(*order)
+        sorted_in_memory(df, order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             _POS,
