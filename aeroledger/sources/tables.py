@@ -7,7 +7,8 @@ column that happens to look numeric in one file cannot change type in another.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql.utils import AnalysisException
 
 from aeroledger import schemas as S
 
+OPEN_FOLDERS = 12  # by one task
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -87,6 +90,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+@contextmanager
+def folders_written_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let each task write to several folders at once, up to ``OPEN_FOLDERS``.
+
+    Otherwise Spark sorts all rows by folder first, on disk if a task has many.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialize(
     df: DataFrame,
     path: str,
@@ -100,15 +118,15 @@ def materialize(
     row-group statistics skip data for filters on the sort columns.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if partition_by:
-        try:
-            df.sparkSession.read.parquet(path)
-        except AnalysisException:  # no rows made no partition, so nothing holds the columns yet
-            df.limit(0).write.mode("overwrite").parquet(path)
+    if not partition_by:
+        out.write.mode("overwrite").parquet(path)
+        return
+    with folders_written_side_by_side(df.sparkSession):
+        out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    try:
+        df.sparkSession.read.parquet(path)
+    except AnalysisException:  # no rows made no partition, so nothing holds the columns yet
+        df.limit(0).write.mode("overwrite").parquet(path)
 
 
 def input_fingerprint(spark: SparkSession, path: str | list[str]) -> str:
