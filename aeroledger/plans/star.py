@@ -115,13 +115,11 @@ def _stage_fns(spark: SparkSession, folder: str, wh: Warehouse):
 def check_bookings(wh: Warehouse) -> None:
     """Every booking's flight and customer must exist; stop the load otherwise.
 
-    The keys are reduced to their distinct values (partially aggregated per
-    task) before the anti-joins, so the check moves key-sized data only.
+    Keys are compared, not rows: the bookings themselves don't move.
     """
     b = wh.read("bookings")
-    lost_flights = b.select("flight_id").distinct().join(wh.read("star_flights").select("flight_id"), "flight_id", "left_anti")
-    lost_customers = b.select("customer_id").distinct().join(wh.read("customers").select("customer_id"), "customer_id", "left_anti")
-    if not (lost_flights.isEmpty() and lost_customers.isEmpty()):
+    parents = {"flight_id": wh.read("star_flights"), "customer_id": wh.read("customers")}
+    if any(not ST.lost_keys(b, parent, key).isEmpty() for key, parent in parents.items()):
         raise ValidationError("bookings reference flights or customers that do not exist")
 
 

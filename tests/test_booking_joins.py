@@ -65,3 +65,13 @@ def test_bookings_are_made_by_all_tasks(spark):
     tasks = booked.groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == spark.sparkContext.defaultParallelism
     assert booked.select("booking_id").distinct().count() == sum(r["count"] for r in tasks)
+
+
+def test_lost_keys_are_found_without_moving_bookings(spark, large_tables, monkeypatch):
+    people = spark.range(1, 7).toDF("customer_id")
+    lost = ST.lost_keys(bookings(spark), people, "customer_id")
+    plan = plan_of(lost)
+    assert "BroadcastHashJoin" in plan and plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")  # only lost keys travel
+    assert [r[0] for r in lost.collect()] == [0]
+    monkeypatch.setattr(ST, "SENT_KEYS", 3)
+    assert [r[0] for r in ST.lost_keys(bookings(spark), people, "customer_id").collect()] == [0]
