@@ -99,8 +99,8 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, last row + 1, UTF-8 bytes, row offsets into them) of each slice; null is empty."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, last row + 1, UTF-8 bytes, row offsets into them) of each slice of about ``size`` bytes; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -109,7 +109,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        last = int(np.searchsorted(places, places[row] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(places, places[row] + size, side="right")) - 1
         last = min(max(last, row + 1), len(texts))
         yield row, last, data[places[row] : places[last]], places[row : last + 1] - places[row]
         row = last

@@ -28,6 +28,7 @@ from aeroledger.llm.arrays import binary_array, ragged, text_slices
 from aeroledger.llm.pieces import split
 
 SHORT = 32
+ENCODED_BYTES = 1_000_000  # of text at once; the arrays that split it take many times as much
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.int32(2**25)  # above every rank, and small enough to share 32 bits with a place in a row
 
@@ -232,7 +233,7 @@ class BytePairCodec:
             words, out = shared.value, []
             if not hasattr(words, "cache"):
                 words.cache = PieceCache(words.encode_pieces, 200_000)
-            for first, last, _, _ in text_slices(texts):
+            for first, last, _, _ in text_slices(texts, ENCODED_BYTES):
                 rows = texts.slice(first, last - first).fill_null("").to_pylist()
                 ids, counts = encode_texts(rows, words.special, words.cache)
                 data, ends = ids.astype("<u4").tobytes(), 4 * np.cumsum(counts)
