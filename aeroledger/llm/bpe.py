@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.llm.arrays import binary_array, ragged, text_slices
+from aeroledger.llm.arrays import ragged, text_slices
 from aeroledger.llm.pieces import split
 
 SHORT = 32
@@ -166,6 +166,11 @@ class Vocabulary:
             out[places[i] : places[i] + len(ids)] = ids
         return out, counts
 
+    def text_of(self, ids: np.ndarray) -> str:
+        """The text that token ids stand for; bytes that are no valid UTF-8 become U+FFFD."""
+        data = self.token_bytes[ragged(self.token_starts[ids], self.token_lengths[ids])]
+        return data.tobytes().decode("utf-8", "replace")
+
 
 class PieceCache:
     """Remembers the ids of up to ``limit`` pieces, as words come back again and again."""
@@ -219,6 +224,22 @@ def encode_texts(texts: list[str], special: dict[str, int], encode_pieces) -> tu
     return ids[ragged(starts[which], lengths)], np.diff(ends, prepend=0)
 
 
+def encoded_slices(words: Vocabulary, texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """(texts, their ids in a row, how many each has) of some texts after the others."""
+    if not hasattr(words, "cache"):
+        words.cache = PieceCache(words.encode_pieces, 200_000)
+    for first, last, _, _ in text_slices(texts, ENCODED_BYTES):
+        rows = texts.slice(first, last - first).fill_null("").to_pylist()
+        yield rows, *encode_texts(rows, words.special, words.cache)
+
+
+def ids_array(ids: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
+    """The token ids of each text as a binary value."""
+    ends = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int64)
+    data = np.concatenate([np.zeros(0, "<u4"), *ids], dtype="<u4", casting="unsafe")
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(data)])
+
+
 class BytePairCodec:
     """Column functions for one vocabulary, which travels to the executors once."""
 
@@ -230,18 +251,31 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            words, out = shared.value, []
-            if not hasattr(words, "cache"):
-                words.cache = PieceCache(words.encode_pieces, 200_000)
-            for first, last, _, _ in text_slices(texts, ENCODED_BYTES):
-                rows = texts.slice(first, last - first).fill_null("").to_pylist()
-                ids, counts = encode_texts(rows, words.special, words.cache)
-                data, ends = ids.astype("<u4").tobytes(), 4 * np.cumsum(counts)
-                out += [data[a:b] for a, b in zip((ends - 4 * counts).tolist(), ends.tolist())]
-            return binary_array(out)
+            found = list(encoded_slices(shared.value, texts))
+            return ids_array([ids for _, ids, _ in found], [counts for _, _, counts in found])
 
         return encode(text)
 
+    def encode_exactly(self, text: Column | str) -> Column:
+        """A struct of the token ids, and of exact: whether they decode to the text again.
+
+        That takes one encoding, whereas Spark would encode again to decode the ids of ``encode``,
+        and decoded texts aren't sent back.
+        """
+        shared = self.shared
+
+        @F.arrow_udf("ids binary, exact boolean")
+        def encode_exactly(texts: pa.Array) -> pa.Array:
+            words, all_ids, all_counts, exact = shared.value, [], [], []
+            for rows, ids, counts in encoded_slices(words, texts):
+                ends = np.cumsum(counts)
+                exact += [words.text_of(ids[a:b]) == row for row, a, b in zip(rows, (ends - counts).tolist(), ends.tolist())]
+                all_ids.append(ids)
+                all_counts.append(counts)
+            return pa.StructArray.from_arrays([ids_array(all_ids, all_counts), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+        return encode_exactly(text)
+
     def decode(self, ids: Column | str) -> Column:
         """Bytes that are no valid UTF-8 become U+FFFD; null ids give null."""
         shared = self.shared
@@ -253,9 +287,7 @@ class BytePairCodec:
                 if not ids.is_valid:
                     out.append(None)
                     continue
-                tokens = np.frombuffer(ids.as_buffer(), "<u4")
-                data = words.token_bytes[ragged(words.token_starts[tokens], words.token_lengths[tokens])]
-                out.append(data.tobytes().decode("utf-8", "replace"))
+                out.append(words.text_of(np.frombuffer(ids.as_buffer(), "<u4")))
             return pa.array(out, pa.string())
 
         return decode(ids)

@@ -80,9 +80,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids, their number, and whether they decode to the text again."""
     codec = BytePairCodec(spark, vocabulary_path())
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
-    exact = codec.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"), "decodes": exact})
+    found = codec.encode_exactly("text")
+    encoded = docs.withColumns({"token_ids": found["ids"], "decodes": found["exact"]})
+    return encoded.select(*docs.columns, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "decodes")
 
 
 STAGES = [

@@ -39,3 +39,12 @@ def test_passages_are_cut_from_their_own_row(spark, scratch):
     found = CP.cut_repeated_passages(spark, docs, scratch)
     assert [(i, t.strip()) for i, t in rows_of(found)] == [(1, shared), (2, b), (2, c), (None, c)]
     assert all(r["n_chars"] == len(r["text"]) for r in found.collect())
+
+
+def test_each_text_is_encoded_once(spark, scratch):
+    docs = table_of(spark, [(1, "one text"), (2, ""), (3, "don't  stop")])
+    found = CP.tokenize(spark, docs, scratch)
+    steps = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "EvalPython" in line]
+    assert found.columns == [*docs.columns, "token_ids", "n_tokens", "decodes"]
+    assert all(r["decodes"] and r["n_tokens"] * 4 == len(r["token_ids"]) for r in found.collect())
+    assert sum(line.split("], [")[0].count("encode") for line in steps) == 1

@@ -35,6 +35,12 @@ def test_codec_agrees_with_the_library_and_round_trips(spark, vocabulary, expect
     assert [r["back"] for r in rows] == [t or "" for t in texts()]
 
 
+def test_ids_and_their_check_come_from_one_encoding(spark, vocabulary, expected):
+    rows = table(spark).select("doc_id", BytePairCodec(spark, vocabulary).encode_exactly("text").alias("found")).orderBy("doc_id").collect()
+    assert [np.frombuffer(r["found"]["ids"], "<u4").tolist() for r in rows] == expected
+    assert all(r["found"]["exact"] for r in rows)
+
+
 def test_store_returns_documents_in_order(spark, vocabulary, expected, scratch):
     write_tokens(table(spark), library_tokens(spark, vocabulary, end_id=0), f"{scratch}/tokens")
     rows = read_tokens(spark, f"{scratch}/tokens").orderBy("doc_id").collect()
